@@ -1,0 +1,116 @@
+"""Watching prices as the feed delivers them: a live board, and alerts on sudden moves."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, FloatType, LongType, StringType
+
+from quotemill.operators.joins import broadcast_if_small, lookup
+from quotemill.operators.selection import priced
+from quotemill.operators.series import along_series, price_points
+from quotemill.schema import ARRIVAL_ORDER, MESSAGE_STAMP, SERIES_KEY, record
+from quotemill.sources.versioned import Layout, VersionedTable, by_month
+from quotemill.streaming.job import StreamJob
+from quotemill.workspace import pin
+
+_SERIES = record(name_original=StringType(), location=StringType())
+_PRICE = record(date=DateType(), average=FloatType())
+_STORED_PRICE = record(reference_date=DateType(), reference_average=FloatType())
+_ENTRY = record(_PRICE, MESSAGE_STAMP)
+
+
+class PriceBoard(StreamJob):
+    """The standing price of each series on its two latest days.
+
+    A third day can never come back onto the board, so those two entries are all the state there is.
+    """
+
+    # Locations upload one at a time, so a small batch touches few partitions.
+    layout = Layout(record(_SERIES, latest=_ENTRY, previous=_ENTRY), SERIES_KEY, "pmod(xxhash64(location), 16)")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return priced(stream, *SERIES_KEY).select(*SERIES_KEY, *_ENTRY.names)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
+            entries = F.inline(F.array_compact(F.array("latest", "previous")))
+            return _two_latest_days(stored.unionByName(new).select(*SERIES_KEY, entries))
+
+        self.table.merge(_two_latest_days(batch), combined)
+
+    def result(self) -> DataFrame:
+        return self.table.read().select(
+            *SERIES_KEY,
+            "latest.date",
+            "latest.average",
+            "latest.message_id",
+            F.col("previous.date").alias("previous_date"),
+            F.col("previous.average").alias("previous_average"),
+        )
+
+
+def _two_latest_days(entries: DataFrame) -> DataFrame:
+    standing = F.max_by(F.struct(*_ENTRY.names), F.struct(*ARRIVAL_ORDER))
+    days = entries.groupBy(*SERIES_KEY, "date").agg(standing.alias("latest"))
+    newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("date"))
+    ranked = days.withColumns({"previous": F.lead("latest").over(newest_first), "place": F.row_number().over(newest_first)})
+    return ranked.where(F.col("place") == 1).select(*SERIES_KEY, "latest", "previous")
+
+
+class PriceAlerts(StreamJob):
+    """Adds one alert per message whose price is far from its series' last earlier price in `master`.
+
+    The master table is read once, into the spans during which each of its prices was the last one. They
+    are stored by month, so a batch reads only the months that its messages are dated in.
+    """
+
+    layout = Layout(
+        record(record(message_id=LongType()), _SERIES, _PRICE, _STORED_PRICE, direction=StringType()),
+        ["message_id"],
+        by_month(),
+    )
+    _SPANS = Layout(
+        record(_SERIES, _STORED_PRICE, next_date=DateType(), month=StringType()),
+        [*SERIES_KEY, "reference_date", "month"],
+        "month",
+    )
+    # A series' final price has no end, and is filed under this instead of under every later month.
+    _OPEN = "open"
+
+    def __init__(self, spark: SparkSession, folder: str, master: DataFrame, up: float = 1.5, down: float = 0.5):
+        super().__init__(spark, folder)
+        self._up, self._down = up, down
+        self._spans = VersionedTable(spark, f"{folder}/price_spans", self._SPANS)
+        if self._spans.version == 0:
+            self._spans.replace(self._price_spans(master))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return priced(stream, *SERIES_KEY).select("message_id", *SERIES_KEY, "date", "average")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        price, stored = F.col("average").cast("double"), F.col("reference_average").cast("double")
+        direction = F.when(price >= self._up * stored, "up").when(price <= self._down * stored, "down")
+        compared = batch.join(lookup(self._last_prices(batch)), [*SERIES_KEY, "date"])
+        alerts = compared.withColumn("direction", direction).where(F.col("direction").isNotNull())
+        # A redelivered message gives the very row that is stored under its id, so nothing is added twice.
+        self.table.merge(alerts.distinct())
+
+    def _price_spans(self, master: DataFrame) -> DataFrame:
+        spans = price_points(master).select(
+            *SERIES_KEY,
+            F.col("date").alias("reference_date"),
+            F.col("average").alias("reference_average"),
+            F.lead("date").over(along_series()).alias("next_date"),
+        )
+        first_month = F.trunc(F.date_add("reference_date", 1), "month")
+        months = F.sequence(first_month, "next_date", F.make_ym_interval(months=F.lit(1)))
+        month = F.when(F.isnull("next_date"), self._OPEN).otherwise(F.expr(by_month()))
+        return spans.withColumn("date", F.explode_outer(months)).withColumn("month", month)
+
+    def _last_prices(self, batch: DataFrame) -> DataFrame:
+        """The stored price that applies to each distinct series and date of the batch."""
+        days = batch.select(*SERIES_KEY, "date").distinct()
+        probes = pin(days.withColumn("month", F.explode(F.array(F.expr(by_month()), F.lit(self._OPEN)))))
+        spans = self._spans.read([row.month for row in probes.select("month").distinct().collect()])
+        inside = (F.col("reference_date") < F.col("date")) & (F.col("date") <= F.coalesce("next_date", "date"))
+        found = spans.join(broadcast_if_small(probes), [*SERIES_KEY, "month"]).where(inside)
+        return found.select(*SERIES_KEY, "date", *_STORED_PRICE.names)
