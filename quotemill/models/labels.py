@@ -18,7 +18,7 @@ from quotemill.workspace import pin
 
 log = logging.getLogger(__name__)
 
-MAX_PHRASE_WORDS = 3
+MAX_PHRASE_WORDS = 4
 
 # Labels whose length is a multiple of this, about a fifth of them, test the model instead of training it.
 HELD_OUT_LENGTH_STEP = 5
@@ -44,12 +44,15 @@ def known_names(quotes: DataFrame) -> DataFrame:
 def learn_rules(training: DataFrame) -> DataFrame:
     """From labels with a `known_name`, the (phrase, predicted_name, strength) rules.
 
-    Strength is a smoothed F-measure: high if the phrase occurs in most labels of the name and few others.
+    Strength is a smoothed F-measure: near 1 if the phrase occurs in most labels of the name and in few
+    others. A phrase that spells out the name gains 1 per word, so a rare 'sweet potato' beats 'potato'.
     """
     together = pin(_phrases(training).groupBy("phrase", "known_name").agg(F.count("*").alias("hits")))
     phrase_sizes = lookup(together.groupBy("phrase").agg(F.sum("hits").alias("with_phrase")))
     name_sizes = lookup(training.groupBy("known_name").agg(F.count("*").alias("with_name")))
-    strength = 2 * F.col("hits") / (F.col("with_phrase") + F.col("with_name") + 1)
+    name_words = _words("known_name")
+    spelt_out = F.when(F.col("phrase") == F.array_join(name_words, " "), F.size(name_words)).otherwise(0)
+    strength = spelt_out + 2 * F.col("hits") / (F.col("with_phrase") + F.col("with_name") + 1)
     candidates = together.join(phrase_sizes, "phrase").join(name_sizes, "known_name")
     best = candidates.groupBy("phrase").agg(
         F.max(F.struct(strength.alias("strength"), F.col("known_name").alias("predicted_name"))).alias("rule")
@@ -82,13 +85,16 @@ def classify_labels(quotes: DataFrame) -> Classification:
     return classification
 
 
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def _phrases(labels: DataFrame) -> DataFrame:
-    """Each label once per distinct run of up to three words. The label's start counts as a word."""
-    words = F.regexp_extract_all(F.lower("name_original"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """Each label once per distinct short run of words, anywhere in it. Its start counts as a word."""
 
     def runs(length: int) -> Column:
         return F.transform("words", lambda _, index: F.array_join(F.slice("words", index + 1, length), " "))
 
     phrases = F.array_distinct(F.concat(*[runs(length) for length in range(1, MAX_PHRASE_WORDS + 1)]))
-    split = labels.withColumn("words", F.array_prepend(words, _LABEL_START))
+    split = labels.withColumn("words", F.array_prepend(_words("name_original"), _LABEL_START))
     return split.select(*labels.columns, F.explode(phrases).alias("phrase"))

@@ -7,16 +7,19 @@ import zipfile
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotemill import settings
 from quotemill.schema import QUOTE_COLUMNS, TABLE_SCHEMAS
+from quotemill.sources import files
 
 NAN = math.nan
 HEADER = ",".join(QUOTE_COLUMNS)
@@ -98,7 +101,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 @contextmanager
@@ -114,6 +117,23 @@ def configured(spark, values: dict):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at_commit(table_folder: str, after: bool = False):
+    """Expect the block to fail, as if killed just before or after a change to a table takes effect."""
+    create_text = files.create_text
+
+    def create_or_stop(spark, path: str, text: str) -> None:
+        chosen = f"/{table_folder}/journal/" in path
+        if after or not chosen:
+            create_text(spark, path, text)
+        if chosen:
+            raise InterruptedError("stopped on purpose")
+
+    with mock.patch.object(files, "create_text", create_or_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()
