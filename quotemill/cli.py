@@ -15,6 +15,7 @@ from quotemill.sources.archives import read_archive_files
 from quotemill.sources.serving import Database
 from quotemill.sources.sheets import read_sheet_lines, stream_sheets
 from quotemill.sources.tables import save_table
+from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming.activity import FeedLateness, SearchTrends, UploadSessions
 from quotemill.streaming.prices import PriceAlerts, PriceBoard
 from quotemill.streaming.tables import CleanedLayer, DailyPrices, MasterUpsert
@@ -40,8 +41,8 @@ _MASTER_DIR = "folder of the versioned master table"
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Unpack ZIP archives, each into its own folder."""
     listing = extract.extract_files(_archives(spark, args.archives), args.output_dir)
-    if args.listing:
-        save_table(listing, args.listing)
+    if args.report_dir:
+        save_table(listing, f"{args.report_dir}/listing")
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
@@ -109,15 +110,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query and store its result."""
-    save_table(all_queries()[args.name](spark, args.data_dir), args.output_dir)
+    """Run a ready-made query and store its result under its name."""
+    save_table(all_queries()[args.name](spark, args.data_dir), f"{args.output_dir}/{args.name}")
 
 
 def _archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if path.endswith(".parquet") else read_archive_files(spark, path)
 
 
-def _stored_master(spark: SparkSession, args: Namespace):
+def _stored_master(spark: SparkSession, args: Namespace) -> VersionedTable:
     return master.open_master(spark, args.master_dir, spark.read.parquet(args.seed) if args.seed else None)
 
 
@@ -150,7 +151,7 @@ def build_parser() -> ArgumentParser:
         return added
 
     options = command(_extract, archives=_ARCHIVES, output_dir="created if absent")
-    options.add_argument("--listing", help="where to store the list of files and unreadable archives")
+    options.add_argument("--report-dir", help="gets the listing of files and unreadable archives")
 
     command(_transform, input_dir="folder searched for CSV files", output_dir="root of the layers")
     _add_database_options(command(_load, layer_dir="root of the layers"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import calendar_year, month_start
 from quotemill.functions.prices import finite_or_null
 from quotemill.functions.text import names_that_hold
-from quotemill.operators.cleaning import clean_quotes, labelled
-from quotemill.operators.joins import join_nulls_equal
-from quotemill.schema import QUOTE_COLUMNS, QUOTE_KEY, QUOTE_SCHEMA, QUOTE_VALUES
+from quotemill.operators.cleaning import by_quote_key, clean_quotes, labelled
+from quotemill.operators.joins import join_nulls_equal, stack
+from quotemill.schema import PRICE_COLUMNS, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, TEXT_COLUMNS
 
 
 def _versions(raw: DataFrame) -> DataFrame:
@@ -26,20 +26,19 @@ def duplicate_key_conflicts(raw: DataFrame) -> DataFrame:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return partly_null | (F.min(column) != F.max(column))
 
-    by_key = _versions(labelled(raw)).groupBy(*QUOTE_KEY)
-    conflicts = by_key.agg(
+    keys = by_quote_key(_versions(labelled(raw))).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("version_count"),
         names_that_hold({column: varies(column) for column in QUOTE_VALUES}).alias("differing_columns"),
         F.min(finite_or_null("average")).alias("lowest_average"),
         F.max(finite_or_null("average")).alias("highest_average"),
     )
-    return conflicts.where(F.col("version_count") > 1)
+    return keys.where(F.col("version_count") > 1).select(*QUOTE_KEY, *keys.drop(*QUOTE_KEY).columns)
 
 
 def cleaning_reconciliation(raw: DataFrame) -> DataFrame:
     """Account for every raw row, per location and month, as unlabelled, repeated, conflicting or kept."""
-    keys = _versions(raw).groupBy(*QUOTE_KEY).agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
+    keys = by_quote_key(_versions(raw)).agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
     has_label, rows, versions = F.col("name_original").isNotNull(), F.col("rows"), F.col("versions")
 
     def total(condition: Column, amount: Column) -> Column:
@@ -55,20 +54,19 @@ def cleaning_reconciliation(raw: DataFrame) -> DataFrame:
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Null, NaN and exact distinct counts, longest text and finite range of each column, per year."""
-
-    def cell(column: str) -> list[Column]:
-        own_type = QUOTE_SCHEMA[column].dataType.simpleString()
-        slots = ("string", "date", "float")
-        return [F.lit(column), *[F.col(column) if slot == own_type else F.lit(None).cast(slot) for slot in slots]]
-
-    parts = [part for column in QUOTE_COLUMNS for part in cell(column)]
-    stacked = F.stack(F.lit(len(QUOTE_COLUMNS)), *parts).alias("column_name", "text", "day", "price")
-    cells = raw.select(calendar_year(), stacked)
-    # One pass gives the frequency of every value; all figures follow from these few rows.
-    frequencies = cells.groupBy(*cells.columns).count()
+    """Null, NaN and exact distinct counts, longest text and finite range of each column, per year.
+
+    Columns of one type are reduced together to the frequencies of their values, from which all follows.
+    """
+
+    def frequencies(kind: str, *columns: str) -> DataFrame:
+        cells = raw.select(calendar_year(), *columns).unpivot("year", list(columns), "column_name", kind)
+        return cells.groupBy(*cells.columns).count()
+
+    kinds = {"text": TEXT_COLUMNS, "day": ["date"], "price": PRICE_COLUMNS}
+    values = stack({kind: frequencies(kind, *columns) for kind, columns in kinds.items()}, "kind")
     is_null = F.isnull("text") & F.isnull("day") & F.isnull("price")
-    return frequencies.groupBy("year", "column_name").agg(
+    return values.groupBy("year", "column_name").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_count"),
         F.sum(F.when(F.isnan("price"), F.col("count")).otherwise(0)).alias("nan_count"),

@@ -4,7 +4,7 @@ Survivors are chosen by aggregation, so copies of one key collapse inside each t
 however many there are, and the choice never depends on the order of the input.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotemill.schema import ARRIVAL_ORDER, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES
@@ -20,6 +20,15 @@ def master_table(quotes: DataFrame) -> DataFrame:
     return quotes.select(*QUOTE_COLUMNS)
 
 
+def by_quote_key(rows: DataFrame) -> GroupedData:
+    """Group by label, day and location.
+
+    The date leads because Spark sorts to aggregate whole rows. Dates sort much faster than labels with long
+    common beginnings, and files written from the result can be pruned by date.
+    """
+    return rows.groupBy("date", "location", "name_original")
+
+
 def dedupe_quotes(quotes: DataFrame) -> DataFrame:
     """One whole row per key, null dates and null locations counting as equal.
 
@@ -27,7 +36,7 @@ def dedupe_quotes(quotes: DataFrame) -> DataFrame:
     all numbers and null last, so a complete row beats one with holes.
     """
     nulls_last = [part for column in QUOTE_VALUES for part in (F.isnull(column).alias(f"no_{column}"), column)]
-    kept = quotes.groupBy(*QUOTE_KEY).agg(F.min(F.struct(*nulls_last)).alias("kept"))
+    kept = by_quote_key(quotes).agg(F.min(F.struct(*nulls_last)).alias("kept"))
     return master_table(kept.select(*QUOTE_KEY, "kept.*"))
 
 
@@ -42,4 +51,4 @@ def latest_messages(feed: DataFrame, *others: Column) -> DataFrame:
     `others` are further aggregates over all of the key's messages.
     """
     latest = F.max(F.struct(*ARRIVAL_ORDER, *QUOTE_VALUES)).alias("latest")
-    return labelled(feed).groupBy(*QUOTE_KEY).agg(latest, *others).select("*", "latest.*").drop("latest")
+    return by_quote_key(labelled(feed)).agg(latest, *others).select("*", "latest.*").drop("latest")

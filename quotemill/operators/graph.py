@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     links = pin(_distinct_links(links))
     while not links.isEmpty():
-        seed = len(merges)
+        # Keeping an order for two passes lets a hub's lowest neighbour collect all the others.
+        seed = len(merges) // 2
         lowest = F.least(_shuffled_order("a", seed), _shuffled_order("b", seed))
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
         merged = lookup(ends.groupBy("node").agg(F.min("lowest")["node"].alias("component")))

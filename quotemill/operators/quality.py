@@ -1,6 +1,8 @@
 """Signs of trouble in the master table that no single row shows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,8 +45,8 @@ def reporting_gaps(quotes: DataFrame, longer_than_days: int = 7) -> DataFrame:
 
 def unchanged_runs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each longest stretch of consecutive rows of a series in which `columns` keep their values."""
-    values = F.struct(*columns)
-    starts = rows.withColumn("starts_run", ~values.eqNullSafe(F.lag(values).over(along_series())))
+    changes = [~F.col(column).eqNullSafe(F.lag(column).over(along_series())) for column in columns]
+    starts = rows.withColumn("starts_run", reduce(or_, changes))
     runs = starts.withColumn("run", F.count_if("starts_run").over(along_series()))
     spans = runs.groupBy(*SERIES_KEY, "run", *columns).agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("quote_count")

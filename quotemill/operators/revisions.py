@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import month_start, utc_date
 from quotemill.functions.prices import is_finite
-from quotemill.operators.cleaning import labelled
+from quotemill.operators.cleaning import by_quote_key, labelled
 from quotemill.operators.ordered import split_long_groups, with_next, with_previous, with_running_total
 from quotemill.operators.selection import having
 from quotemill.schema import ARRIVAL_ORDER, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES
@@ -40,7 +40,7 @@ def monthly_prices_as_known(feed: DataFrame) -> DataFrame:
     """
     message = F.struct(*ARRIVAL_ORDER, "name", "average")
     in_time = utc_date("received_at") <= F.last_day("date")
-    by_key = having(labelled(feed), "date").groupBy(*QUOTE_KEY)
+    by_key = by_quote_key(having(labelled(feed), "date"))
     chosen = by_key.agg(F.max(F.when(in_time, message)).alias("early"), F.max(message).alias("final"))
     stages = ("early", "final")
     quotes = chosen.unpivot("date", list(stages), "stage", "message").select("date", "stage", "message.*")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from quotemill.functions.fields import typed_quote
 from quotemill.functions.prices import finite_or_null
 from quotemill.functions.text import names_that_hold
+from quotemill.operators.parsing import data_lines, positional_fields
 from quotemill.schema import PRICE_COLUMNS, QUOTE_COLUMNS
-from quotemill.sources.sheets import data_lines, positional_fields
 
 
 def check_quotes(quotes: DataFrame) -> DataFrame:

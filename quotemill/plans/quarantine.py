@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.parsing import quotes_by_header
 from quotemill.operators.validation import check_lines, check_quotes, reason_counts
 from quotemill.schema import QUOTE_COLUMNS
-from quotemill.sources.sheets import quotes_by_header
 from quotemill.sources.tables import save_table
 from quotemill.workspace import for_each_at_once
 

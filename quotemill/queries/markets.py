@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import comovement, inflation, locations
+from quotemill.operators import comovement, inflation, lead_lag, locations
 from quotemill.queries.fragments import MONTH, MONTHLY_PRICES, priced
 from quotemill.sources.tables import read_table
 
@@ -94,7 +94,7 @@ LOCATION_PREMIUMS_SQL = f"""
 
 def location_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a location's prices run ahead of or behind the rest of the market."""
-    return locations.location_lead_lag(read_table(spark, data_dir, "master_quotes"))
+    return lead_lag.location_lead_lag(read_table(spark, data_dir, "master_quotes"))
 
 
 LOCATION_LEAD_LAG_SQL = f"""

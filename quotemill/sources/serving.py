@@ -1,8 +1,9 @@
 """The serving database, reached over JDBC."""
 
 import logging
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -12,7 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from quotemill.functions.prices import nan_to_null
 from quotemill.sources import files
-from quotemill.workspace import runs_in_one_process
+from quotemill.workspace import runs_in_one_process, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +46,11 @@ class Database:
         return self.table_prefix + table
 
 
-def session_database(spark: SparkSession, folder: str) -> Database:
+def session_database(spark: SparkSession) -> Database:
     """The database named by `spark.quotemill.serving.url`; sibling settings become JDBC options.
 
-    Without the setting, local mode gets an embedded Derby database in `folder`. Executors in other
-    processes could not see that one, so a cluster must name its own.
+    Without the setting, local mode gets new tables in an embedded Derby database in the shared folder.
+    Executors in other processes could not see that one, so a cluster must name its own.
     """
     settings = {
         key.removeprefix(SETTINGS_PREFIX): value
@@ -60,7 +61,8 @@ def session_database(spark: SparkSession, folder: str) -> Database:
         return Database(settings.pop("url"), settings)
     if not runs_in_one_process(spark):
         raise ServingError(f"Set {SETTINGS_PREFIX}url to a JDBC database that all executors can reach")
-    return embedded_database(spark, folder)
+    scratch = embedded_database(spark, f"{shared_folder(spark)}/database")
+    return replace(scratch, table_prefix=f"run_{uuid.uuid4().hex}_")
 
 
 def embedded_database(spark: SparkSession, folder: str) -> Database:

@@ -1,24 +1,16 @@
-"""CSV price sheets, read from a folder or from a table with one row per line.
+"""Folders of CSV price sheets. Malformed values become null and never stop a read."""
 
-Reading is tolerant: missing fields are null, extra ones are dropped, and a date or price that cannot be
-read becomes null while its row stays. `quotemill.operators.validation` finds the lines this would damage.
-"""
-
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quotemill.functions.fields import is_blank, split_fields, typed_quote
-from quotemill.functions.text import folded
+from quotemill.functions.fields import typed_quote
 from quotemill.operators.joins import lookup
 from quotemill.schema import QUOTE_COLUMNS, record
 from quotemill.workspace import pin
 
 CSV_FILES = "*.[cC][sS][vV]"
 
-_BYTE_ORDER_MARK = "\ufeff"
 _TEXT_FIELDS = record(**dict.fromkeys(QUOTE_COLUMNS, StringType()))
 
 
@@ -64,44 +56,3 @@ def read_sheet_lines(spark: SparkSession, folder: str, pattern: str = CSV_FILES)
     return lines.join(lookup(shifts), ["file_id", "piece"]).select(
         "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
-
-
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The non-blank lines below each header, with their `fields`."""
-    below_header = lines.where((F.col("line_no") != 1) & ~is_blank("line_text"))
-    return below_header.withColumn("fields", split_fields("line_text"))
-
-
-def positional_fields() -> list[Column]:
-    """The first ten `fields` of a data line; null for those it lacks."""
-    return [F.get("fields", position) for position in range(len(QUOTE_COLUMNS))]
-
-
-def quotes_by_position(lines: DataFrame, *origin: str) -> DataFrame:
-    """Typed quotes from a table of lines, after the `origin` columns. The n-th field is the n-th column."""
-    return data_lines(lines).select(*origin, *typed_quote(positional_fields()))
-
-
-class HeaderRead(NamedTuple):
-    quotes: DataFrame
-    rejected_files: DataFrame
-
-
-def quotes_by_header(lines: DataFrame) -> HeaderRead:
-    """Typed quotes from a table of lines, with each column found by its name in the file's header.
-
-    Names match ignoring case and outer spaces, and a column that the header lacks is null. A file with no
-    header, or none that names `name_original`, gives no quotes and is listed as (file_id, header).
-    """
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_id", F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK)).alias("header")
-    )
-    named = headers.select("file_id", F.transform(split_fields("header"), folded).alias("names"))
-    positions = F.array(*[(F.array_position("names", column) - 1).cast("int") for column in QUOTE_COLUMNS])
-    known = named.where(F.array_contains("names", "name_original"))
-    layouts = lookup(known.select("file_id", positions.alias("positions")))
-
-    fields = [F.get("fields", F.col("positions")[index]) for index in range(len(QUOTE_COLUMNS))]
-    quotes = data_lines(lines).join(layouts, "file_id").select("file_id", *typed_quote(fields))
-    rejected = lines.select("file_id").distinct().join(layouts, "file_id", "left_anti")
-    return HeaderRead(quotes, rejected.join(headers, "file_id", "left"))

@@ -103,12 +103,14 @@ class VersionedTable:
         key = self.layout.key
         updates = pin(updates)
         partitions = [str(row[0]) for row in updates.selectExpr(self.layout.partition_by).distinct().collect()]
-        stored = self.read(partitions)
-        keys = broadcast_if_small(updates.select(*key))
-        matched = join_nulls_equal(stored, keys, key, "left_semi")
+        matched = untouched = stored = self.read(partitions)
+        if self.folders.keys() & partitions:
+            keys = broadcast_if_small(updates.select(*key))
+            matched = join_nulls_equal(stored, keys, key, "left_semi")
+            untouched = join_nulls_equal(stored, keys, key, "left_anti")
         if partitions:
-            untouched = self._labelled(join_nulls_equal(stored, keys, key, "left_anti"))
-            self._commit(untouched.unionByName(self._gathered(resolve(matched, updates))), partitions, notes)
+            rows = self._labelled(untouched).unionByName(self._gathered(resolve(matched, updates)))
+            self._commit(rows, partitions, notes)
         return Merge(partitions, updates, matched)
 
     def superseded_folders(self) -> list[str]:

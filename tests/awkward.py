@@ -16,7 +16,7 @@ NAMES = [
     *["\U0001f345 Plum", "\uff21pple", "Smoked Fish", "Salt", "Rock Salt"],
 ]
 LOCATIONS = ["North", "NORTH", "South, Gate 2", "Marché", ""]
-ODD_PRICES = [None, NAN, 0.0, -3.0]
+ODD_PRICES = [None, NAN, 0.0, -3.0, math.inf, -math.inf]
 FIRST_DAY = date(2021, 12, 20)
 DAYS = 900
 
@@ -39,6 +39,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def without_infinities(rows: list[dict]) -> list[dict]:
+    """The embedded database has no infinite numbers, and refuses to store one."""
+    return [{column: None if value in (math.inf, -math.inf) else value for column, value in row.items()} for row in rows]
+
+
 def _quotes(chance: random.Random) -> list[dict]:
     rows = []
     for number, name in enumerate(NAMES):

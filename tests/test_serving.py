@@ -82,16 +82,16 @@ def test_date_ranges_do_not_change_what_is_read(spark, quotes, database, connect
     assert_rows(read, rows)
 
 
-def test_the_session_names_its_database(spark, tmp_path):
+def test_the_session_names_its_database(spark):
     # The address and the login are made up for the test.
     given = {"url": "jdbc:postgresql://db.example/prices", "user": "loader", "password": "not-a-secret"}
     with configured(spark, {serving.SETTINGS_PREFIX + key: value for key, value in given.items()}):
-        database = serving.session_database(spark, str(tmp_path))
+        database = serving.session_database(spark)
     assert given.items() < database.options().items()
     assert "not-a-secret" not in repr(database)
     with mock.patch.object(serving, "runs_in_one_process", return_value=False):
         with pytest.raises(ServingError, match="all executors can reach"):
-            serving.session_database(spark, str(tmp_path))
+            serving.session_database(spark)
 
 
 def test_whole_run(spark, data_dir, tmp_path):

@@ -1,6 +1,7 @@
 import pytest
 
-from quotemill.sources.sheets import quotes_by_header, read_sheet_lines, read_sheets
+from quotemill.operators.parsing import quotes_by_header
+from quotemill.sources.sheets import read_sheet_lines, read_sheets
 from tests.awkward import DAMAGED_LINES
 from tests.brute_force import parse_line
 from tests.support import HEADER, assert_rows, configured, quote, rows_of
