@@ -38,6 +38,12 @@ _ARCHIVES = "folder of ZIP files, or an archive table whose name ends in .parque
 _MASTER_DIR = "folder of the versioned master table"
 
 
+def _download(spark: SparkSession, args: Namespace) -> None:
+    """Fetch a list of archives and add them to an archive table."""
+    urls = spark.read.text(args.url_list).selectExpr("trim(value) AS url").where("url != ''")
+    extract.collect_downloads(urls, args.archive_table)
+
+
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Unpack ZIP archives, each into its own folder."""
     listing = extract.extract_files(_archives(spark, args.archives), args.output_dir)
@@ -150,6 +156,8 @@ def build_parser() -> ArgumentParser:
                 added.add_argument(name, choices=meaning, metavar=name, help=", ".join(meaning))
         return added
 
+    command(_download, url_list="text file with one URL per line", archive_table="Parquet table to append to")
+
     options = command(_extract, archives=_ARCHIVES, output_dir="created if absent")
     options.add_argument("--report-dir", help="gets the listing of files and unreadable archives")
 

@@ -12,6 +12,11 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def unit_of_sale() -> Column:
+    """The `unit` without its variants in case and padding; null if it is missing or empty."""
+    return F.nullif(folded("unit"), F.lit("")).alias("unit")
+
+
 def contains_any(text: Column | str, keywords: Iterable[str]) -> Column:
     """Whether the text holds one of the keywords literally, ignoring case. Empty keywords match nothing."""
     literals = [re.escape(keyword.lower()) for keyword in keywords if keyword]

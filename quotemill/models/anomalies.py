@@ -24,11 +24,12 @@ def anomaly_scores(master: DataFrame, feed: DataFrame, threshold: float = 4) ->
     `score` of `threshold` on, 'normal' below it, 'no_price' without a usable average and 'unknown' where
     no curve applies.
     """
-    curves = for_each_at_once(
-        master.sparkSession,
-        lambda basis: lookup(fit_price_curves(master, BASES[basis]).select(*BASES[basis], F.col("curve").alias(f"{basis}_curve"))),
-        BASES,
-    )
+
+    def curves_of(basis: str) -> DataFrame:
+        fitted = fit_price_curves(master, BASES[basis])
+        return lookup(fitted.select(*BASES[basis], F.col("curve").alias(f"{basis}_curve")))
+
+    curves = for_each_at_once(master.sparkSession, curves_of, BASES)
     messages = feed.select("message_id", "name_original", "name", "location", "date", "average").distinct()
     matched = messages
     for keys, fitted in zip(BASES.values(), curves):

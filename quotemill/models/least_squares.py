@@ -164,7 +164,8 @@ def _with_product(system: _System, state: DataFrame) -> DataFrame:
     by_group = system.loadings.join(vector, "term").groupBy("group")
     projections = lookup(by_group.agg(F.sum(loading * direction).alias("projection")))
     absorbed = system.loadings.join(projections, "group").select("term", (-loading * F.col("projection")).alias("part"))
-    shared = system.overlaps.join(vector.toDF("other", "direction"), "other").select("term", F.col("overlap") * direction)
+    partners = system.overlaps.join(vector.toDF("other", "direction"), "other")
+    shared = partners.select("term", F.col("overlap") * direction)
     penalised = state.select("term", system.penalty * direction)
     products = absorbed.union(shared).union(penalised).groupBy("term").agg(F.sum("part").alias("product"))
     return state.join(products, "term")

@@ -1,5 +1,7 @@
 """Baskets: the commodities that a user's list of keywords selects."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from quotemill.operators.selection import (
     commodity_names,
     having,
     in_latest_year,
+    matching_keywords,
     name_counts,
     priced,
     with_calendar,
 )
-from quotemill.schema import QUOTE_COLUMNS, SERIES_KEY
+from quotemill.schema import COMMON_PRODUCE, QUOTE_COLUMNS, SERIES_KEY
 from quotemill.workspace import pin
 
 
@@ -56,16 +59,23 @@ def keyword_baskets(quotes: DataFrame, keywords: DataFrame) -> DataFrame:
     return members.select("basket", "name", "keyword_count", "quote_count")
 
 
-def commodity_list() -> Column:
-    """The aggregate that writes a basket's distinct names as one sorted, comma-separated text."""
-    return F.array_join(F.sort_array(F.collect_set("name")), ", ").alias("commodities")
+def _summary() -> list[Column]:
+    """Aggregates over a basket's distinct names. What they collect is the very text that is asked for."""
+    commodities = F.array_join(F.sort_array(F.collect_list("name")), ", ")
+    return [F.count("name").cast("int").alias("name_count"), commodities.alias("commodities")]
+
+
+def basket_summary(quotes: DataFrame, keywords: Iterable[str] = COMMON_PRODUCE) -> DataFrame:
+    """One row with the number of names that a single list of keywords selects, and those names as a text."""
+    names = matching_keywords(pin(commodity_names(quotes)), keywords)
+    return names.agg(*_summary())
 
 
 def basket_summaries(quotes: DataFrame, keywords: DataFrame) -> DataFrame:
     """One row per basket with its available commodities as a text, which is empty if nothing matches."""
     members = basket_members(commodity_names(quotes), keywords).select("basket", "name")
     every_basket = members.unionByName(usable_keywords(keywords).select("basket"), allowMissingColumns=True)
-    return every_basket.groupBy("basket").agg(F.count("name").cast("int").alias("name_count"), commodity_list())
+    return every_basket.groupBy("basket").agg(*_summary())
 
 
 def latest_year_basket_quotes(quotes: DataFrame, keywords: DataFrame) -> DataFrame:

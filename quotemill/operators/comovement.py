@@ -107,7 +107,8 @@ def _pairwise_pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
     with np.errstate(divide="ignore", invalid="ignore"):
         correlation = (shared * (x @ y) - sum_x * sum_y) / np.sqrt(scatter_x * scatter_y)
         # Sums of squares cancel where a side is (nearly) constant, so those pairs are done again directly.
-        for row, column in np.argwhere((shared > 1) & ((scatter_x < 1e-6 * squares_x) | (scatter_y < 1e-6 * squares_y))):
+        cancelled = (scatter_x < 1e-6 * squares_x) | (scatter_y < 1e-6 * squares_y)
+        for row, column in np.argwhere(cancelled & (shared >= MIN_SHARED_MONTHS)):
             both = ~np.isnan(left[row] + right[column])
             one, other = left[row, both], right[column, both]
             correlation[row, column] = np.corrcoef(one - one[0], other - other[0])[0, 1]

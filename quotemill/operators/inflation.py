@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import month_index, month_start
+from quotemill.functions.dates import month_index, month_start, week_start
 from quotemill.functions.prices import for_ranking
 from quotemill.operators.selection import having, priced
 from quotemill.schema import SERIES_KEY
@@ -58,3 +58,35 @@ def seasonally_adjusted_prices(quotes: DataFrame) -> DataFrame:
         .withColumn("seasonal_factor", F.avg(F.col("price") / F.col("trend")).over(same_season))
         .withColumn("adjusted_price", F.col("price") / F.col("seasonal_factor"))
     )
+
+
+def price_shocks(quotes: DataFrame, factor: float = 1.25, weeks_before: int = 8, min_series: int = 3) -> DataFrame:
+    """Runs of weeks in which a name was in 'shortage' or 'glut' across the market, not just at one location.
+
+    Each series' weekly price is set against its own level in the weeks before. A week counts if most of the
+    name's series, of which there must be `min_series`, are up, or down, by more than `factor`. `price_ratio`
+    is the geometric mean of all those comparisons over the run.
+    """
+    series, day = ("name", *SERIES_KEY), F.unix_date("week_start")
+    by_week = priced(quotes, *series).groupBy(*series, week_start())
+    earlier = Window.partitionBy(*series).orderBy(day).rangeBetween(-7 * weeks_before, -1)
+    levels = by_week.agg(F.avg(F.log("average")).alias("level"))
+    moves = having(levels.withColumn("ratio", F.exp(F.col("level") - F.avg("level").over(earlier))), "ratio")
+
+    def most_series(condition: Column) -> Column:
+        return (F.count("*") >= min_series) & (2 * F.count_if(condition) > F.count("*"))
+
+    ratio = for_ranking("ratio")
+    kind = F.when(most_series(ratio > factor), "shortage").when(most_series(ratio < 1 / factor), "glut")
+    weeks = moves.groupBy("name", "week_start").agg(
+        kind.alias("kind"), F.sum(F.log("ratio")).alias("total"), F.count("*").alias("series")
+    )
+    # Consecutive weeks keep the same distance from their position in the list.
+    run = day - 7 * F.row_number().over(Window.partitionBy("name", "kind").orderBy("week_start"))
+    runs = having(weeks, "kind").withColumn("run", run).groupBy("name", "kind", "run")
+    return runs.agg(
+        F.min("week_start").alias("first_week"),
+        F.max("week_start").alias("last_week"),
+        F.max("series").alias("series_count"),
+        F.exp(F.sum("total") / F.sum("series")).alias("price_ratio"),
+    ).drop("run")

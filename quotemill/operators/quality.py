@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import calendar_year, month_start
 from quotemill.functions.prices import is_finite
-from quotemill.functions.text import folded
+from quotemill.functions.text import unit_of_sale
 from quotemill.operators.joins import lookup
 from quotemill.operators.ordered import medians
 from quotemill.operators.selection import having, priced
@@ -20,8 +20,8 @@ from quotemill.workspace import pin
 
 def yearly_prices_by_unit(quotes: DataFrame) -> DataFrame:
     """Yearly mean prices per unit of sale, beside the blended mean and whether that one is `mixed`."""
-    unit = F.nullif(folded("unit"), F.lit("")).alias("unit")
-    by_unit = having(quotes, "name", "date").where(is_finite("average")).groupBy(calendar_year(), "name", unit)
+    used = having(quotes, "name", "date").where(is_finite("average"))
+    by_unit = used.groupBy(calendar_year(), "name", unit_of_sale())
     totals = by_unit.agg(F.count("*").alias("quote_count"), F.sum("average").alias("total"))
     all_units = Window.partitionBy("year", "name")
     figures = {

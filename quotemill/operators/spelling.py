@@ -5,10 +5,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.text import folded
+from quotemill.functions.dates import calendar_year
+from quotemill.functions.text import folded, unit_of_sale
 from quotemill.operators.graph import with_linked_group
 from quotemill.operators.joins import lookup
-from quotemill.operators.selection import name_counts
+from quotemill.operators.selection import name_counts, priced
 from quotemill.workspace import pin
 
 MAX_EDITS = 2
@@ -67,6 +68,19 @@ def name_variant_groups(quotes: DataFrame) -> DataFrame:
     return with_linked_group(names, _spelling_links(names), canonical.alias("canonical_name"))
 
 
+def unified_yearly_trends(quotes: DataFrame) -> DataFrame:
+    """Yearly mean usable price with each commodity's `spellings` merged and its units of sale kept apart."""
+    by_spelling = priced(quotes, "name").groupBy(calendar_year(), "name", unit_of_sale())
+    totals = by_spelling.agg(F.count("*").alias("quotes"), F.sum("average").alias("total"))
+    common_names = lookup(name_variant_groups(quotes).select("name", "canonical_name"))
+    by_commodity = totals.join(common_names, "name").groupBy("year", "canonical_name", "unit")
+    return by_commodity.agg(
+        F.count("*").cast("int").alias("spellings"),
+        F.sum("quotes").alias("quote_count"),
+        (F.sum("total") / F.sum("quotes")).alias("average"),
+    )
+
+
 def _spelling_links(names: DataFrame) -> DataFrame:
     """Enough links to connect all names that are at most one edit apart, without listing their pairs.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import baskets
 from quotemill.plans.report import export_basket_quotes
-from quotemill.queries.fragments import CALENDAR, COLUMNS, MONTH, priced
+from quotemill.queries.fragments import CALENDAR, COLUMNS, IS_PRODUCE, MONTH, priced
 from quotemill.sources.tables import read_table
 from quotemill.workspace import job_folder
 
@@ -17,6 +17,17 @@ def _quotes_and_keywords(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "master_quotes"), read_table(spark, data_dir, "basket_keywords")
 
 
+def common_produce_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that the dashboard's default keywords select, as one text."""
+    return baskets.basket_summary(read_table(spark, data_dir, "master_quotes"))
+
+
+COMMON_PRODUCE_BASKET_SQL = f"""
+    SELECT count(*)::INTEGER AS name_count, coalesce(string_agg(name, ', ' ORDER BY name), '') AS commodities
+    FROM (SELECT DISTINCT name FROM master_quotes WHERE {IS_PRODUCE})
+"""
+
+
 def keyword_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in each basket, with the numbers of matching keywords and of quotes."""
     return baskets.keyword_baskets(*_quotes_and_keywords(spark, data_dir))

@@ -63,6 +63,33 @@ SEASONALLY_ADJUSTED_PRICES_SQL = f"""
 """
 
 
+def price_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortages and gluts that hit most of a commodity's series at once."""
+    return inflation.price_shocks(read_table(spark, data_dir, "master_quotes"))
+
+
+PRICE_SHOCKS_SQL = f"""
+    WITH levels AS (
+        SELECT name, name_original, location, date_trunc('week', date)::DATE AS week, avg(ln(price)) AS level
+        FROM {priced("name", "location")} GROUP BY ALL),
+    moves AS (
+        SELECT name, w.week, w.level - avg(p.level) AS step, round(exp(step), 6) AS ratio
+        FROM levels w JOIN levels p USING (name, name_original, location) WHERE w.week - p.week BETWEEN 7 AND 56
+        GROUP BY name, name_original, location, w.week, w.level),
+    weeks AS (
+        SELECT name, week, count(*) AS series, sum(step) AS total,
+               CASE WHEN avg((ratio > 1.25)::INTEGER) > 0.5 THEN 'shortage'
+                    WHEN avg((ratio < 0.8)::INTEGER) > 0.5 THEN 'glut' END AS kind
+        FROM moves GROUP BY name, week HAVING series >= 3 AND kind IS NOT NULL),
+    runs AS (
+        SELECT *, count(*) FILTER (pause > 7) OVER (PARTITION BY name, kind ORDER BY week) AS run
+        FROM (SELECT *, week - lag(week) OVER (PARTITION BY name, kind ORDER BY week) AS pause FROM weeks))
+    SELECT name, kind, min(week) AS first_week, max(week) AS last_week, max(series) AS series_count,
+           exp(sum(total) / sum(series)) AS price_ratio
+    FROM runs GROUP BY name, kind, run
+"""
+
+
 def location_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each product was cheapest and dearest each day."""
     return locations.location_price_gaps(read_table(spark, data_dir, "master_quotes"))

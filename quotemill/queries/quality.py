@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import audit, quality, spelling
+from quotemill.operators import audit, quality, repair, spelling
 from quotemill.plans import quarantine
 from quotemill.queries.fragments import (
     COLUMNS,
@@ -196,3 +196,41 @@ PRICE_OUTLIERS_SQL = f"""
 def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name with the common name of all its spellings."""
     return spelling.name_variant_groups(read_table(spark, data_dir, "master_quotes"))
+
+
+def unified_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly prices that neither split a commodity by its spellings nor blend its units."""
+    return spelling.unified_yearly_trends(read_table(spark, data_dir, "master_quotes"))
+
+
+def repaired_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table with evident faults mended, and what was done to each quote."""
+    return repair.repair_quotes(read_table(spark, data_dir, "master_quotes"))
+
+
+REPAIRED_QUOTES_SQL = """
+    WITH usual AS (
+        SELECT name_original, name AS usual_name FROM master_quotes WHERE name IS NOT NULL
+        GROUP BY name_original, name
+        QUALIFY row_number() OVER (PARTITION BY name_original ORDER BY count(*) DESC, name) = 1),
+    judged AS (
+        SELECT *, greatest(maximum, minimum) AS top, least(maximum, minimum) AS bottom,
+               isfinite(maximum) AND isfinite(minimum) AND bottom > 0 AND top <= 2 * bottom AS trusted,
+               coalesce(isfinite(average) AND average > 0, false) AS usable,
+               CASE WHEN trusted AND NOT usable THEN ((top::DOUBLE + bottom) / 2)::FLOAT END AS filled,
+               [(average::DOUBLE / 10)::FLOAT, (average::DOUBLE * 10)::FLOAT] AS shifted
+        FROM master_quotes LEFT JOIN usual USING (name_original)),
+    mended AS (
+        SELECT *, CASE WHEN trusted AND usable AND average NOT BETWEEN bottom AND top
+                       THEN [price FOR price IN shifted IF price BETWEEN bottom AND top][1] END AS moved
+        FROM judged)
+    SELECT name_original, coalesce(name, usual_name) AS name, type, color, location, date, unit,
+           if(trusted, top, maximum) AS maximum, if(trusted, bottom, minimum) AS minimum,
+           coalesce(filled, moved, average) AS average,
+           concat_ws(',',
+               CASE WHEN name IS NULL AND usual_name IS NOT NULL THEN 'filled_name' END,
+               CASE WHEN trusted AND minimum > maximum THEN 'swapped_range' END,
+               CASE WHEN filled IS NOT NULL THEN 'filled_average' END,
+               CASE WHEN moved IS NOT NULL THEN 'moved_decimal_point' END) AS repairs
+    FROM mended
+"""

@@ -52,7 +52,9 @@ def _two_latest_days(entries: DataFrame) -> DataFrame:
     standing = F.max_by(F.struct(*_ENTRY.names), F.struct(*ARRIVAL_ORDER))
     days = entries.groupBy(*SERIES_KEY, "date").agg(standing.alias("latest"))
     newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("date"))
-    ranked = days.withColumns({"previous": F.lead("latest").over(newest_first), "place": F.row_number().over(newest_first)})
+    ranked = days.withColumns(
+        {"previous": F.lead("latest").over(newest_first), "place": F.row_number().over(newest_first)}
+    )
     return ranked.where(F.col("place") == 1).select(*SERIES_KEY, "latest", "previous")
 
 

@@ -41,7 +41,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 def without_infinities(rows: list[dict]) -> list[dict]:
     """The embedded database has no infinite numbers, and refuses to store one."""
-    return [{column: None if value in (math.inf, -math.inf) else value for column, value in row.items()} for row in rows]
+    infinite = (math.inf, -math.inf)
+    return [row | {price: None for price in PRICE_COLUMNS if row[price] in infinite} for row in rows]
 
 
 def _quotes(chance: random.Random) -> list[dict]:

@@ -46,7 +46,7 @@ def test_parse_price(check):
 
 
 def test_title_case_agrees_with_python(check):
-    texts = ["leek(upland)", "4x4BOX", " two  words ", "farmer's", "AÇAÍ", "jalapeño", "साग", "%", ""]
+    texts = ["leek(upland)", "4x4BOX", " two  words ", "farmer's", "AÇAÍ", "jalapen\u0303o", "साग", "%", ""]
     check(title_case("x"), {text: text.title() for text in texts})
 
 
@@ -57,4 +57,4 @@ def test_keywords_match_literally_and_ignore_case(check):
 
 def test_calendar_functions(check):
     check(month_name(as_date("x")), {"2024-09-30": "September", "soon": None})
-    check(utc_date("x"), {instant("2024-03-01 23:59:59"): day("2024-03-01"), instant("1969-12-31 23:59:59.5"): day("1969-12-31")})
+    check(utc_date("x"), {instant(f"{on} 23:59:59.5"): day(on) for on in ("2024-03-01", "1969-12-31")})

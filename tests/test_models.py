@@ -40,7 +40,8 @@ def test_regimes_cover_all_weeks_at_the_least_cost(spark, data_dir):
         return values @ values - values.sum() ** 2 / len(values) + 0.5
 
     quotes = usable_quotes(data_dir, "name", "location")
-    quotes = quotes.assign(week=[on - timedelta(on.weekday()) for on in quotes["date"]], value=np.log(quotes["average"]))
+    quotes["week"] = [on - timedelta(on.weekday()) for on in quotes["date"]]
+    quotes["value"] = np.log(quotes["average"])
     found = defaultdict(list)
     for row in models.price_regimes(spark, data_dir).orderBy("first_week").collect():
         found[row.name, row.location].append(row)
@@ -116,7 +117,9 @@ def linked_markets_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("markets"), master_quotes=rows)
 
 
-@pytest.mark.parametrize("model, expected", [(location_price_levels, expected_levels), (variety_premiums, expected_premiums)])
+@pytest.mark.parametrize(
+    "model, expected", [(location_price_levels, expected_levels), (variety_premiums, expected_premiums)]
+)
 @pytest.mark.parametrize("direct_limit", [0, 100])
 def test_both_solvers_converge_to_the_same_effects(spark, linked_markets_dir, model, expected, direct_limit):
     with configured(spark, {DIRECT_SOLVE_EFFECTS.key: direct_limit}):
@@ -146,14 +149,16 @@ def test_forecast_rows(spark, data_dir):
 
 def test_imputed_rows(spark, data_dir):
     known = usable_quotes(data_dir, "name", "location")
-    baselines = known[[on.day != 15 for on in known["date"]]].groupby(["name", "month_start"])["average"].mean().to_dict()
+    training = known[[on.day != 15 for on in known["date"]]]
+    baselines = training.groupby(["name", "month_start"])["average"].mean().to_dict()
     expected = []
     for row in table_rows(data_dir, "master_quotes"):
         on, price = row["date"], NAN if row["average"] is None else row["average"]
         if on and row["location"] is not None and (baseline := baselines.get((row["name"], on.replace(day=1)))):
             held_out = on.day == 15 and 0 < price < math.inf
             if held_out or math.isnan(price):
-                expected.append((row["name_original"], row["location"], on, held_out, price if held_out else None, baseline))
+                actual = price if held_out else None
+                expected.append((row["name_original"], row["location"], on, held_out, actual, baseline))
     estimates = models.impute_missing_prices(spark, data_dir)
     assert_rows(estimates.drop("estimate"), expected)
     assert all(0 < row.estimate < math.inf for row in estimates.collect())

@@ -32,5 +32,6 @@ def test_on_awkward_tables_by_the_paths_for_huge_ones(spark, awkward_dir, tmp_pa
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_on_empty_tables(spark, empty_dir, name):
+    expected = [(0, "")] if name == "common_produce_basket" else []
+    assert QUERIES[name](spark, empty_dir).collect() == expected

@@ -1,13 +1,14 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, product
+from statistics import fmean
 
 import pyarrow as pa
 
 from quotemill.operators.spelling import name_variant_groups, within_two_edits
 from quotemill.queries import quality, requests
 from tests.brute_force import components, edit_distance, table_rows
-from tests.support import AS_IF_HUGE, assert_rows, configured, quote
+from tests.support import AS_IF_HUGE, assert_rows, configured, quote, usable_quotes
 
 
 def fold(text: str) -> str:
@@ -63,6 +64,18 @@ def test_name_variant_groups(spark, data_dir):
     assert_rows(quality.name_variant_groups(spark, data_dir), expected_groups(name_counts(data_dir)))
 
 
+def test_unified_yearly_trends(spark, data_dir):
+    canonical = {name: common for name, _, common, _ in expected_groups(name_counts(data_dir))}
+    groups = defaultdict(list)
+    for row in usable_quotes(data_dir, "name").itertuples():
+        groups[row.year, canonical[row.name], fold(row.unit or "") or None].append(row)
+    expected = [
+        (*key, len({row.name for row in rows}), len(rows), fmean(row.average for row in rows))
+        for key, rows in groups.items()
+    ]
+    assert_rows(quality.unified_yearly_trends(spark, data_dir), expected)
+
+
 def test_variants_chain_but_swapped_letters_and_short_names_do_not_link(spark, quotes):
     chain = ["Lemon" + "s" * extra for extra in range(25)]
     names = [*chain, chain[9], "Carrot", "Carort", "Pear", "Peas", "Pears", "PEAR ", "", " "]
