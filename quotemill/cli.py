@@ -17,21 +17,22 @@ from quotemill.sources.sheets import read_sheet_lines, stream_sheets
 from quotemill.sources.tables import save_table
 from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming.activity import FeedLateness, SearchTrends, UploadSessions
-from quotemill.streaming.prices import PriceAlerts, PriceBoard
+from quotemill.streaming.alerts import PriceAlerts
+from quotemill.streaming.board import PriceBoard
 from quotemill.streaming.tables import CleanedLayer, DailyPrices, MasterUpsert
 
 PASSWORD_VARIABLE = "QUOTEMILL_DB_PASSWORD"
 
-# Each streaming job, the kind of table it reads (None for CSV sheets) and whether it needs the master table.
+# Each streaming job, the kind of table it reads (None for CSV sheets) and the options it takes.
 STREAM_JOBS = {
-    "cleaned-layer": (CleanedLayer, None, False),
-    "master-upsert": (MasterUpsert, "quote_feed", True),
-    "daily-prices": (DailyPrices, "quote_feed", False),
-    "price-board": (PriceBoard, "quote_feed", False),
-    "price-alerts": (PriceAlerts, "quote_feed", True),
-    "feed-lateness": (FeedLateness, "quote_feed", False),
-    "upload-sessions": (UploadSessions, "quote_feed", False),
-    "search-trends": (SearchTrends, "dashboard_requests", True),
+    "cleaned-layer": (CleanedLayer, None, ["period"]),
+    "master-upsert": (MasterUpsert, "quote_feed", ["master"]),
+    "daily-prices": (DailyPrices, "quote_feed", ["period"]),
+    "price-board": (PriceBoard, "quote_feed", []),
+    "price-alerts": (PriceAlerts, "quote_feed", ["master"]),
+    "feed-lateness": (FeedLateness, "quote_feed", []),
+    "upload-sessions": (UploadSessions, "quote_feed", []),
+    "search-trends": (SearchTrends, "dashboard_requests", ["master"]),
 }
 
 _ARCHIVES = "folder of ZIP files, or an archive table whose name ends in .parquet"
@@ -104,10 +105,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a growing folder, resuming where the last run stopped."""
-    job_type, table, needs_master = STREAM_JOBS[args.job]
-    if needs_master and not args.master:
+    job_type, table, options = STREAM_JOBS[args.job]
+    if "master" in options and not args.master:
         raise SystemExit(f"{args.job} needs --master")
-    job = job_type(spark, args.job_dir, *([spark.read.parquet(args.master)] if needs_master else []))
+    values = {"master": spark.read.parquet(args.master) if args.master else None, "period": args.period}
+    job = job_type(spark, args.job_dir, **{option: values[option] for option in options})
     if table:
         stream = spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(args.input_dir)
     else:
@@ -187,6 +189,7 @@ def build_parser() -> ArgumentParser:
 
     options = command(_stream, job=list(STREAM_JOBS), input_dir="watched folder", job_dir="holds the job's state")
     options.add_argument("--master", help="Parquet master table")
+    options.add_argument("--period", choices=["year", "month", "day"], default="month", help="partition size")
     options.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
 
     command(_query, name=sorted(all_queries()), data_dir="folder of tables", output_dir="gets the result")

@@ -17,9 +17,9 @@ _FIELD_BYTES = 8
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare a table with few rows per key for a join against a large, possibly skewed one.
 
-    It is computed once and broadcast if it is small. Otherwise both sides are shuffled, and since this
-    side is then a plain scan, adaptive execution can split the hot keys of the other; it cannot do so
-    when an aggregation feeds the join directly.
+    It is computed once and broadcast if it is small. Otherwise both sides are shuffled, and adaptive
+    execution splits the hot keys. Spark does that only for a join that shares its partitioning with no
+    aggregation or window: hence this side is pinned, and so must be a result that is grouped by the same keys.
     """
     return broadcast_if_small(pin(rows))
 

@@ -96,8 +96,8 @@ def with_next(
 def medians(counts: DataFrame, keys: Sequence[str], value: str, name: str, *others: Column) -> DataFrame:
     """The exact median of each group as `name`, along with any `others` aggregates.
 
-    `counts` is pinned and has one row per group and distinct value, with its frequency in `count`. The
-    median of an even number of values is the mean of the middle two.
+    `counts` is pinned and lists each group's values with their frequency in `count`. The median of an even
+    number of values is the mean of the middle two.
     """
     ranked = split_long_groups(counts, keys, [value])
     ranked = with_running_total(ranked, keys, [value], "count", "_reached")

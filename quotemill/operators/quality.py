@@ -85,8 +85,7 @@ def price_outliers(quotes: DataFrame, deviations: float = 5, min_quotes: int = 1
     centres = lookup(centres.where(F.col("quotes") >= min_quotes).drop("quotes"))
 
     distance = F.abs(F.col("average") - F.col("median_price"))
-    distances = prices.join(centres, group).groupBy(*group, "median_price", distance.alias("distance"))
-    distances = pin(distances.agg(F.sum("count").alias("count")))
+    distances = pin(prices.join(centres, group).withColumn("distance", distance))
     scatter = medians(distances, [*group, "median_price"], "distance", "median_deviation")
     yardsticks = lookup(scatter.where(F.col("median_deviation") > 0))
 

@@ -7,6 +7,7 @@ from quotemill.functions.dates import calendar_year, month_start
 from quotemill.operators.joins import lookup
 from quotemill.operators.selection import having, priced
 from quotemill.schema import QUOTE_COLUMNS, QUOTE_KEY, SERIES_KEY
+from quotemill.workspace import pin
 
 PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -55,7 +56,7 @@ def stratified_sample(quotes: DataFrame, per_stratum: int = 100, seed: int = 0)
         F.max(F.when(F.col("before") < per_stratum, F.col("bits"))).alias("max_bits"),
         F.greatest(F.sum("count") / per_stratum, F.lit(1.0)).alias("weight"),
     )
-    contenders = drawn.join(lookup(cutoffs), stratum).where(F.col("bits") <= F.col("max_bits"))
+    contenders = pin(drawn.join(lookup(cutoffs), stratum).where(F.col("bits") <= F.col("max_bits")))
     place = F.row_number().over(Window.partitionBy(*stratum).orderBy("ticket", *QUOTE_KEY))
     winners = contenders.withColumn("place", place).where(F.col("place") <= per_stratum)
     return winners.select(*QUOTE_COLUMNS, "year", "weight")

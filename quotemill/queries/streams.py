@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.queries.fragments import DAILY_MEANS, MERGED_MASTER, SERIES, priced, standing, utc_day
 from quotemill.sources.tables import read_table, stream_table
 from quotemill.streaming.activity import FeedLateness, SearchTrends, UploadSessions
-from quotemill.streaming.prices import PriceAlerts, PriceBoard
+from quotemill.streaming.alerts import PriceAlerts
+from quotemill.streaming.board import PriceBoard
 from quotemill.streaming.tables import DailyPrices, MasterUpsert
 from quotemill.workspace import job_folder
 

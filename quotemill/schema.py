@@ -37,6 +37,12 @@ QUOTE_SCHEMA = record(
     average=FloatType(),
 )
 
+
+def quote_fields(*columns: str) -> StructType:
+    """A schema of some of the quote columns."""
+    return StructType([QUOTE_SCHEMA[column] for column in columns])
+
+
 QUOTE_COLUMNS = tuple(QUOTE_SCHEMA.fieldNames())
 QUOTE_KEY = ("name_original", "date", "location")
 SERIES_KEY = ("name_original", "location")

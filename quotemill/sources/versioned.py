@@ -25,16 +25,21 @@ _PARTITION = "partition"
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its unique key and the SQL expression that names a row's partition."""
+    """A table's columns, its unique key and the SQL expression that names a row's partition.
+
+    Rows with equal keys must fall into the same partition. An existing table keeps the expression that it
+    was first written with.
+    """
 
     schema: StructType
     key: Sequence[str]
     partition_by: str
 
 
-def by_month(date: str = "date") -> str:
-    """A partition per calendar month, named like '2024-03', and one for undated rows."""
-    return f"coalesce(left(cast({date} AS string), 7), 'undated')"
+def by_period(period: str, date: str = "date") -> str:
+    """A partition per 'year', 'month' or 'day', named like '2024', '2024-03' or '2024-03-01', and 'undated'."""
+    name_length = {"year": 4, "month": 7, "day": 10}[period]
+    return f"coalesce(left(cast({date} AS string), {name_length}), 'undated')"
 
 
 def by_week_of(instant: str) -> str:
@@ -58,6 +63,7 @@ class VersionedTable:
         self.path = path
         self.layout = layout
         self._journal = Journal(spark, f"{path}/journal")
+        self._partition_by = self._journal.latest.get("partition_by", layout.partition_by)
 
     @property
     def version(self) -> int:
@@ -74,6 +80,10 @@ class VersionedTable:
         """What the latest change recorded along with its rows."""
         return self._journal.latest.get("notes", {})
 
+    def partitions_in(self, *periods: str) -> list[str]:
+        """The stored `by_period` partitions that lie within periods such as '2024'."""
+        return [name for name in self.folders if name.startswith(periods)]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all. Later changes do not affect the result."""
         chosen = [folder for name, folder in self.folders.items() if partitions is None or name in partitions]
@@ -86,7 +96,7 @@ class VersionedTable:
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, notes: dict | None = None
     ) -> None:
-        """Put `rows` in the place of some partitions, or of the whole table."""
+        """Put `rows`, which may also open new partitions, in the place of some partitions or of the whole table."""
         self._commit(self._gathered(rows), partitions, notes)
 
     def merge(
@@ -102,7 +112,7 @@ class VersionedTable:
         """
         key = self.layout.key
         updates = pin(updates)
-        partitions = [str(row[0]) for row in updates.selectExpr(self.layout.partition_by).distinct().collect()]
+        partitions = [str(row[0]) for row in updates.selectExpr(self._partition_by).distinct().collect()]
         matched = untouched = stored = self.read(partitions)
         if self.folders.keys() & partitions:
             keys = broadcast_if_small(updates.select(*key))
@@ -124,7 +134,7 @@ class VersionedTable:
         return [f"{self.path}/{folder}" for folder in written if folder not in current]
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.layout.schema.names, F.expr(self.layout.partition_by).alias(_PARTITION))
+        return rows.select(*self.layout.schema.names, F.expr(self._partition_by).alias(_PARTITION))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together to avoid small files; Spark splits the large ones."""
@@ -140,7 +150,8 @@ class VersionedTable:
         rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
         folders = {name: f"{write}/{folder}" for name, folder in self._partition_folders(write).items()}
         if partitions is not None:
-            if strays := sorted(folders.keys() - set(partitions)):
-                raise ValueError(f"Rows lie outside the partitions being replaced: {strays}")
-            folders |= {name: folder for name, folder in self.folders.items() if name not in partitions}
-        self._journal.add({"folders": dict(sorted(folders.items())), "notes": notes or {}})
+            kept = {name: folder for name, folder in self.folders.items() if name not in partitions}
+            if strays := sorted(folders.keys() & kept.keys()):
+                raise ValueError(f"Rows belong to partitions that are not being replaced: {strays}")
+            folders |= kept
+        self._journal.add({"partition_by": self._partition_by, "folders": folders, "notes": notes or {}})

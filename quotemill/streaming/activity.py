@@ -9,7 +9,7 @@ from quotemill.operators.joins import lookup
 from quotemill.operators.searches import searchable_names, searches
 from quotemill.operators.selection import having, name_counts
 from quotemill.schema import record
-from quotemill.sources.versioned import Layout, by_month, by_week_of
+from quotemill.sources.versioned import Layout, by_period, by_week_of
 from quotemill.streaming.job import TallyJob, first_deliveries
 
 _MICROS_PER_SECOND = 1_000_000
@@ -30,7 +30,7 @@ class FeedLateness(TallyJob):
             max_delay_days=IntegerType(),
         ),
         ["received_date", "location"],
-        by_month("received_date"),
+        by_period("month", "received_date"),
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -49,6 +49,9 @@ class FeedLateness(TallyJob):
         counts = [F.sum(count).alias(count) for count in self._COUNTS]
         return [*counts, F.max("max_delay_days").alias("max_delay_days")]
 
+    def result(self) -> DataFrame:
+        return self.table.read()
+
 
 class UploadSessions(TallyJob):
     """Each location's uploads: runs of messages no more than half an hour apart.

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: a checkpoint, a versioned table and batches that are safe to replay.
+"""What the streaming jobs share: a checkpoint, a stored table and batches that are safe to replay.
 
 Corrections arrive years late, so there are no watermarks. No row is ever dropped for its age, and neither
 the order of arrival nor the boundaries between batches change a result.
@@ -16,11 +16,10 @@ from quotemill.sources.versioned import Layout, VersionedTable
 class StreamJob(ABC):
     """Keeps the `table` in a folder current, and resumes from the `checkpoint` beside it after a stop."""
 
-    layout: Layout
-
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/table", self.layout)
+        self.table_path = f"{folder}/table"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream, ahead of `apply`."""
@@ -30,9 +29,9 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch. After a stop the last batch comes again, and must then change nothing."""
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as of its latest batch."""
-        return self.table.read()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start with a batch `every` so often, such as '5 minutes', or just for the input at hand."""
@@ -52,6 +51,12 @@ class TallyJob(StreamJob):
     Adding is not idempotent, so the batch's number is committed along with the totals.
     """
 
+    layout: Layout
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = VersionedTable(spark, self.table_path, self.layout)
+
     @abstractmethod
     def tally(self, batch: DataFrame) -> DataFrame:
         """What the batch adds, as rows of the table; there may be several per key."""

@@ -1,34 +1,38 @@
 """Keeping the cleaned layer, the master table and the daily prices current as input arrives.
 
-The stored table is the only state of these jobs, and merging a batch twice gives the same rows.
+Stored tables are the only state of these jobs, and merging a batch twice gives the same rows. A batch rewrites
+the partitions that it touches, so a job that expects millions of quotes a day should start with `period='day'`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.cleaning import clean_quotes, dedupe_quotes
-from quotemill.plans.master import DAILY_LAYOUT, MASTER_LAYOUT, merge_and_refresh, merge_feed, open_master
+from quotemill.plans.master import merge_and_refresh, merge_feed, open_daily_prices, open_master
 from quotemill.schema import QUOTE_KEY, QUOTE_SCHEMA
-from quotemill.sources.versioned import Layout, by_month
+from quotemill.sources.versioned import Layout, VersionedTable, by_period
 from quotemill.streaming.job import StreamJob
 
 
 class CleanedLayer(StreamJob):
     """Cleans a stream of raw quotes. A new row replaces a stored one if the batch job would prefer it."""
 
-    layout = Layout(QUOTE_SCHEMA, QUOTE_KEY, by_month())
+    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
+        super().__init__(spark, folder)
+        self.table = VersionedTable(spark, self.table_path, Layout(QUOTE_SCHEMA, QUOTE_KEY, by_period(period)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.merge(clean_quotes(batch), lambda stored, new: dedupe_quotes(stored.unionByName(new)))
 
+    def result(self) -> DataFrame:
+        return self.table.read()
+
 
 class MasterUpsert(StreamJob):
-    """Applies the quote feed to a master table that starts as a copy of `seed`; the latest message wins."""
-
-    layout = MASTER_LAYOUT
+    """Applies the quote feed to a table that starts as a copy of `master`; the latest message wins."""
 
-    def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, master: DataFrame):
         super().__init__(spark, folder)
-        self.table = open_master(spark, self.table.path, seed)
+        self.table = open_master(spark, self.table_path, master)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         merge_feed(self.table, batch)
@@ -41,11 +45,13 @@ class MasterUpsert(StreamJob):
 class DailyPrices(StreamJob):
     """Daily mean prices of the quotes that stand in the feed, so corrections replace what they correct."""
 
-    layout = DAILY_LAYOUT
-
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         super().__init__(spark, folder)
-        self._standing = open_master(spark, f"{folder}/standing_quotes")
+        self.table = open_daily_prices(spark, self.table_path)
+        self.standing_quotes = open_master(spark, f"{folder}/standing_quotes", period=period)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_and_refresh(self._standing, self.table, batch)
+        merge_and_refresh(self.standing_quotes, self.table, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -118,16 +118,14 @@ def configured(spark, values: dict):
 
 
 @contextmanager
-def stopping_at_commit(table_folder: str, after: bool = False):
-    """Expect the block to fail, as if killed just before or after a change to a table takes effect."""
+def stopping_at_commit(table_folder: str):
+    """Expect the block to fail, as if killed just before a change to a versioned table takes effect."""
     create_text = files.create_text
 
     def create_or_stop(spark, path: str, text: str) -> None:
-        chosen = f"/{table_folder}/journal/" in path
-        if after or not chosen:
-            create_text(spark, path, text)
-        if chosen:
+        if f"/{table_folder}/journal/" in path:
             raise InterruptedError("stopped on purpose")
+        create_text(spark, path, text)
 
     with mock.patch.object(files, "create_text", create_or_stop):
         with pytest.raises(Exception, match="stopped on purpose"):

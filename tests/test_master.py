@@ -1,5 +1,7 @@
 """Merges, backfills and daily refreshes: reruns, stops and what gets rewritten."""
 
+from typing import NamedTuple
+
 import pytest
 
 from quotemill.operators.cleaning import master_table
@@ -13,7 +15,8 @@ from quotemill.plans.master import (
     open_master,
     sync_daily_prices,
 )
-from tests.support import NAN, assert_rows, day, message, quote, stopping_at_commit
+from quotemill.settings import PARTITION_ROWS
+from tests.support import NAN, assert_rows, configured, day, message, quote, stopping_at_commit
 
 STORED = [quote("Leek", "2023-05-01"), quote("Leek", "2024-03-01", NAN), quote("Kale", None, location=None)]
 FEED = [
@@ -32,8 +35,25 @@ MERGED = [
 ]
 
 
+class Period(NamedTuple):
+    """A limit on partition rows, and the partitions that the two dated stored quotes then lie in."""
+
+    rows: int
+    older: str
+    newer: str
+
+
+@pytest.fixture(
+    params=[Period(1000, "2023", "2024"), Period(100, "2023-05", "2024-03"), Period(10, "2023-05-01", "2024-03-01")],
+    ids=["year", "month", "day"],
+)
+def period(spark, request):
+    with configured(spark, {PARTITION_ROWS.key: request.param.rows}):
+        yield request.param
+
+
 @pytest.fixture
-def master(spark, quotes, tmp_path):
+def master(spark, quotes, period, tmp_path):
     """Opens the table afresh, as a new process would."""
     return lambda: open_master(spark, str(tmp_path / "master"), quotes(*STORED))
 
@@ -52,19 +72,21 @@ def outcomes(master):
     return merge_outcomes(master).select("name", "average", "outcome")
 
 
-def test_merge_rewrites_only_touched_months_and_can_be_repeated(master, feed):
+def test_merge_rewrites_only_touched_partitions_and_can_be_repeated(master, feed, period, tmp_path):
     before = master().folders
     for _ in range(2):
         assert merge_feed(master(), feed).ignored_messages == 1
         assert_rows(outcomes(master()), MERGED)
-    assert dict(before.items() & master().folders.items()).keys() == {"2023-05"}
-    assert len(master().superseded_folders()) == 5
+    assert dict(before.items() & master().folders.items()).keys() == {period.older}
+    on_disk = set(map(str, tmp_path.glob("master/data/*/partition=*")))
+    current = {f"{master().path}/{folder}" for folder in master().folders.values()}
+    assert current < on_disk and set(master().superseded_folders()) == on_disk - current
 
 
-def test_an_older_message_never_replaces_a_newer_one(master, table):
+def test_an_older_message_never_replaces_a_newer_one(master, table, period):
     for row in FEED[:3]:
         merge_feed(master(), table("quote_feed", [row]))
-    assert master().read(["2024-03"]).first().message_id == 2
+    assert master().read([period.newer]).first().message_id == 2
 
 
 def test_a_stopped_merge_leaves_the_earlier_table(master, feed):
@@ -84,13 +106,13 @@ def test_a_second_writer_cannot_undo_the_first(master, feed, quotes):
     assert_rows(outcomes(master()), MERGED)
 
 
-def test_rows_outside_the_replaced_partitions_are_refused(master):
+def test_rows_outside_the_replaced_partitions_are_refused(master, period):
     with pytest.raises(ValueError, match="undated"):
-        master().replace(master().read(), ["2023-05", "2024-03"])
+        master().replace(master().read(), [period.older, period.newer])
 
 
 @pytest.mark.parametrize("reloaded", [[], [quote("Okra", "2023-01-01"), quote("Okra", "2023-12-31")]])
-def test_backfill_replaces_one_year_and_no_other_files(master, quotes, reloaded):
+def test_backfill_replaces_one_year_and_no_other_files(master, quotes, period, reloaded):
     raw = quotes(*reloaded, *reloaded, quote("Okra", "2024-01-01"), quote("Okra", None), quote(None, "2023-06-01"))
     before = master()
     with stopping_at_commit("master"):
@@ -98,7 +120,7 @@ def test_backfill_replaces_one_year_and_no_other_files(master, quotes, reloaded)
     for _ in range(2):
         backfill_year(master(), raw, 2023)
         assert_rows(master_table(master().read()), STORED[1:] + reloaded)
-    assert dict(before.folders.items() & master().folders.items()).keys() == {"2024-03", "undated"}
+    assert dict(before.folders.items() & master().folders.items()).keys() == {period.newer, "undated"}
 
 
 def test_refresh_deletes_emptied_groups_and_equals_a_rebuild(master, daily, feed):

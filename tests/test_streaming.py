@@ -1,5 +1,8 @@
 """Each streaming job, fed shuffled input in several runs and killed on the way, ends with the batch result."""
 
+from contextlib import contextmanager
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +11,8 @@ from quotemill.queries import streams
 from quotemill.sources.sheets import read_sheets, stream_sheets
 from quotemill.sources.tables import read_table, stream_table
 from quotemill.streaming.activity import FeedLateness, SearchTrends, UploadSessions
-from quotemill.streaming.prices import PriceAlerts, PriceBoard
+from quotemill.streaming.alerts import PriceAlerts
+from quotemill.streaming.board import PriceBoard
 from quotemill.streaming.tables import CleanedLayer, DailyPrices, MasterUpsert
 from tests.awkward import DAMAGED_LINES
 from tests.brute_force import table_rows
@@ -23,6 +27,19 @@ def deliver(inbox, table: str, rows: list[dict]) -> None:
     (inbox / "draft").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+@contextmanager
+def stopping_after_batch(job_type):
+    """Expect the block to fail, as if killed when a batch is stored but the checkpoint does not know yet."""
+    apply = job_type.apply
+
+    def apply_and_stop(job, batch, batch_id) -> None:
+        apply(job, batch, batch_id)
+        raise InterruptedError("stopped on purpose")
+
+    with mock.patch.object(job_type, "apply", apply_and_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 @pytest.mark.parametrize(
     "job_type, table, needs_master, sql",
     [
@@ -46,9 +63,10 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_path
     deliver(tmp_path, table, rows[0::3])
     run()
     deliver(tmp_path, table, rows[1::3])
-    with stopping_at_commit("table"):
-        run()
-    with stopping_at_commit("table", after=True):
+    if job_type is not PriceAlerts:
+        with stopping_at_commit("table"):
+            run()
+    with stopping_after_batch(job_type):
         run()
     deliver(tmp_path, table, rows[2::3])
     assert_matches_sql(run(), sql, awkward_dir)
