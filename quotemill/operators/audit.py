@@ -10,7 +10,7 @@ from quotemill.functions.dates import calendar_year, month_start
 from quotemill.functions.prices import finite_or_null
 from quotemill.functions.text import names_that_hold
 from quotemill.operators.cleaning import by_quote_key, clean_quotes, labelled
-from quotemill.operators.joins import join_nulls_equal, stack
+from quotemill.operators.joins import join_nulls_equal, lookup, stack
 from quotemill.schema import PRICE_COLUMNS, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, TEXT_COLUMNS
 
 
@@ -20,13 +20,19 @@ def _versions(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_key_conflicts(raw: DataFrame) -> DataFrame:
-    """The keys whose rows disagree, so that keeping one loses information, and the columns concerned."""
+    """The keys whose rows disagree, so that keeping one loses information, and the columns concerned.
+
+    Most keys come once. Counting their hashes rules those out cheaply, and a collision costs only a closer look.
+    """
 
     def varies(column: str) -> Column:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return partly_null | (F.min(column) != F.max(column))
 
-    keys = by_quote_key(_versions(labelled(raw))).agg(
+    hashed = labelled(raw).withColumn("key_hash", F.xxhash64(*QUOTE_KEY))
+    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = hashed.join(lookup(repeated), "key_hash", "left_semi")
+    keys = by_quote_key(_versions(suspects)).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("version_count"),
         names_that_hold({column: varies(column) for column in QUOTE_VALUES}).alias("differing_columns"),

@@ -213,17 +213,17 @@ REPAIRED_QUOTES_SQL = """
         SELECT name_original, name AS usual_name FROM master_quotes WHERE name IS NOT NULL
         GROUP BY name_original, name
         QUALIFY row_number() OVER (PARTITION BY name_original ORDER BY count(*) DESC, name) = 1),
-    judged AS (
+    checked AS (
         SELECT *, greatest(maximum, minimum) AS top, least(maximum, minimum) AS bottom,
                isfinite(maximum) AND isfinite(minimum) AND bottom > 0 AND top <= 2 * bottom AS trusted,
                coalesce(isfinite(average) AND average > 0, false) AS usable,
                CASE WHEN trusted AND NOT usable THEN ((top::DOUBLE + bottom) / 2)::FLOAT END AS filled,
-               [(average::DOUBLE / 10)::FLOAT, (average::DOUBLE * 10)::FLOAT] AS shifted
+               [(average::DOUBLE / 10)::FLOAT, TRY_CAST(average::DOUBLE * 10 AS FLOAT)] AS shifted
         FROM master_quotes LEFT JOIN usual USING (name_original)),
     mended AS (
         SELECT *, CASE WHEN trusted AND usable AND average NOT BETWEEN bottom AND top
                        THEN [price FOR price IN shifted IF price BETWEEN bottom AND top][1] END AS moved
-        FROM judged)
+        FROM checked)
     SELECT name_original, coalesce(name, usual_name) AS name, type, color, location, date, unit,
            if(trusted, top, maximum) AS maximum, if(trusted, bottom, minimum) AS minimum,
            coalesce(filled, moved, average) AS average,

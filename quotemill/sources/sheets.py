@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType
 from quotemill.functions.fields import typed_quote
 from quotemill.operators.joins import lookup
 from quotemill.schema import QUOTE_COLUMNS, record
+from quotemill.sources import files
 from quotemill.workspace import pin
 
 CSV_FILES = "*.[cC][sS][vV]"
@@ -18,13 +19,15 @@ def read_sheets(spark: SparkSession, folder: str, pattern: str = CSV_FILES, **cs
     """The quotes of all sheets under a folder, with the `source_file` of each.
 
     Fields bind by position, whatever the header says. `csv_options` (`sep`, `encoding` and so on) go to
-    Spark's CSV reader, which also splits large files between tasks.
+    Spark's CSV reader, which splits large files between tasks and skips names that start with '_' or '.'.
     """
+    files.require_visible_names(spark, folder)
     return _load_sheets(spark.read, folder, pattern, csv_options)
 
 
 def stream_sheets(spark: SparkSession, folder: str, pattern: str = CSV_FILES, **csv_options) -> DataFrame:
     """`read_sheets` as a stream that picks up new files."""
+    files.require_visible_names(spark, folder)
     return _load_sheets(spark.readStream, folder, pattern, csv_options)
 
 
@@ -41,6 +44,7 @@ def read_sheet_lines(spark: SparkSession, folder: str, pattern: str = CSV_FILES)
 
     Tasks count the lines of their own piece of a file, and only the pieces' sizes are added up in order.
     """
+    files.require_visible_names(spark, folder)
     text = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern).text(folder)
     lines = pin(
         text.select(

@@ -21,7 +21,7 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, **parquet_options) -> DataFrame:
     """Replace the Parquet dataset at `path` and return the rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.options(**parquet_options).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

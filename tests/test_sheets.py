@@ -39,3 +39,13 @@ def test_lines_keep_their_numbers_wherever_files_are_split(spark, folder):
     by_header = quotes_by_header(lines)
     assert_rows(by_header.quotes, read_sheets(spark, folder))
     assert rows_of(by_header.rejected_files) == []
+
+
+def test_sheets_that_java_could_not_see_are_not_skipped_silently(spark, tmp_path):
+    (tmp_path / "MARCHÉ.csv").write_text(HEADER)
+    encoding = spark._jvm.System.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(OSError, match="UTF-8 locale"):
+            read_sheets(spark, str(tmp_path))
+    finally:
+        spark._jvm.System.setProperty("sun.jnu.encoding", encoding)
