@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import month_index
 from quotemill.operators.graph import with_linked_group
 from quotemill.operators.inflation import monthly_prices, price_months_away
+from quotemill.operators.joins import fanned_out
 from quotemill.settings import TILE_NAMES
 from quotemill.workspace import pin
 
@@ -66,10 +67,11 @@ def _map_tiles(vectors: DataFrame, compute: Callable, schema: str) -> DataFrame:
         .withColumns({"row_block": F.least("block", "other"), "column_block": F.greatest("block", "other")})
     )
 
-    def on_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        return compute(tile[tile["block"] == tile["row_block"]], tile[tile["block"] == tile["column_block"]])
+    def on_tile(names: pd.DataFrame) -> pd.DataFrame:
+        return compute(names[names["block"] == names["row_block"]], names[names["block"] == names["column_block"]])
 
-    return copies.groupBy("row_block", "column_block").applyInPandas(on_tile, schema)
+    tile = ("row_block", "column_block")
+    return fanned_out(copies, *tile).groupBy(*tile).applyInPandas(on_tile, schema)
 
 
 def _tile_correlations(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:

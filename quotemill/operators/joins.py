@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Combining tables in ways that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from quotemill.settings import BROADCAST_BYTES
+from quotemill.settings import BROADCAST_BYTES, shuffle_partitions
 from quotemill.workspace import pin
 
 _ROW_OVERHEAD_BYTES = 32
@@ -25,10 +25,14 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure rows that are already stored or pinned, and mark them for broadcast if they fit the limit."""
+    """Measure rows that are already stored or pinned, and have them broadcast only if they fit the limit.
+
+    Spark's own estimate is overruled either way: it is far too high after an aggregation and too low after
+    an `explode`.
+    """
     row_bytes = sum((_field_bytes(field) for field in stored.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES.get(stored.sparkSession) else stored
+    return F.broadcast(stored) if size <= BROADCAST_BYTES.get(stored.sparkSession) else stored.hint("merge")
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -41,6 +45,11 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(F.octet_length(content), F.lit(0)) + _FIELD_BYTES
 
 
+def fanned_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks ahead of a step that multiplies them; by their size, Spark would use few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, with null matching null. Each key appears once in the result."""
     others = {key: f"_right_{key}" for key in keys}

@@ -2,16 +2,19 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import lookup
 from quotemill.operators.selection import priced
-from quotemill.settings import GROUP_ROWS
+from quotemill.settings import GROUP_ROWS, shuffle_partitions
 from quotemill.workspace import pin
 
 _SCHEMA = "name string, location string, lag_days int, pair_count int, correlation double"
 
+# Several groups per task even out their sizes.
+_GROUPS_PER_TASK = 4
+
 
 def location_lead_lag(quotes: DataFrame, max_lag_days: int = 7, min_pairs: int = 30) -> DataFrame:
     """Correlate each location's daily price of a name with the other locations' price `lag_days` later.
@@ -19,7 +22,8 @@ def location_lead_lag(quotes: DataFrame, max_lag_days: int = 7, min_pairs: int =
     A high correlation at a positive lag means that the location leads; it is null if a side is constant.
 
     The others' price is the whole market's minus the location's own share, so locations are never paired.
-    A name's locations are salted into groups of bounded size, each with a copy of the name's daily totals.
+    Tasks work on groups of bounded size: a much quoted name is salted over several by location, each with
+    a copy of the name's daily totals, and rarely quoted names share one.
     """
 
     def correlate(own: pd.DataFrame, market: pd.DataFrame) -> pd.DataFrame:
@@ -28,44 +32,50 @@ def location_lead_lag(quotes: DataFrame, max_lag_days: int = 7, min_pairs: int =
         lags = _lag_correlations(own, market, max_lag_days)
         return lags[lags["pair_count"] >= min_pairs]
 
+    spark = quotes.sparkSession
     offers = priced(quotes, "name", "location").withColumn("day", F.unix_date("date"))
     totals = [F.sum("average").alias("total"), F.count("*").alias("quotes")]
     market = pin(offers.groupBy("name", "day").agg(*totals))
-    needed = F.ceil(F.sum("quotes") / GROUP_ROWS.get(quotes.sparkSession))
-    # No more groups than the busiest day has quotes, since further ones might never get a location.
-    salts = lookup(market.groupBy("name").agg(F.least(needed, F.max("quotes")).alias("salts")))
+    groups_needed = F.ceil(F.sum("quotes") / GROUP_ROWS.get(spark))
+    salts = lookup(market.groupBy("name").agg(groups_needed.alias("salts")))
+    groups = max(market.agg(groups_needed).first()[0] or 0, _GROUPS_PER_TASK * shuffle_partitions(spark))
+
+    def grouped(rows: DataFrame, salt: Column) -> GroupedData:
+        salted = rows.join(salts, "name").withColumn("salt", salt)
+        group = F.pmod(F.xxhash64("name", "salt"), F.lit(groups))
+        return salted.select(*rows.columns, group.alias("group")).groupBy("group")
 
-    own = offers.groupBy("name", "location", "day").agg(*totals).join(salts, "name")
-    own = own.withColumn("salt", F.pmod(F.xxhash64("location"), F.col("salts"))).drop("salts")
-    copies = market.join(salts, "name").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return own.groupBy("name", "salt").cogroup(copies.groupBy("name", "salt")).applyInPandas(correlate, _SCHEMA)
+    own = grouped(offers.groupBy("name", "location", "day").agg(*totals), F.pmod(F.xxhash64("location"), "salts"))
+    copies = grouped(market, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return own.cogroup(copies).applyInPandas(correlate, _SCHEMA)
 
 
 def _lag_correlations(own: pd.DataFrame, market: pd.DataFrame, max_lag: int) -> pd.DataFrame:
-    place, locations = pd.factorize(own["location"])
-    calendar = pd.RangeIndex(market["day"].min() - max_lag, market["day"].max() + max_lag + 1)
-    market = market.set_index("day")[["total", "quotes"]].reindex(calendar, fill_value=0).to_numpy(float)
-    day = own["day"].to_numpy() - calendar.start
-    cells = pd.Index(place * len(calendar) + day)
-    # A day on which a location has no quotes is found at position -1: this extra row of zeros.
-    shares = np.vstack([own[["total", "quotes"]].to_numpy(float), [0, 0]])
+    # Two salts of one name may have met in this group.
+    market = market.drop_duplicates(["name", "day"])
+    names = pd.Index(market["name"].unique())
+    seller, sellers = pd.MultiIndex.from_frame(own[["name", "location"]]).factorize()
+    own_days, market_days = _day_keys(seller, own), _day_keys(names.get_indexer(market["name"]), market)
+    own_market_days = _day_keys(names.get_indexer(own["name"]), own)
+    # A day without quotes is found at position -1: an extra row of zeros.
+    own_sums, market_sums = (np.vstack([side[["total", "quotes"]].to_numpy(float), [0, 0]]) for side in (own, market))
     price = (own["total"] / own["quotes"]).to_numpy()
 
-    lags, counts, correlations = np.arange(-max_lag, max_lag + 1), [], []
-    for lag in lags:
-        total, quotes = (market[day + lag] - shares[cells.get_indexer(cells + lag)]).T
+    by_lag = []
+    for lag in range(-max_lag, max_lag + 1):
+        everyone = market_sums[market_days.get_indexer(own_market_days + lag)]
+        total, quotes = (everyone - own_sums[own_days.get_indexer(own_days + lag)]).T
         paired = quotes > 0
-        counts.append(np.bincount(place[paired], minlength=len(locations)))
-        correlations.append(_pearson_by(place[paired], counts[-1], price[paired], total[paired] / quotes[paired]))
-    return pd.DataFrame(
-        {
-            "name": own["name"].iloc[0],
-            "location": np.tile(locations, len(lags)),
-            "lag_days": np.repeat(lags, len(locations)),
-            "pair_count": np.concatenate(counts),
-            "correlation": np.concatenate(correlations),
-        }
-    )
+        counts = np.bincount(seller[paired], minlength=len(sellers))
+        correlation = _pearson_by(seller[paired], counts, price[paired], total[paired] / quotes[paired])
+        rows = sellers.to_frame(index=False, name=["name", "location"])
+        by_lag.append(rows.assign(lag_days=lag, pair_count=counts, correlation=correlation))
+    return pd.concat(by_lag)
+
+
+def _day_keys(owners: np.ndarray, rows: pd.DataFrame) -> pd.Index:
+    """One number per owner and day, to which a lag can simply be added."""
+    return pd.Index((owners << 32) + rows["day"].to_numpy())
 
 
 def _pearson_by(group: np.ndarray, sizes: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:

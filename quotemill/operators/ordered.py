@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import join_nulls_equal, lookup
-from quotemill.settings import GROUP_ROWS
+from quotemill.settings import GROUP_ROWS, shuffle_partitions
 from quotemill.workspace import pin
 
 SLICE = "_slice"
@@ -43,7 +43,7 @@ def split_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     if long_groups.count() == 0:
         return rows
     long_groups = lookup(long_groups)
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(rows.sparkSession)
     ranges = join_nulls_equal(rows, long_groups, keys, "left_semi").repartitionByRange(slices, *keys, *order)
     # Range bounds come from a sample, so the slices must be fixed before anything reads them twice.
     sliced = pin(ranges.withColumn(SLICE, F.spark_partition_id()))

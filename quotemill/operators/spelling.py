@@ -1,14 +1,12 @@
 """Finding texts a typing error or two apart, by equi-joins on what such errors leave intact."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import calendar_year
 from quotemill.functions.text import folded, unit_of_sale
 from quotemill.operators.graph import with_linked_group
-from quotemill.operators.joins import lookup
+from quotemill.operators.joins import fanned_out, lookup
 from quotemill.operators.selection import name_counts, priced
 from quotemill.workspace import pin
 
@@ -17,42 +15,44 @@ MAX_EDITS = 2
 # Shorter names that differ by one letter, such as Pear and Peas, are usually different commodities.
 MIN_TYPO_LENGTH = 5
 
-_PIECES = 6
+_MAX_PIECES = 16
 
 
 def within_two_edits(terms: DataFrame, words: DataFrame) -> DataFrame:
     """Join rows whose `term_form` and `word` are at most two edits apart, adding the Levenshtein `distance`.
 
-    Cut a term into six pieces; two edits spoil at most two of them. So a close word agrees with the term
-    outside some pair of pieces, once those two may each have grown or shrunk. Both sides list these
-    remainders, and only texts that share one are compared. No match is missed, whatever the length.
+    Cut a term into its characters or, if it is long, into sixteen pieces; two edits spoil at most two of them.
+    So a close word agrees with the term outside some pair of pieces, which may each have grown or shrunk. Both
+    sides list these remainders, and only texts that share one are compared. No match is missed at any length.
     """
     edits = range(-MAX_EDITS, MAX_EDITS + 1)
-    growths = [(first, second) for first in edits for second in edits if abs(first) + abs(second) <= MAX_EDITS]
-    word_remainders = lookup(_with_remainders(words, "word", growths).distinct())
-    candidates = _with_remainders(terms, "term_form", [(0, 0)]).join(word_remainders, "remainder")
+    growths = [[first, second] for first in edits for second in edits if abs(first) + abs(second) <= MAX_EDITS]
+    term_remainders = lookup(_with_remainders(terms, "term_form", [[0, 0]]))
+    candidates = term_remainders.join(_with_remainders(words, "word", growths), "remainder")
     pairs = candidates.drop("remainder").distinct()
     # Past the threshold, Spark stops counting and gives -1.
     return pairs.withColumn("distance", F.levenshtein("term_form", "word", MAX_EDITS)).where("distance >= 0")
 
 
-def _with_remainders(rows: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
+def _with_remainders(rows: DataFrame, column: str, growths: list[list[int]]) -> DataFrame:
     """Hash what is left of the text without two pieces, for each way those pieces may have grown."""
-    text = F.col(column)
-    first, second = F.col("pieces")[0], F.col("pieces")[1]
-    first_growth, growth = F.col("growths")[0], F.col("growths")[0] + F.col("growths")[1]
-    term_length = F.length(text) - growth
+    text, first, second, term_length = (F.col(name) for name in (column, "first", "second", "term_length"))
+    first_growth, second_growth = F.col("growth")[0], F.col("growth")[1]
+    pieces = F.greatest(F.lit(MAX_EDITS), F.least(term_length, F.lit(_MAX_PIECES)))
 
     def cut(piece: Column) -> Column:
-        return F.floor(piece * term_length.cast("long") / _PIECES).cast("int")
+        return F.floor(piece * term_length.cast("long") / pieces).cast("int")
 
     head = F.left(text, cut(first))
     middle = text.substr(cut(first + 1) + first_growth + 1, cut(second) - cut(first + 1))
     tail = F.right(text, term_length - cut(second + 1))
     return (
-        rows.withColumn("pieces", F.explode(F.lit([list(pair) for pair in combinations(range(_PIECES), 2)])))
-        .withColumn("growths", F.explode(F.lit([list(pair) for pair in growths])))
+        fanned_out(rows)
+        .withColumn("growth", F.explode(F.lit(growths)))
+        .withColumn("term_length", F.length(text) - first_growth - second_growth)
         .where(term_length >= 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), pieces - 2)))
+        .withColumn("second", F.explode(F.sequence(first + 1, pieces - 1)))
         .select(*rows.columns, F.xxhash64(term_length, first, second, head, middle, tail).alias("remainder"))
     )
 
@@ -87,19 +87,16 @@ def _spelling_links(names: DataFrame) -> DataFrame:
     Each name yields its patterns with one wildcard, in place of a character or between two. Names that
     share a pattern are all within one edit of each other, so linking each to the first of them suffices.
     """
-    form = F.col("form")
-
-    def wildcards(width: int) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.length(form) - width),
-            lambda at: F.concat(at, F.lit(":"), F.left(form, at), F.substr(form, at + width + 1)),
-        )
-
-    exact = F.array(F.concat(F.lit("="), form))
-    patterns = F.when(F.length(form) >= MIN_TYPO_LENGTH, F.concat(wildcards(0), wildcards(1))).otherwise(exact)
-    spelled = names.withColumn("form", folded("name")).select("name", F.explode(patterns).alias("pattern"))
-    # A digest keeps the shuffle linear in the length of a name.
-    spelled = spelled.withColumn("pattern", F.unhex(F.sha2("pattern", 256)))
-    shared = spelled.groupBy("pattern").agg(F.min("name").alias("b"), F.count("*").alias("names"))
-    firsts = lookup(shared.where(F.col("names") > 1).drop("names"))
+    form, at, width = F.col("form"), F.col("at"), F.col("width")
+    with_wildcard = F.concat(at, F.lit(":"), F.left(form, at), F.substr(form, at + width + 1))
+    pattern = F.when(F.length(form) >= MIN_TYPO_LENGTH, with_wildcard).otherwise(F.concat(F.lit("="), form))
+    spelled = (
+        fanned_out(names)
+        .withColumn("form", folded("name"))
+        .withColumn("width", F.explode(F.lit([0, 1])))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(form) - width)))
+        .select("name", F.unhex(F.sha2(pattern, 256)).alias("pattern"))
+    )
+    shared = spelled.groupBy("pattern").agg(F.min("name").alias("b"), F.max("name").alias("last"))
+    firsts = lookup(shared.where(F.col("b") != F.col("last")).drop("last"))
     return spelled.join(firsts, "pattern").select(F.col("name").alias("a"), "b")

@@ -30,3 +30,8 @@ DIRECT_SOLVE_EFFECTS = Limit("spark.quotemill.directSolveEffects", 2_048)
 
 # The correlation matrix is computed in square tiles of about this many commodities a side.
 TILE_NAMES = Limit("spark.quotemill.tileNames", 256)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

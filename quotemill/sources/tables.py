@@ -1,6 +1,8 @@
-"""The input tables of a data folder, each a Parquet file or dataset named `<table>.parquet`."""
+"""Plain Parquet tables. In a data folder, each input table is a file or dataset named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.schema import TABLE_SCHEMAS
 
@@ -21,6 +23,11 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimiser recognises and drops from joins and unions."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def save_table(rows: DataFrame, path: str, **parquet_options) -> DataFrame:
     """Replace the Parquet dataset at `path` and return the rows as stored."""
     rows.write.options(**parquet_options).mode("overwrite").parquet(path)

@@ -18,6 +18,7 @@ from quotemill.functions.dates import SECONDS_PER_DAY
 from quotemill.operators.joins import broadcast_if_small, join_nulls_equal
 from quotemill.sources import files
 from quotemill.sources.journal import Journal
+from quotemill.sources.tables import empty_table
 from quotemill.workspace import pin
 
 _PARTITION = "partition"
@@ -88,8 +89,7 @@ class VersionedTable:
         """The current rows of some partitions, or of all. Later changes do not affect the result."""
         chosen = [folder for name, folder in self.folders.items() if partitions is None or name in partitions]
         if not chosen:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.layout.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return empty_table(self.spark, self.layout.schema)
         paths = [f"{self.path}/{folder}" for folder in chosen]
         return self.spark.read.schema(self.layout.schema).option("recursiveFileLookup", True).parquet(*paths)
 

@@ -132,6 +132,11 @@ def stopping_at_commit(table_folder: str):
             yield
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan by which the rows were fetched."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()

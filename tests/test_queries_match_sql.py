@@ -1,5 +1,6 @@
 """Every ready-made query against its SQL statement, and on tables with no rows at all."""
 
+import re
 import sys
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from quotemill.queries.catalog import all_queries
 from tests.awkward import without_infinities
 from tests.brute_force import table_rows
-from tests.support import AS_IF_HUGE, assert_matches_sql, configured, write_tables
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured, executed_plan, write_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -19,7 +20,9 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+    result = QUERIES[name](spark, sample_dir)
+    assert_matches_sql(result, STATEMENTS[name], sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
