@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 # A fit has converged when the effects' mean imbalance, in units of the value, is below this.
 TOLERANCE = 1e-10
 
+# A smaller eigenvalue of the scaled system is the floating-point residue of a zero: the data leave it open.
+_LEAST_EIGENVALUE = 1e-10
+
 _GROUPS_AT_ONCE = 1_024
 
 
@@ -42,6 +45,8 @@ class Fit(NamedTuple):
 
 
 class _System(NamedTuple):
+    """The system as tables: b with each term's weight, the entries of A, and the entries of U."""
+
     terms: DataFrame
     overlaps: DataFrame
     loadings: DataFrame
@@ -98,6 +103,7 @@ def _normal_equations(cells: DataFrame, groups: Sequence[str], factors: Sequence
 
 
 def _solve_directly(system: _System) -> Fit:
+    """Let the tasks sum up the matrix. All that is collected or broadcast is bounded by the number of terms."""
     spark = system.terms.sparkSession
     terms = system.terms.toArrow().sort_by("term")
     size = len(terms)
@@ -116,7 +122,7 @@ def _solve_directly(system: _System) -> Fit:
     scale = np.sqrt(terms["weight"].to_numpy() + system.penalty)
     scaled, target = matrix / np.outer(scale, scale), terms["target"].to_numpy() / scale
     eigenvalues, basis = np.linalg.eigh(scaled)
-    determined = eigenvalues > 1e-13
+    determined = eigenvalues > _LEAST_EIGENVALUE
     solution = basis[:, determined] @ (target @ basis[:, determined] / eigenvalues[determined])
     converged = np.linalg.norm(scaled @ solution - target) <= TOLERANCE * np.linalg.norm(scale)
     return Fit(spark.createDataFrame(terms.append_column("effect", [solution / scale])), bool(converged), 0)

@@ -33,7 +33,10 @@ def year_over_year_prices(quotes: DataFrame) -> DataFrame:
 
 
 def monthly_top_movers(quotes: DataFrame, count: int = 10) -> DataFrame:
-    """The `count` names that rose most, and those that fell most, against the month directly before."""
+    """The `count` names that rose most, and those that fell most, against the month directly before.
+
+    Spark applies the limit inside each task before the shuffle, so a month's names are never brought together.
+    """
     ratios = monthly_prices(quotes).withColumn("price_ratio", F.col("price") / price_months_away(-1))
     ratio = for_ranking("price_ratio")
     movers = ratios.where(ratio != 1).withColumn("direction", F.when(ratio > 1, "up").otherwise("down"))

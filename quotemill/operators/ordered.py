@@ -22,7 +22,10 @@ _SERIAL = "_serial"
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order: a distributed sort, plus one offset per partition."""
+    """Number all rows from 1 in the given order.
+
+    The sort is distributed. Only one size per partition is collected, and one offset per partition broadcast.
+    """
     place = {SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
     placed = pin(rows.orderBy(*order).withColumns(place))
     slices = sorted(placed.groupBy(SLICE).agg(F.count("*"), F.max(_SERIAL)).collect())

@@ -2,13 +2,15 @@
 
 import re
 import sys
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from quotemill.queries.catalog import all_queries
 from tests.awkward import without_infinities
 from tests.brute_force import table_rows
-from tests.support import AS_IF_HUGE, assert_matches_sql, configured, executed_plan, write_tables
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured, executed_plan, rows_of, write_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -16,25 +18,62 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+PUBLISHING = ("publish_serving_tables", "scan_serving_master")
+
+
+def run_selected(request, spark, data_dir_of: Callable[[str], str]) -> dict[str, Future]:
+    """The rows and plan of each query whose test uses the requesting fixture.
+
+    On small tables a query keeps hardly one core busy, so several run side by side.
+    """
+
+    def run(name: str):
+        result = QUERIES[name](spark, data_dir_of(name))
+        return result.toArrow(), executed_plan(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def awkward_dir_of(awkward_dir, tmp_path_factory):
+    master = without_infinities(table_rows(awkward_dir, "master_quotes"))
+    storable_dir = write_tables(tmp_path_factory.mktemp("storable"), master_quotes=master)
+    return lambda name: storable_dir if name in PUBLISHING else awkward_dir
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_selected(request, spark, lambda _: sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir_of):
+    with configured(spark, AS_IF_HUGE):
+        return run_selected(request, spark, awkward_dir_of)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected(request, spark, lambda _: empty_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_matches_sql(result, STATEMENTS[name], sample_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))
+def test_on_sample_tables(sample_runs, sample_dir, name):
+    rows, plan = sample_runs[name].result()
+    assert_matches_sql(rows, STATEMENTS[name], sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_by_the_paths_for_huge_ones(spark, awkward_dir, tmp_path, name):
-    if name in ("publish_serving_tables", "scan_serving_master"):
-        master = without_infinities(table_rows(awkward_dir, "master_quotes"))
-        awkward_dir = write_tables(tmp_path, master_quotes=master)
-    with configured(spark, AS_IF_HUGE):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_on_awkward_tables_by_the_paths_for_huge_ones(awkward_runs, awkward_dir_of, name):
+    rows, _ = awkward_runs[name].result()
+    assert_matches_sql(rows, STATEMENTS[name], awkward_dir_of(name))
+    assert len(rows) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    expected = [(0, "")] if name == "common_produce_basket" else []
-    assert QUERIES[name](spark, empty_dir).collect() == expected
+def test_on_empty_tables(empty_runs, name):
+    rows, _ = empty_runs[name].result()
+    assert rows_of(rows) == ([(0, "")] if name == "common_produce_basket" else [])
