@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import calendar_year, month_start
 from quotemill.functions.prices import finite_or_null
 from quotemill.functions.text import names_that_hold
-from quotemill.operators.cleaning import by_quote_key, clean_quotes, labelled
+from quotemill.operators.cleaning import clean_quotes, labelled
 from quotemill.operators.joins import join_nulls_equal, lookup, stack
 from quotemill.schema import PRICE_COLUMNS, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, TEXT_COLUMNS
 
@@ -32,19 +32,19 @@ def duplicate_key_conflicts(raw: DataFrame) -> DataFrame:
     hashed = labelled(raw).withColumn("key_hash", F.xxhash64(*QUOTE_KEY))
     repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     suspects = hashed.join(lookup(repeated), "key_hash", "left_semi")
-    keys = by_quote_key(_versions(suspects)).agg(
+    keys = _versions(suspects).groupBy(*QUOTE_KEY).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("version_count"),
         names_that_hold({column: varies(column) for column in QUOTE_VALUES}).alias("differing_columns"),
         F.min(finite_or_null("average")).alias("lowest_average"),
         F.max(finite_or_null("average")).alias("highest_average"),
     )
-    return keys.where(F.col("version_count") > 1).select(*QUOTE_KEY, *keys.drop(*QUOTE_KEY).columns)
+    return keys.where(F.col("version_count") > 1)
 
 
 def cleaning_reconciliation(raw: DataFrame) -> DataFrame:
     """Account for every raw row, per location and month, as unlabelled, repeated, conflicting or kept."""
-    keys = by_quote_key(_versions(raw)).agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
+    keys = _versions(raw).groupBy(*QUOTE_KEY).agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
     has_label, rows, versions = F.col("name_original").isNotNull(), F.col("rows"), F.col("versions")
 
     def total(condition: Column, amount: Column) -> Column:

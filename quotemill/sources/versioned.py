@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.dates import SECONDS_PER_DAY
-from quotemill.operators.joins import broadcast_if_small, join_nulls_equal
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.sources import files
 from quotemill.sources.journal import Journal
 from quotemill.sources.tables import empty_table
@@ -100,24 +100,22 @@ class VersionedTable:
         self._commit(self._gathered(rows), partitions, notes)
 
     def merge(
-        self,
-        updates: DataFrame,
-        resolve: Callable[[DataFrame, DataFrame], DataFrame] = lambda matched, updates: updates,
-        notes: dict | None = None,
+        self, updates: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
     ) -> Merge:
         """Replace the stored rows that share a key with `updates` by `resolve(matched, updates)`.
 
-        By default the updates win. Only their partitions are read and rewritten, and as long as their keys
-        are small enough to broadcast, the other rows of those partitions are copied without a shuffle.
+        Only the partitions of the updates are read and rewritten. Keys are matched by their hashes, which
+        are small enough to broadcast even for a large batch, so the other rows are copied without a shuffle.
+        `resolve` must therefore keep a matched row that turns out to have no update.
         """
-        key = self.layout.key
         updates = pin(updates)
         partitions = [str(row[0]) for row in updates.selectExpr(self._partition_by).distinct().collect()]
         matched = untouched = stored = self.read(partitions)
         if self.folders.keys() & partitions:
-            keys = broadcast_if_small(updates.select(*key))
-            matched = join_nulls_equal(stored, keys, key, "left_semi")
-            untouched = join_nulls_equal(stored, keys, key, "left_anti")
+            key_hash = F.xxhash64(*self.layout.key)
+            hashes = broadcast_if_small(updates.select(key_hash.alias("key_hash")))
+            matched = stored.join(hashes, key_hash == F.col("key_hash"), "left_semi")
+            untouched = stored.join(hashes, key_hash == F.col("key_hash"), "left_anti")
         if partitions:
             rows = self._labelled(untouched).unionByName(self._gathered(resolve(matched, updates)))
             self._commit(rows, partitions, notes)
