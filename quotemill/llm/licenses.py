@@ -36,8 +36,10 @@ FINDING = pa.struct(
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _NEGATIONS = ("not", "never")
 _WORDS_AFTER_NEGATION = 3
-# A template wins if it saves this share of what it saves on its own wording.
-_WINNING_SHARE = 0.5
+# A template wins if it saves this share of what it saves on its own wording. Most that are present save over
+# three quarters, but far less in a block that repeats their phrases and so compresses well alone.
+_WINNING_SHARE = 0.1
+_DICTIONARY_BYTES = 4_096
 _REPORTED_SIMILARITY = 0.7
 _REMEMBERED_BLOCKS = 1_024
 
@@ -161,13 +163,21 @@ class _Scanner:
 
 
 def _normal_form(words: Sequence[str]) -> bytes:
-    # zstandard looks for no match in the last few bytes of its input, so those are padding.
-    return f" {' '.join(words)} ........".encode()
+    # zstandard stores a block raw unless it shrinks by some percent. The padding always gives it that much.
+    return f" {' '.join(words)} {'.' * (32 + len(words))}".encode()
 
 
-def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
-    raw = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=3, dict_data=raw)
+def _compressor(wording: bytes = b"") -> zstandard.ZstdCompressor:
+    """A compressor with a wording as its raw dictionary, set up so that nothing else tells it from the others.
+
+    zstandard sizes its tables by the dictionary, so all are padded alike. A target length leaves unmatched bytes
+    uncoded, so that what a template saves hardly depends on the text around it.
+    """
+    raw = zstandard.ZstdCompressionDict(wording.rjust(_DICTIONARY_BYTES, b"\0"), zstandard.DICT_TYPE_RAWCONTENT)
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=13, chain_log=12, min_match=7, target_length=1
+    )
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
 
 
 def _occurrences(pattern: Sequence[str], words: Sequence[str], most_edits: int) -> Iterator[tuple[int, int, int]]:
