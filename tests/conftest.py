@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from quotemill.sources.serving import embedded_database
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, write_tables
+from tests.support import arrow_table, folder_from, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,12 +40,12 @@ def quotes(table):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(folder_from("TEST_DATA_DIR"), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(folder_from("TEST_DATA_DIR"), "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 import warnings
 import zipfile
 from collections.abc import Iterable
@@ -34,6 +35,11 @@ AS_IF_HUGE = {
 }
 
 
+def folder_from(variable: str) -> str:
+    """The folder that an environment variable names. Without it, the test is skipped."""
+    return os.environ.get(variable) or pytest.skip(f"{variable} is not set")
+
+
 def day(text: str | None) -> date | None:
     return date.fromisoformat(text) if text else None
 
