@@ -23,6 +23,7 @@ from quotemill.workspace import job_folder, pin
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
+LONGEST_KNOWN_WORD = 64
 _HELD_COUNTS = 1_000_000
 _WORDS_BACKED_OFF_AT_ONCE_BYTES = 1 << 18
 
@@ -34,8 +35,10 @@ def train_language_model(
 
     `size` is an n-gram's length, or `WHOLE_WORD`; an n-gram may hold the space before or after its word.
     `frequency` is relative to all features of that language and size. So that the model can be broadcast, each
-    language and size keeps its most frequent features, an equal share of `max_features`; a rarer word backs off.
-    Rows with a null text or language teach nothing, and repeated rows count again.
+    language and size keeps its most frequent features, an equal share of `max_features`. A rarer word backs off to
+    its n-grams, and so does one of more than `LONGEST_KNOWN_WORD` letters.
+
+    Rows with a null text or language teach nothing, repeated rows count again, and no rows give an empty model.
     """
     spark = labelled.sparkSession
     texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
@@ -139,7 +142,7 @@ def _features_of(words: DataFrame, longest_ngram: int) -> DataFrame:
         .withColumn("last", F.when(size == WHOLE_WORD, 1).otherwise(F.least(F.length(piece) - size + 1, F.lit(stride))))
         .withColumn("place", F.explode(F.sequence(F.lit(1), "last")))
         .withColumn("feature", F.when(size == WHOLE_WORD, F.col("word")).otherwise(F.substring(piece, place, size)))
-        .where(F.col("feature") != " ")
+        .where((F.col("feature") != " ") & (F.length("feature") <= LONGEST_KNOWN_WORD))
     )
 
 

@@ -36,7 +36,7 @@ def plain_model():
     counts, totals = Counter(), Counter()
     for _, text, lang in TRAINING:
         for size in range(6 if lang else 0):
-            features = [feature for word in words_of(text) for feature in ngrams(word, size)]
+            features = [feature for word in words_of(text) for feature in ngrams(word, size) if len(feature) <= 64]
             counts.update((lang, size, feature) for feature in features)
             totals[lang, size] += len(features)
     return {key: count / totals[key[:2]] for key, count in counts.items()}
@@ -54,7 +54,7 @@ def plain_prediction(text, model):
                 break
     if not words:
         return "und", 0.0
-    best = max(languages, key=scores.get)
+    best = max(languages, key=lambda lang: scores[lang])
     return best, 1 / sum(math.exp(scores[lang] - scores[best]) for lang in languages)
 
 
