@@ -30,19 +30,18 @@ Weights = Mapping[str | None, float | Fraction]
 
 
 def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE, top_weight: int = 100
+    docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE, parts: int = 50_000
 ) -> dict[str | None, int]:
-    """Weights from 1 to `top_weight` that follow each source's number of blocks to the power `exponent`.
+    """Share out about `parts` by each source's number of blocks to the power `exponent`, at least one to each.
 
     An exponent of 1 keeps the corpus's own proportions, and 0 makes all sources equal.
     """
-    most_sources = MAX_PERIOD // top_weight
-    totals = _sized(docs).groupBy("source").agg(F.sum("size")).limit(most_sources + 1).collect()
-    if len(totals) > most_sources:
-        raise ValueError(f"More than {most_sources} sources; lower top_weight or merge small sources")
-    tempered = {source: math.ceil(size / block_size) ** exponent for source, size in totals}
-    largest = max(tempered.values(), default=1)
-    return {source: max(round(top_weight * weight / largest), 1) for source, weight in tempered.items()}
+    totals = pin(_sized(docs).groupBy("source").agg(F.sum("size")))
+    if totals.count() > MAX_PERIOD - parts:
+        raise ValueError(f"A schedule has room for {MAX_PERIOD - parts} sources; merge the small ones")
+    tempered = {source: math.ceil(size / block_size) ** exponent for source, size in totals.collect()}
+    whole = math.fsum(tempered.values())
+    return {source: max(round(parts * weight / whole), 1) for source, weight in tempered.items()}
 
 
 def pfair_period(quotas: list[int]) -> list[list[int]]:
@@ -66,9 +65,10 @@ def mix_sources(
 ) -> DataFrame:
     """Schedule the rows (doc_id, source, text) into one stream. One row per piece of a document in a block.
 
-    Columns: `slot`, the block's place in the stream; source; `block`, its number within the source; its `release`
-    and `deadline`; `epoch`, from 0; doc_id and text_hash; and the piece's `block_offset`, `doc_offset` and `length`.
-    A document takes up its characters and one separator, and only the last block of an epoch may be short.
+    Columns: `slot`, the block's place in the stream; source and its `target_share`; `block`, its number within the
+    source; its `release` and `deadline`; `epoch`, from 0; doc_id and text_hash; and the piece's `block_offset`,
+    `doc_offset` and `length`. A document takes up its characters and one separator, and only the last block of an
+    epoch may be short.
 
     With `repeat`, the stream lasts until every document has appeared, and sources that run out begin again.
     Without, it ends where the first source runs out, and so samples the others.
@@ -104,6 +104,7 @@ def mix_sources(
     return pieces.select(
         (_div(block, quota) * period + F.col("slot_in_period")).alias("slot"),
         "source",
+        (quota / period).alias("target_share"),
         "block",
         _div(block * period, quota).alias("release"),
         _div((block + 1) * period + quota - 1, quota).alias("deadline"),

@@ -63,7 +63,7 @@ def test_the_stream_is_fair_and_holds_every_document_whole(spark):
 
 def test_without_repeats_the_stream_ends_with_the_scarcest_source(spark):
     docs = documents(spark, [(doc_id, "x" * 9, None, "small" if doc_id < 4 else "large") for doc_id in range(40)])
-    weights = tempered_weights(docs, block_size=10, top_weight=3)
+    weights = tempered_weights(docs, block_size=10, parts=4)
     assert weights == {"large": 3, "small": 1}
     mixed = mixed_documents(docs, weights, block_size=10)
     assert mixed.columns == docs.columns
