@@ -73,6 +73,7 @@ _PARAGRAPHS = {
 
 TEMPLATES = (
     *(Template(spdx, f"{grant} {name}.") for spdx, names in _NAMES.items() for name in names for grant in _GRANTS),
+    *(Template(spdx, f"SPDX-License-Identifier: {spdx}.") for spdx in _NAMES),
     *(Template(spdx, wording) for spdx, wording in _PARAGRAPHS.items()),
 )
 

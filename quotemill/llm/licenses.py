@@ -35,7 +35,8 @@ FINDING = pa.struct(
 )
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _NEGATIONS = ("not", "never")
-_WORDS_AFTER_NEGATION = 3
+# Room for added words around a notice.
+_SPARE_WORDS = 3
 # A template wins if it saves this share of what it saves on its own wording. Most that are present save over
 # three quarters, but far less in a block that repeats their phrases and so compresses well alone.
 _WINNING_SHARE = 0.1
@@ -48,7 +49,7 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     cues: Sequence[str] = CUES,
-    min_similarity: float = 0.85,
+    min_similarity: float = 0.8,
 ) -> DataFrame:
     """One row per row of (doc_id, text), with the `findings` of the whole text in its order.
 
@@ -93,10 +94,10 @@ class _Scanner:
         self._cue = re.compile(cue_pattern, re.IGNORECASE)
         self._min_similarity = min_similarity
         self._plain = _compressor()
-        self._longest = max((len(wording.words) for wording in self._wordings), default=1) + _WORDS_AFTER_NEGATION
+        self._longest = max((len(wording.words) for wording in self._wordings), default=1) + _SPARE_WORDS
         # No word of a template is further than this from one of its cues.
         gaps = [len(_WORD.findall(gap)) for template in templates for gap in self._cue.split(template.wording)]
-        self._reach = max(gaps, default=0) + _WORDS_AFTER_NEGATION
+        self._reach = max(gaps, default=0) + _SPARE_WORDS
         self._matches = lru_cache(_REMEMBERED_BLOCKS)(self._block_matches)
 
     def findings(self, text: str) -> list[dict]:
@@ -147,7 +148,8 @@ class _Scanner:
     def _compared(self, wording: _Wording, words: tuple[str, ...], first: int, last: int, edits: int) -> dict:
         missing, added = [], [word for word in words[max(first - 1, 0) : first] if word in _NEGATIONS]
         stated = words[first:last]
-        for kind, start, end, other_start, other_end in SequenceMatcher(None, wording.words, stated, False).get_opcodes():
+        differences = SequenceMatcher(a=wording.words, b=stated, autojunk=False).get_opcodes()
+        for kind, start, end, other_start, other_end in differences:
             if kind != "equal":
                 missing += wording.words[start:end]
                 added += stated[other_start:other_end]
