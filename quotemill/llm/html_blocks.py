@@ -108,7 +108,9 @@ class _Splitter(HTMLParser):
             return
         _, block_tag, region, container = self._open[-1]
         declared = _declared_region(tag, dict(attrs), region)
-        if declared > region:
+        # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
+        breaks_out = tag == "main" or (tag == "article" and self._open_tags["form"])
+        if declared > region or (breaks_out and region == Region.FURNITURE):
             self._containers += 1
             region, container = declared, self._containers
         self._open.append(_Element(tag, tag if tag in _BLOCK_TAGS else block_tag, region, container))

@@ -10,7 +10,7 @@ the article's edges count as good neighbours, so that a poem or a table in it su
 
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -80,7 +80,7 @@ def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
 def _declared_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks of the narrowest region that the page declares as content, if it holds a fair part of the prose.
 
-    Containers far smaller than the largest are teasers for other pages, unless they hold only the headline.
+    Containers far smaller than the largest are teasers for other pages. A headline may stand ahead of the region.
     """
     sizes = {}
     for block in blocks:
@@ -92,10 +92,10 @@ def _declared_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     region = max((region for (region, _), size in sizes.items() if size > least), default=Region.UNMARKED)
     if region == Region.UNMARKED:
         return []
-    inside = [block for block in blocks if block.region == region]
-    large = [sizes[region, block.container] > least for block in inside]
-    first = large.index(True)
-    return [block for index, block in enumerate(inside) if large[index] or (index < first and block.is_heading)]
+    inside = [block.region == region and sizes[region, block.container] > least for block in blocks]
+    first = inside.index(True)
+    before = [block for block in blocks[:first] if block.is_heading and block.region in (Region.MAIN, Region.ARTICLE)]
+    return ([] if blocks[first].is_heading else before[-1:]) + list(compress(blocks, inside))
 
 
 def _first_label(block: Block, rules: BlockRules, in_article: bool) -> Label:

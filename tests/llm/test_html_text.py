@@ -55,6 +55,11 @@ def test_a_declared_article_keeps_blocks_without_stop_words_but_not_links_or_tea
     assert main_blocks(page) == ["Tides", prose(2), STORY, "7", "8"]
 
 
+def test_content_is_found_inside_page_wide_wrappers_and_under_an_outside_headline():
+    body = f"<main><h1>Tides</h1><div class=entry-content>{STORY}</div></main>"
+    assert main_blocks(f"<form><div class=sidebar-layout>{body}<p>{REMARK}") == ["Tides", STORY]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> Fish&nbsp;&amp;\n\t ch<b>ip</b>s<br>&#x263A; &amp;lt;<p><b>open<p>1 < 2 &copy"
     assert main_blocks(page) == ["Fish & chips ☺ &lt;", "open", "1 < 2 ©"]
