@@ -75,7 +75,8 @@ def with_offset(rows: DataFrame, order: Sequence[Column | str], amount: Column,
 
 def stored_positions(rows: DataFrame) -> DataFrame:
     """Add `position`, which numbers rows from 0 in the order of the files that they were read from."""
-    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    file = F.input_file_name()
+    place = F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
     placed = pin(rows.withColumn("_place", place))
     return with_offset(placed, ["_place"], F.lit(1), "position").drop("_place")
 

@@ -2,11 +2,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from quotemill.sources.tables import save_table
 from tests.llm.support import documents, prose
-from tests.support import configured, rows_of
+from tests.support import configured, folder_from, rows_of
 
 PASSAGE = prose(1_000, 20)
 
@@ -15,12 +16,13 @@ def english(seed):
     return " of the ".join(prose(seed, 300).split())
 
 
-def write_benchmark(folder):
-    pq.write_table(pa.table({"item_id": [1], "text": [PASSAGE]}), folder / "benchmark.parquet")
+@pytest.fixture(autouse=True)
+def benchmark_and_tokenizer(tmp_path):
+    folder_from("TOKENIZER_DIR")
+    pq.write_table(pa.table({"item_id": [1], "text": [PASSAGE]}), tmp_path / "benchmark.parquet")
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
-    write_benchmark(tmp_path)
     clean = [(doc_id, english(doc_id), "en", "web") for doc_id in range(60)]
     clean += [(doc_id, english(doc_id).replace("of the", "und der"), "de", None) for doc_id in range(60, 68)]
     unidentified = [(70, None, "en", "web"), (71, "", None, None), (72, "12 34", "de", "web")]
@@ -46,6 +48,5 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
-    write_benchmark(tmp_path)
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
