@@ -47,6 +47,14 @@ def standing(messages: str = "quote_feed") -> str:
         QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY received_at DESC, message_id DESC) = 1)"""
 
 
+def merged(messages: str) -> str:
+    """The master table after the standing messages have replaced or joined its rows."""
+    return f"""(
+        SELECT {COLUMNS}, message_id, received_at FROM {standing(messages)}
+        UNION ALL
+        SELECT {COLUMNS}, NULL, NULL FROM master_quotes m ANTI JOIN {standing(messages)} s ON {same("m", "s")})"""
+
+
 def query_tables(quotes: str, label: str) -> str:
     """The three query tables of some cleaned quotes, one below the other."""
     return f"""
@@ -61,7 +69,8 @@ def query_tables(quotes: str, label: str) -> str:
 def typed_field(column: str, field: str) -> str:
     """A quote column read from the text of a CSV field."""
     if column == "date":
-        day = rf"regexp_extract({field}, '^ *(\d\d\d\d-\d\d?-\d\d?)([ T]|$)', 1)"
+        time = r"[ T]\d\d?:\d\d?(:\d\d?)?(\.\d+)?( ?[AaPp][Mm])?( ?[A-Z]{1,5})?( ?[+-]\d\d?(:?\d\d)?)?"
+        day = rf"regexp_extract({field}, '^ *(\d\d\d\d-\d\d?-\d\d?)({time})? *$', 1)"
         return f"try_strptime({day}, '%Y-%m-%d')::DATE"
     if column in PRICE_COLUMNS:
         number = r"' *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN) *'"
@@ -83,9 +92,6 @@ _BY_POSITION = ", ".join(
 )
 SHEET_QUOTES = f"(SELECT *, {_BY_POSITION} FROM {DATA_LINES})"
 
-MERGED_MASTER = f"""(
-    SELECT {COLUMNS}, message_id, received_at FROM {standing()}
-    UNION ALL
-    SELECT {COLUMNS}, NULL, NULL FROM master_quotes m ANTI JOIN {standing()} s ON {same("m", "s")})"""
+MERGED_MASTER = merged("quote_feed")
 
 MONTHLY_PRICES = f"(SELECT name, {MONTH} AS month_start, avg(price) AS price FROM {priced('name')} GROUP BY ALL)"

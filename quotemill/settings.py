@@ -25,8 +25,14 @@ GROUP_ROWS = Limit("spark.quotemill.groupRows", 100_000)
 # A new master table gets partitions of a year, a month or a day: the longest with at most this many rows.
 PARTITION_ROWS = Limit("spark.quotemill.partitionRows", 20_000_000)
 
-# A model with at most this many effects is solved directly; a larger one iteratively, on the cluster.
-DIRECT_SOLVE_EFFECTS = Limit("spark.quotemill.directSolveEffects", 2_048)
+# A versioned table that has this many deltas is compacted before its next merge.
+MAX_DELTAS = Limit("spark.quotemill.maxDeltas", 16)
+
+# A price sheet is read in pieces of this size.
+PIECE_BYTES = Limit("spark.quotemill.pieceBytes", 8 << 20)
+
+# A stream works off a backlog in batches of about this much input.
+BATCH_BYTES = Limit("spark.quotemill.batchBytes", 16 << 30)
 
 # The correlation matrix is computed in square tiles of about this many commodities a side.
 TILE_NAMES = Limit("spark.quotemill.tileNames", 256)

@@ -1,7 +1,6 @@
 """Small bookkeeping files and folder listings, on whichever file system Spark is configured for."""
 
 import uuid
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -17,11 +16,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which executors reach a path."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create the folder if it is absent, and return the URI by which executors reach it."""
+    """Create the folder if it is absent, and return its URI."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return full_uri(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -32,16 +43,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def require_visible_names(spark: SparkSession, folder: str) -> None:
-    """Raise if Spark would silently skip files: without a UTF-8 locale, Java cannot see local non-ASCII names."""
-    system, location = _locate(spark, folder)
-    if system.getUri().getScheme() != "file" or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8":
-        return
-    for path in Path(location.toUri().getPath()).rglob("*"):
-        if not path.name.isascii():
-            raise OSError(f"Spark cannot see {path}; start it under a UTF-8 locale, such as LC_ALL=C.UTF-8")
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

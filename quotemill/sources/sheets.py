@@ -1,62 +1,97 @@
-"""Folders of CSV price sheets. Malformed values become null and never stop a read."""
+"""Folders of CSV price sheets. Malformed values become null and never stop a read.
+
+Tasks fetch pieces of files as blocks of text. Lines and fields are then found by the same expressions as for
+archives, so a sheet gives the same rows wherever it lies. `options` are those of `SheetOptions`.
+"""
+
+import io
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
-from quotemill.functions.fields import typed_quote
-from quotemill.operators.joins import lookup
-from quotemill.schema import QUOTE_COLUMNS, record
+from quotemill.functions.fields import SheetOptions
+from quotemill.operators.joins import fanned_out
+from quotemill.operators.parsing import quotes_by_position
+from quotemill.schema import record
+from quotemill.settings import BATCH_BYTES, PIECE_BYTES
 from quotemill.sources import files
-from quotemill.workspace import pin
+from quotemill.sources.blocks import block_lines, flat_map_rows, text_blocks
+from quotemill.sources.folders import Folder
 
 CSV_FILES = "*.[cC][sS][vV]"
 
-_TEXT_FIELDS = record(**dict.fromkeys(QUOTE_COLUMNS, StringType()))
+_PIECE = record(path=StringType(), start=LongType(), end=LongType())
+_BLOCK = record(path=StringType(), start=LongType(), first_line=LongType(), text=StringType())
 
 
-def read_sheets(spark: SparkSession, folder: str, pattern: str = CSV_FILES, **csv_options) -> DataFrame:
-    """The quotes of all sheets under a folder, with the `source_file` of each.
+def read_sheets(spark: SparkSession, folder: str, pattern: str = CSV_FILES, **options) -> DataFrame:
+    """The quotes of all sheets under a folder, with the `source_file` of each, relative to the folder.
 
-    Fields bind by position, whatever the header says. `csv_options` (`sep`, `encoding` and so on) go to
-    Spark's CSV reader, which splits large files between tasks and skips names that start with '_' or '.'.
+    Exactly the first line of each file is its header. Fields bind by position, whatever the header says.
     """
-    files.require_visible_names(spark, folder)
-    return _load_sheets(spark.read, folder, pattern, csv_options)
+    return _quotes(_pieces(spark, folder, pattern), folder, SheetOptions(**options))
 
 
-def stream_sheets(spark: SparkSession, folder: str, pattern: str = CSV_FILES, **csv_options) -> DataFrame:
-    """`read_sheets` as a stream that picks up new files."""
-    files.require_visible_names(spark, folder)
-    return _load_sheets(spark.readStream, folder, pattern, csv_options)
+def read_sheet_lines(spark: SparkSession, folder: str, pattern: str = CSV_FILES, encoding: str = "UTF-8") -> DataFrame:
+    """Every line of the sheets under a folder, as (file_id, line_no, line_text); `file_id` is the relative path.
 
-
-def _load_sheets(reader, folder: str, pattern: str, csv_options: dict) -> DataFrame:
-    # Fields are read as text and typed afterwards, so that folders and archives follow the same rules.
-    reader = reader.options(header=True, escape='"', recursiveFileLookup=True, pathGlobFilter=pattern)
-    fields = reader.options(**csv_options).schema(_TEXT_FIELDS).csv(folder)
-    quote = typed_quote([F.col(column) for column in QUOTE_COLUMNS])
-    return fields.select(F.col("_metadata.file_path").alias("source_file"), *quote)
+    Where a file is split, tasks first count the lines of its pieces, and only those counts are added up in order.
+    """
+    pieces = _pieces(spark, folder, pattern)
+    followed = _blocks(pieces.where(F.col("end") < F.col("size")).withColumn("first_line", F.lit(1)), folder, encoding)
+    counts = block_lines(followed).groupBy("path", "start").count()
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    first_line = F.coalesce(F.sum("count").over(earlier), F.lit(0)) + 1
+    numbered = pieces.join(counts, ["path", "start"], "left").withColumn("first_line", first_line)
+    return block_lines(_blocks(numbered, folder, encoding)).selectExpr("path AS file_id", "line_no", "line_text")
 
 
-def read_sheet_lines(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
-    """Every line of the sheets under a folder, as (file_id, line_no, line_text); `file_id` is the path.
+def stream_sheets(spark: SparkSession, folder: str, ledger: str, pattern: str = CSV_FILES, **options) -> DataFrame:
+    """`read_sheets` as a stream, which follows the `ledger` of the sheets seen so far.
 
-    Tasks count the lines of their own piece of a file, and only the pieces' sizes are added up in order.
+    The sheets at hand are entered now. A running stream gets later ones from each call of `enter_new_sheets`.
     """
-    files.require_visible_names(spark, folder)
-    text = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern).text(folder)
-    lines = pin(
-        text.select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("piece"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    pieces = lines.groupBy("file_id", "piece").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_id").orderBy("piece"))
-    shifts = pieces.select("file_id", "piece", (last_line_no - F.col("last")).alias("shift"))
-    return lines.join(lookup(shifts), ["file_id", "piece"]).select(
-        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    enter_new_sheets(spark, folder, ledger, pattern)
+    pieces = spark.readStream.schema(_PIECE).option("maxFilesPerTrigger", 1).parquet(ledger)
+    return _quotes(pieces, folder, SheetOptions(**options))
+
+
+def enter_new_sheets(spark: SparkSession, folder: str, ledger: str, pattern: str = CSV_FILES) -> None:
+    """Add the sheets that a Parquet ledger lacks, one file per batch to come. Sheets must appear whole."""
+    files.make_folder(spark, ledger)
+    new = _pieces(spark, folder, pattern).join(spark.read.schema(_PIECE).parquet(ledger), ["path", "start"], "anti")
+    if size := new.agg(F.sum(F.col("end") - F.col("start"))).first()[0]:
+        new.select(*_PIECE.names).repartition(-(-size // BATCH_BYTES.get(spark))).write.mode("append").parquet(ledger)
+
+
+def _pieces(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    step, size = PIECE_BYTES.get(spark), F.col("size")
+    sheets = Folder(spark, folder).listing(spark, pattern).where(size > 0)
+    pieces = sheets.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))))
+    return pieces.withColumn("end", F.least(F.col("start") + step, size))
+
+
+def _quotes(pieces: DataFrame, folder: str, options: SheetOptions) -> DataFrame:
+    # Only the header has to be told from the other lines, so these need no true numbers.
+    pieces = pieces.withColumn("first_line", F.when(F.col("start") == 0, 1).otherwise(2))
+    lines = block_lines(_blocks(pieces, folder, options.encoding)).withColumnRenamed("path", "source_file")
+    return quotes_by_position(lines, "source_file", options=options)
+
+
+def _blocks(pieces: DataFrame, folder: str, encoding: str) -> DataFrame:
+    """The lines that begin within each piece."""
+    if not "a\n".encode(encoding).endswith(b"a\n"):
+        raise ValueError(f"Files in {encoding} cannot be split at their line ends")
+    sheets = Folder(pieces.sparkSession, folder)
+
+    def read(path: str, start: int, end: int, first_line: int) -> Iterator[dict]:
+        with io.BufferedReader(sheets.open(path)) as stream:
+            if start:
+                stream.seek(start - 1)
+                stream.readline()
+            for block in text_blocks(stream, end - stream.tell(), first_line, encoding):
+                yield {"path": path, "start": start} | block
+
+    return flat_map_rows(fanned_out(pieces.select(*_PIECE.names, "first_line")), read, _BLOCK)

@@ -110,6 +110,11 @@ DAMAGED_LINES = [
     "Onion D,Onion,,,North,2023-01-05 10:00:00,kg,NaN,-2,+3,extra,",
     " Onion E , Onion,,,North,2023,kg,1,2",
     '"Onion, ""F""",Onion,"","",North,2023-01,kg,1,2,3,',
+    "\t",
+    "Onion G,Onion,,,North,2023-01-05TBD,kg,Rs NaN,Rs,Rs Rs 4",
+    'Onion H,Onion,,,North,2023-01-05 to 2023-02-09,kg,"Rs 12,345.5","1,25","-1,000"',
+    "Onion I,Onion,,,North,02/30/2023,kg,1,2,3",
+    "Onion J,Onion,,,North,1/5/23,kg,1,2,3",
     "#Onion " + "long " * 400 + ",Onion,,,North,2024-02-29T01:00,kg,1,2,3",
 ]
 

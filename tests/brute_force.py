@@ -35,7 +35,7 @@ def parse_line(line: str) -> dict:
             row[column] = float(np.float32(text)) if readable else None
         elif column == "date":
             try:
-                row[column] = datetime.strptime(re.split("[ T]", text)[0], "%Y-%m-%d").date()
+                row[column] = datetime.strptime(re.split(r"[ T]\d+:", text)[0], "%Y-%m-%d").date()
             except ValueError:
                 row[column] = None
         else:

@@ -1,12 +1,22 @@
+from unittest import mock
+
 import pytest
 
 from quotemill.operators.parsing import quotes_by_header
-from quotemill.sources.sheets import read_sheet_lines, read_sheets
+from quotemill.operators.validation import check_lines
+from quotemill.plans import transform
+from quotemill.plans.extract import extract_files
+from quotemill.schema import QUOTE_COLUMNS
+from quotemill.settings import PIECE_BYTES
+from quotemill.sources.archives import block_quotes, read_archive_files, sheet_blocks
+from quotemill.sources.layers import LAYER_FOLDERS, read_layer
+from quotemill.sources.sheets import read_sheet_lines, read_sheets, stream_sheets
+from quotemill.streaming.tables import CleanedLayer
 from tests.awkward import DAMAGED_LINES
 from tests.brute_force import parse_line
-from tests.support import HEADER, assert_rows, configured, quote, rows_of
+from tests.support import HEADER, assert_rows, configured, quote, rows_of, sheet_lines, zipped
 
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1000}
+SMALL_SPLITS = {PIECE_BYTES.key: 37}
 LINES = [HEADER, *DAMAGED_LINES * 3]
 
 
@@ -21,7 +31,7 @@ def folder(tmp_path):
 
 
 def test_malformed_values_become_null_wherever_files_are_split(spark, folder):
-    expected = [parse_line(line) for line in LINES[1:] if line.strip()] * 2
+    expected = [parse_line(line) for line in LINES[1:] if line.strip(" ")] * 2
     with configured(spark, SMALL_SPLITS):
         assert_rows(read_sheets(spark, folder).drop("source_file"), expected)
 
@@ -41,11 +51,58 @@ def test_lines_keep_their_numbers_wherever_files_are_split(spark, folder):
     assert rows_of(by_header.rejected_files) == []
 
 
-def test_sheets_that_java_could_not_see_are_not_skipped_silently(spark, tmp_path):
-    (tmp_path / "MARCHÉ.csv").write_text(HEADER)
-    encoding = spark._jvm.System.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
-    try:
-        with pytest.raises(OSError, match="UTF-8 locale"):
-            read_sheets(spark, str(tmp_path))
-    finally:
-        spark._jvm.System.setProperty("sun.jnu.encoding", encoding)
+def test_folders_streams_and_archives_give_the_same_rows(spark, tmp_path):
+    members = {"_b.csv": "h\nLeek", "_2023/c.csv": "\nKale", ".old/MARCHÉ 5%.csv": "h\r\n\t\r\n  \r\nOkra\r\n"}
+    (tmp_path / "_downloads").mkdir()
+    (tmp_path / "_downloads/_a.zip").write_bytes(zipped(*members.items()))
+    archives, sheets = read_archive_files(spark, str(tmp_path / "_downloads")), str(tmp_path / "sheets")
+    extract_files(archives, sheets)
+    streamed = CleanedLayer(spark, str(tmp_path / "job")).catch_up(stream_sheets(spark, sheets, str(tmp_path / "seen")))
+    for quotes in (block_quotes(sheet_blocks(archives)), read_sheets(spark, sheets), streamed):
+        assert_rows(quotes.select(*QUOTE_COLUMNS), map(parse_line, ["Leek", "Kale", "\t", "Okra"]))
+
+
+def test_a_folder_that_cannot_be_listed_fails_by_name(spark, tmp_path):
+    with pytest.raises(OSError, match="absent"):
+        read_sheets(spark, str(tmp_path / "absent"))
+
+
+def test_only_a_time_may_follow_a_date(table):
+    times = [" 7:05", "T07:05:09.25Z", " 7:05 PM", "T07:05:09+05:45"]
+    others = ["TBD", " to 2023-02-09", " 7 sacks", "T"]
+    lines = sheet_lines(1, HEADER, *(f"Leek,,,,,2023-01-05{rest},kg,1,1,1" for rest in times + others))
+    assert [row.reasons for row in check_lines(table("csv_lines", lines)).collect()] == [""] * 4 + ["bad_date"] * 4
+
+
+def test_formats_apply_before_cleaning(spark, tmp_path):
+    lines = [HEADER, 'Leek,Leek,,,North,01/03/2024,kg,"$1,000",$1000,1000', "Leek,Leek,,,North,02/03/2024,kg,10,10,10"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    formats = {"dateFormat": "dd/MM/yyyy", "pricePrefix": "$", "thousandsSep": ","}
+    layers = transform.transform_folder(spark, str(tmp_path), str(tmp_path / "layers"), **formats)
+    assert_rows(layers["master_table"], [quote(average=1000.0), quote(on="2024-03-02")])
+    recovered = transform.recover_folder(spark, str(tmp_path)).select("file_id", "line_no", "recovered", "unreadable")
+    assert_rows(recovered, [("a.csv", 2, "date", "maximum,minimum"), ("a.csv", 3, "date", "")])
+
+
+@pytest.mark.parametrize(
+    "options",
+    [{"dateFormat": "MM/yyyy"}, {"dateFormat": "jj"}, {"thousandsSep": "."}, {"encoding": "UTF-16"}, {"quote": "'"}],
+)
+def test_an_option_that_cannot_be_applied_is_refused(spark, tmp_path, options):
+    ((name, value),) = options.items()
+    with pytest.raises(Exception, match=f"{name}|{value}"):
+        read_sheets(spark, str(tmp_path), **options)
+
+
+def test_a_stopped_transform_is_put_right_by_a_rerun(spark, folder, tmp_path):
+    def stop_halfway(rows):
+        return rows.withColumn("name", rows["name"].cast("int"))
+
+    stopped, clean = str(tmp_path / "stopped"), str(tmp_path / "clean")
+    with mock.patch.dict(transform.DERIVED_LAYERS, metadata=stop_halfway), pytest.raises(Exception, match="CAST"):
+        transform.transform_folder(spark, folder, stopped)
+    with pytest.raises(FileNotFoundError):
+        read_layer(spark, stopped, "metadata")
+    rerun, expected = (transform.transform_folder(spark, folder, root) for root in (stopped, clean))
+    for layer in LAYER_FOLDERS:
+        assert_rows(rerun[layer], expected[layer])
