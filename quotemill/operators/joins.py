@@ -30,9 +30,18 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     Spark's own estimate is overruled either way: it is far too high after an aggregation and too low after
     an `explode`.
     """
-    row_bytes = sum((_field_bytes(field) for field in stored.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES.get(stored.sparkSession) else stored.hint("merge")
+    return broadcast_within_limit(stored, measured_bytes(stored))
+
+
+def broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
+    """Have rows of a known size in bytes broadcast if that fits the limit, and shuffled otherwise."""
+    return F.broadcast(rows) if size <= BROADCAST_BYTES.get(rows.sparkSession) else rows.hint("merge")
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take when broadcast."""
+    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _field_bytes(field: StructField) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.schema import TABLE_SCHEMAS
+from quotemill.settings import BATCH_BYTES
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -12,15 +13,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream that picks up Parquet files as they are added to it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table of a data folder as a stream."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches a file or a folder.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return stream_files(spark, f"{data_dir}/{{{table}.parquet}}", table)
+
+
+def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A stream that picks up Parquet files of a table's kind as they are added, in batches of bounded size."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
+    # Spark would otherwise pass over a file that is dated a week before the newest one.
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,40 +1,52 @@
-"""Partitioned Parquet tables that can be updated without ever being unreadable.
+"""Partitioned Parquet tables that can be updated cheaply and without ever being unreadable.
 
-Overwriting Parquet in place destroys the old rows before the new ones are safe. Here a change writes the
-partitions it touches to a new folder and then adds a journal entry that names the current folder of every
-partition. A job that stops earlier has changed nothing. A table takes one writer at a time.
+A change writes a new folder and then adds a journal entry that names all current folders, so a job that stops
+earlier has changed nothing. A merge writes only its own rows, as a delta; reading resolves the deltas against the
+partitions' bases, and compaction folds them in. A table takes one writer at a time.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from quotemill.functions.dates import SECONDS_PER_DAY
-from quotemill.operators.joins import broadcast_if_small
+from quotemill.operators.joins import broadcast_within_limit
+from quotemill.schema import record
+from quotemill.settings import MAX_DELTAS
 from quotemill.sources import files
 from quotemill.sources.journal import Journal
 from quotemill.sources.tables import empty_table
-from quotemill.workspace import pin
 
+# Rows of a later write have a higher number in this column.
+WRITE_NO = "write_no"
 _PARTITION = "partition"
+_BYTES_PER_HASH = 40
+# Routine compaction rewrites a partition only once its deltas hold this share of the rows of its base.
+_WORTH_REWRITING = 0.25
 
 
 @dataclass(frozen=True)
 class Layout:
     """A table's columns, its unique key and the SQL expression that names a row's partition.
 
-    Rows with equal keys must fall into the same partition. An existing table keeps the expression that it
-    was first written with.
+    Rows with equal keys must fall into the same partition. An existing table keeps the expression that it was first
+    written with. A table that takes merges needs `resolve`, which reduces rows to one per key and may be applied to
+    its own results. A resolved row for which the SQL condition `deleted` holds is no longer in the table.
     """
 
     schema: StructType
     key: Sequence[str]
     partition_by: str
+    resolve: Callable[[DataFrame], DataFrame] | None = None
+    deleted: str = "false"
 
 
 def by_period(period: str, date: str = "date") -> str:
@@ -48,12 +60,16 @@ def by_week_of(instant: str) -> str:
     return f"floor(unix_seconds({instant}) / {7 * SECONDS_PER_DAY})"
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds a versioned table."""
+    return files.exists(spark, f"{path}/journal")
+
+
 class Merge(NamedTuple):
-    """What a merge touched: these partitions, in which the `updates` met the `matched` stored rows."""
+    """The partitions that a merge touched, and its `updates` as stored."""
 
     partitions: list[str]
     updates: DataFrame
-    matched: DataFrame
 
 
 class VersionedTable:
@@ -64,92 +80,204 @@ class VersionedTable:
         self.path = path
         self.layout = layout
         self._journal = Journal(spark, f"{path}/journal")
-        self._partition_by = self._journal.latest.get("partition_by", layout.partition_by)
+        self._written = set()
+
+    @property
+    def exists(self) -> bool:
+        return self._journal.number > 0
 
     @property
     def version(self) -> int:
-        """The number of changes so far; 0 for a table that was never written."""
-        return self._journal.number
+        """The number of merges and replacements so far."""
+        return self._state["version"]
 
     @property
-    def folders(self) -> dict[str, str]:
-        """The current folder of each partition, relative to the table."""
-        return self._journal.latest.get("folders", {})
+    def versions(self) -> range:
+        """The versions that can still be read."""
+        return range(self._state["oldest"], self.version + 1)
+
+    @property
+    def stamps(self) -> dict[str, str]:
+        """For each partition, a text that changes whenever its rows may have."""
+        return self._state["stamps"]
 
     @property
     def notes(self) -> dict:
         """What the latest change recorded along with its rows."""
-        return self._journal.latest.get("notes", {})
+        return self._state["notes"]
 
     def partitions_in(self, *periods: str) -> list[str]:
         """The stored `by_period` partitions that lie within periods such as '2024'."""
-        return [name for name in self.folders if name.startswith(periods)]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of some partitions, or of all. Later changes do not affect the result."""
-        chosen = [folder for name, folder in self.folders.items() if partitions is None or name in partitions]
-        if not chosen:
-            return empty_table(self.spark, self.layout.schema)
-        paths = [f"{self.path}/{folder}" for folder in chosen]
-        return self.spark.read.schema(self.layout.schema).option("recursiveFileLookup", True).parquet(*paths)
-
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, notes: dict | None = None
-    ) -> None:
-        """Put `rows`, which may also open new partitions, in the place of some partitions or of the whole table."""
-        self._commit(self._gathered(rows), partitions, notes)
+        return [name for name in self.stamps if name.startswith(periods)]
 
-    def merge(
-        self, updates: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
-    ) -> Merge:
-        """Replace the stored rows that share a key with `updates` by `resolve(matched, updates)`.
+    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of some partitions or of all, now or in an earlier version. Later changes do not affect them.
 
-        Only the partitions of the updates are read and rewritten. Keys are matched by their hashes, which
-        are small enough to broadcast even for a large batch, so the other rows are copied without a shuffle.
-        `resolve` must therefore keep a matched row that turns out to have no update.
+        Only rows whose key is in a delta are shuffled. Keys are matched by their hashes, which are small enough to
+        broadcast even for large deltas; a row that is matched by chance resolves to itself.
         """
-        updates = pin(updates)
-        partitions = [str(row[0]) for row in updates.selectExpr(self._partition_by).distinct().collect()]
-        matched = untouched = stored = self.read(partitions)
-        if self.folders.keys() & partitions:
+        state, columns = self._state_of(self.version if version is None else version), self.layout.schema.names
+        wanted = set(state["stamps"] if partitions is None else partitions)
+        pending = {name: rows for name, rows in _delta_rows(state).items() if name in wanted}
+        rows = self._bases(state, wanted - pending.keys())
+        if pending:
+            bases, deltas = self._bases(state, pending), self._deltas(state, pending)
             key_hash = F.xxhash64(*self.layout.key)
-            hashes = broadcast_if_small(updates.select(key_hash.alias("key_hash")))
-            matched = stored.join(hashes, key_hash == F.col("key_hash"), "left_semi")
-            untouched = stored.join(hashes, key_hash == F.col("key_hash"), "left_anti")
-        if partitions:
-            rows = self._labelled(untouched).unionByName(self._gathered(resolve(matched, updates)))
-            self._commit(rows, partitions, notes)
-        return Merge(partitions, updates, matched)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions or stopped writes use. Nothing here ever deletes them."""
-        written = (
-            f"data/{write}/{name}"
-            for write in files.list_names(self.spark, f"{self.path}/data")
-            for name in self._partition_folders(f"data/{write}").values()
-        )
-        current = set(self.folders.values())
-        return [f"{self.path}/{folder}" for folder in written if folder not in current]
+            hashes = deltas.select(key_hash.alias("key_hash"))
+            hashes = broadcast_within_limit(hashes, _BYTES_PER_HASH * sum(pending.values()))
+            contested, untouched = (bases.join(hashes, key_hash == F.col("key_hash"), how) for how in ("semi", "anti"))
+            resolved = self.layout.resolve(contested.withColumn(WRITE_NO, F.lit(0)).unionByName(deltas))
+            rows = rows.union(untouched).union(resolved.select(*columns))
+        return rows.where(f"NOT ({self.layout.deleted})")
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with `rows` as its version 0."""
+        if self.exists:
+            raise FileExistsError(f"There is already a table at {self.path}")
+        bases = self._write_bases(rows)
+        self._journal.add(self._state | {"bases": bases, "stamps": bases})
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, notes: dict | None = None) -> None:
+        """Put `rows`, which may also open new partitions, in the place of some partitions or of the whole table."""
+        kept = _without(self._state, self.stamps if partitions is None else partitions)
+        bases = self._write_bases(rows)
+        if strays := sorted(bases.keys() & kept["stamps"].keys()):
+            raise ValueError(f"Rows belong to partitions that are not being replaced: {strays}")
+        self._add_version(notes, bases=kept["bases"] | bases, deltas=kept["deltas"], stamps=kept["stamps"] | bases)
 
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.layout.schema.names, F.expr(self._partition_by).alias(_PARTITION))
+    def merge(self, updates: DataFrame, notes: dict | None = None) -> Merge:
+        """Add rows that the layout resolves against the stored ones, without reading or rewriting any of those.
+
+        Once too many deltas have piled up, they are compacted first.
+        """
+        if len(self._state["deltas"]) >= MAX_DELTAS.get(self.spark):
+            self.compact(_WORTH_REWRITING)
+        delta = self._write_delta(updates)
+        deltas = [one for one in (*self._state["deltas"], delta) if one["rows"]]
+        self._add_version(notes, deltas=deltas, stamps=self.stamps | dict.fromkeys(delta["rows"], delta["folder"]))
+        return Merge(list(delta["rows"]), self._load([delta["folder"]], self.layout.schema))
+
+    def compact(self, least_share: float = 0) -> None:
+        """Fold the deltas into the partitions of which they are at least that share, and the rest into one delta.
+
+        No row and no version changes.
+        """
+        state, pending = self._state, _delta_rows(self._state)
+        if not pending:
+            return
+        sized = self._labelled(self._bases(state, pending if least_share else ()))
+        sizes = dict(sized.groupBy(_PARTITION).count().collect())
+        folded = {name for name, rows in pending.items() if rows >= least_share * sizes.get(name, 0)}
+        bases = _without(state, folded)["bases"] | (self._write_bases(self.read(folded)) if folded else {})
+        others = pending.keys() - folded
+        deltas = [self._write_delta(self.layout.resolve(self._deltas(state, others)))] if others else []
+        self._journal.add(state | {"bases": bases, "deltas": deltas})
+
+    def expire(self, keep: int) -> None:
+        """Give up all but the newest versions, and delete the then unused folders that this very object wrote.
+
+        Folders from earlier runs are never deleted here; `unused_folders` lists them.
+        """
+        if keep < 1:
+            raise ValueError("At least the newest version must be kept")
+        if len(self.versions) > keep:
+            self._journal.add(self._state | {"oldest": self.versions[-keep]})
+        for folder in self._written - self._used_folders():
+            files.remove_folder(self.spark, f"{self.path}/{folder}")
+            self._written.remove(folder)
+
+    def unused_folders(self) -> list[str]:
+        """The stored folders that no readable version needs, including those of stopped writes."""
+        writes = [f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")]
+        stored = {folder for write in writes for folder in self._partition_folders(write).values()}
+        stored |= {write for write in writes if write.endswith(".delta")}
+        return [f"{self.path}/{folder}" for folder in sorted(stored - self._used_folders())]
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together to avoid small files; Spark splits the large ones."""
-        return self._labelled(rows).hint("rebalance", _PARTITION)
+    @property
+    def _state(self) -> dict:
+        return self._journal.latest or self._empty_state()
+
+    def _empty_state(self) -> dict:
+        contents = {"bases": {}, "deltas": [], "stamps": {}, "notes": {}}
+        return {"version": 0, "oldest": 0, "partition_by": self.layout.partition_by} | contents
+
+    def _states(self):
+        """The journal entries of the readable versions, newest first."""
+        state = self._state
+        yield state
+        while state["version"] > self.versions.start:
+            state = self._journal.entry(state["previous"]) if state["previous"] else self._empty_state()
+            yield state
+
+    def _state_of(self, version: int) -> dict:
+        if version not in self.versions:
+            kept = f"{self.path} has versions {self.versions.start} to {self.version}"
+            raise LookupError(f"Version {version} has expired or never existed; {kept}")
+        return next(state for state in self._states() if state["version"] == version)
+
+    def _used_folders(self) -> set[str]:
+        used = set()
+        for state in self._states():
+            used.update(state["bases"].values(), (delta["folder"] for delta in state["deltas"]))
+        return used
+
+    def _add_version(self, notes: dict | None, **changes) -> None:
+        following = {"version": self.version + 1, "previous": self._journal.number, "notes": notes or {}}
+        self._journal.add(self._state | following | changes)
+
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _bases(self, state: dict, partitions: Collection[str]) -> DataFrame:
+        return self._load([folder for name, folder in state["bases"].items() if name in partitions], self.layout.schema)
+
+    def _deltas(self, state: dict, partitions: Collection[str]) -> DataFrame:
+        """A delta's rows count only in the partitions that the journal still lists for it."""
+        live = [(delta, names) for delta in state["deltas"] if (names := delta["rows"].keys() & partitions)]
+        listed = ((F.col(WRITE_NO) == delta[WRITE_NO]) & F.col(_PARTITION).isin(*names) for delta, names in live)
+        schema = record(self.layout.schema, **{WRITE_NO: LongType(), _PARTITION: StringType()})
+        return self._load([delta["folder"] for delta, _ in live], schema).where(reduce(or_, listed)).drop(_PARTITION)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        partition = F.expr(self._state["partition_by"]).cast("string")
+        return rows.select(*self.layout.schema.names, partition.alias(_PARTITION))
 
     def _partition_folders(self, write: str) -> dict[str, str]:
         prefix = f"{_PARTITION}="
         names = files.list_names(self.spark, f"{self.path}/{write}")
-        return {name.removeprefix(prefix): name for name in names if name.startswith(prefix)}
-
-    def _commit(self, rows: DataFrame, partitions: Collection[str] | None, notes: dict | None) -> None:
-        write = f"data/{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
-        folders = {name: f"{write}/{folder}" for name, folder in self._partition_folders(write).items()}
-        if partitions is not None:
-            kept = {name: folder for name, folder in self.folders.items() if name not in partitions}
-            if strays := sorted(folders.keys() & kept.keys()):
-                raise ValueError(f"Rows belong to partitions that are not being replaced: {strays}")
-            folders |= kept
-        self._journal.add({"partition_by": self._partition_by, "folders": folders, "notes": notes or {}})
+        return {name.removeprefix(prefix): f"{write}/{name}" for name in names if name.startswith(prefix)}
+
+    def _write_bases(self, rows: DataFrame) -> dict[str, str]:
+        write = f"data/{self._journal.number + 1}-{uuid.uuid4().hex}"
+        # Each partition's rows are brought together to avoid small files; Spark splits the large ones.
+        self._labelled(rows).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+        folders = self._partition_folders(write)
+        self._written.update(folders.values())
+        return folders
+
+    def _write_delta(self, rows: DataFrame) -> dict:
+        number = self._journal.number + 1
+        folder = f"data/{number}-{uuid.uuid4().hex}.delta"
+        numbered = self._labelled(rows).withColumn(WRITE_NO, F.lit(number).cast("long"))
+        numbered.hint("rebalance", _PARTITION).write.parquet(f"{self.path}/{folder}")
+        self._written.add(folder)
+        counts = self._load([folder], record(**{_PARTITION: StringType()})).groupBy(_PARTITION).count().collect()
+        return {"folder": folder, WRITE_NO: number, "rows": dict(counts)}
+
+
+def _delta_rows(state: dict) -> Counter:
+    """The number of rows that each partition has in deltas."""
+    return sum((Counter(delta["rows"]) for delta in state["deltas"]), Counter())
+
+
+def _without(state: dict, partitions: Collection[str]) -> dict:
+    """The bases, deltas and stamps of all other partitions."""
+
+    def others(by_partition: dict) -> dict:
+        return {name: value for name, value in by_partition.items() if name not in partitions}
+
+    deltas = [delta | {"rows": rows} for delta in state["deltas"] if (rows := others(delta["rows"]))]
+    return {"bases": others(state["bases"]), "deltas": deltas, "stamps": others(state["stamps"])}

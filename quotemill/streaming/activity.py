@@ -10,7 +10,7 @@ from quotemill.operators.searches import searchable_names, searches
 from quotemill.operators.selection import having, name_counts
 from quotemill.schema import record
 from quotemill.sources.versioned import Layout, by_period, by_week_of
-from quotemill.streaming.job import TallyJob, first_deliveries
+from quotemill.streaming.job import TallyJob
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -33,17 +33,14 @@ class FeedLateness(TallyJob):
         by_period("month", "received_date"),
     )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.select("message_id", utc_date("received_at").alias("received_date"), "location", "date")
-        messages = first_deliveries(deliveries).withColumn("is_message", F.lit(True))
-        return messages.unionByName(deliveries.withColumn("is_message", F.lit(False)))
+    def events(self, stream: DataFrame) -> DataFrame:
+        return stream.select("message_id", utc_date("received_at").alias("received_date"), "location", "date")
 
     def tally(self, batch: DataFrame) -> DataFrame:
-        is_message = F.col("is_message")
-        delay = F.when(is_message, F.datediff("received_date", "date"))
-        conditions = (~is_message, is_message, delay > 1, delay < 0, is_message & F.isnull("date"))
-        ones = [F.when(holds, 1).otherwise(0).alias(count) for count, holds in zip(self._COUNTS, conditions)]
-        return batch.select(*self.layout.key, *ones, delay.alias("max_delay_days"))
+        is_new = F.col("is_new")
+        delay = F.when(is_new, F.datediff("received_date", "date"))
+        ones = [F.when(holds, 1).otherwise(0) for holds in (is_new, delay > 1, delay < 0, is_new & F.isnull("date"))]
+        return batch.select(*self.layout.key, "copies", *ones, delay).toDF(*self.layout.schema.names)
 
     def totals(self) -> list[Column]:
         counts = [F.sum(count).alias(count) for count in self._COUNTS]
@@ -74,12 +71,13 @@ class UploadSessions(TallyJob):
         by_week_of("started_at"),
     )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(having(stream, "location").select("message_id", "received_at", "location"))
+    def events(self, stream: DataFrame) -> DataFrame:
+        return having(stream, "location").select("message_id", "received_at", "location")
 
     def tally(self, batch: DataFrame) -> DataFrame:
         slot = F.floor(F.unix_seconds("received_at") / self.GAP_SECONDS)
-        return batch.select("location", slot, "received_at", "received_at", F.lit(1)).toDF(*self.layout.schema.names)
+        spans = batch.where("is_new").select("location", slot, "received_at", "received_at", F.lit(1))
+        return spans.toDF(*self.layout.schema.names)
 
     def totals(self) -> list[Column]:
         return [
@@ -111,12 +109,12 @@ class SearchTrends(TallyJob):
         super().__init__(spark, folder)
         self._master = master
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(searches(stream).select("request_id", "requested_at", "search_key"))
+    def events(self, stream: DataFrame) -> DataFrame:
+        return searches(stream).select("request_id", "requested_at", "search_key")
 
     def tally(self, batch: DataFrame) -> DataFrame:
         period = F.window("requested_at", "24 hours", "6 hours")
-        return batch.select(period["start"], "search_key", F.lit(1)).toDF(*self.layout.schema.names)
+        return batch.where("is_new").select(period["start"], "search_key", F.lit(1)).toDF(*self.layout.schema.names)
 
     def totals(self) -> list[Column]:
         return [F.sum("search_count").alias("search_count")]

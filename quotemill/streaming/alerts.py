@@ -30,8 +30,8 @@ class PriceAlerts(StreamJob):
     """Appends one alert per message whose price is far from its series' last earlier price in `master`.
 
     The master table is read once, into the spans during which each of its prices was the last one. They
-    are stored by month, so a batch reads only the months that its messages are dated in. The alerts are a
-    plain Parquet table that only ever gains files, so other streams can follow it.
+    are stored by month, so a batch reads only the months that its messages are dated in. So are the
+    alerts, a plain Parquet table that only ever gains files, which lets other streams follow it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, master: DataFrame, up: float = 1.5, down: float = 0.5):
@@ -49,13 +49,16 @@ class PriceAlerts(StreamJob):
         price, stored = F.col("average").cast("double"), F.col("reference_average").cast("double")
         direction = F.when(price >= self._up * stored, "up").when(price <= self._down * stored, "down")
         compared = batch.distinct().join(lookup(self._last_prices(batch)), [*SERIES_KEY, "date"])
-        alerts = having(compared.withColumn("direction", direction), "direction")
+        alerts = having(compared.withColumn("direction", direction), "direction").select(*_ALERT.names)
+        alerts = pin(alerts.withColumn("month", F.expr(by_period("month"))))
+        folders = [f"{self.table_path}/month={row.month}" for row in alerts.select("month").distinct().collect()]
+        earlier = self.spark.read.schema(_ALERT).parquet(*(one for one in folders if files.exists(self.spark, one)))
         # Skipping stored ids covers both a redelivered message and a batch that is replayed after a stop.
-        new = alerts.join(self.result(), "message_id", "left_anti").select(*_ALERT.names)
-        new.hint("rebalance").write.mode("append").parquet(self.table_path)
+        new = alerts.join(earlier, "message_id", "left_anti")
+        new.hint("rebalance", "month").write.partitionBy("month").mode("append").parquet(self.table_path)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_ALERT).parquet(self.table_path)
+        return self.spark.read.schema(_ALERT).parquet(self.table_path).drop("month")
 
     def _last_prices(self, batch: DataFrame) -> DataFrame:
         """The stored price that applies to each distinct series and date of the batch."""

@@ -9,11 +9,7 @@ from quotemill.sources.versioned import Layout, VersionedTable
 from quotemill.streaming.job import StreamJob
 
 _ENTRY = record(quote_fields("date", "average"), MESSAGE_STAMP)
-
-# Locations upload one at a time, so a small batch touches few of these partitions.
-_BOARD = Layout(
-    record(quote_fields(*SERIES_KEY), latest=_ENTRY, previous=_ENTRY), SERIES_KEY, "pmod(xxhash64(location), 16)"
-)
+_BOARD = record(quote_fields(*SERIES_KEY), latest=_ENTRY, previous=_ENTRY)
 
 
 class PriceBoard(StreamJob):
@@ -24,17 +20,13 @@ class PriceBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, self.table_path, _BOARD)
+        self.table = VersionedTable(spark, self.table_path, Layout(_BOARD, SERIES_KEY, "'all'", _combined))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return priced(stream, *SERIES_KEY).select(*SERIES_KEY, *_ENTRY.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
-            entries = F.inline(F.array_compact(F.array("latest", "previous")))
-            return _two_latest_days(stored.unionByName(new).select(*SERIES_KEY, entries))
-
-        self.table.merge(_two_latest_days(batch), combined)
+        self.table.merge(_two_latest_days(batch))
 
     def result(self) -> DataFrame:
         return self.table.read().select(
@@ -47,6 +39,10 @@ class PriceBoard(StreamJob):
         )
 
 
+def _combined(boards: DataFrame) -> DataFrame:
+    return _two_latest_days(boards.select(*SERIES_KEY, F.inline(F.array_compact(F.array("latest", "previous")))))
+
+
 def _two_latest_days(entries: DataFrame) -> DataFrame:
     standing = F.max_by(F.struct(*_ENTRY.names), F.struct(*ARRIVAL_ORDER))
     days = entries.groupBy(*SERIES_KEY, "date").agg(standing.alias("latest"))

@@ -5,6 +5,7 @@ the order of arrival nor the boundaries between batches change a result.
 """
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.sources.versioned import Layout, VersionedTable
 
+# Without watermarks, state only grows. It is kept on disk rather than on the heap, unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Keeps the `table` in a folder current, and resumes from the `checkpoint` beside it after a stop."""
@@ -35,6 +44,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start with a batch `every` so often, such as '5 minutes', or just for the input at hand."""
+        for key, default in STATE_DEFAULTS.items():
+            self.spark.conf.set(key, self.spark.conf.get(key, default))
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
@@ -49,43 +60,43 @@ class TallyJob(StreamJob):
     """A job whose table holds running totals, to which every batch adds.
 
     Adding is not idempotent, so the batch's number is committed along with the totals.
+
+    To know redeliveries, the stream's state counts the copies of every distinct row. Unlike `dropDuplicates`, that
+    combines a much repeated row before the shuffle. A row is new if the batch holds all its copies so far.
     """
 
     layout: Layout
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, self.table_path, self.layout)
+        self.table = VersionedTable(spark, self.table_path, replace(self.layout, resolve=self._combined))
+
+    @abstractmethod
+    def events(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns of the stream that count."""
 
     @abstractmethod
     def tally(self, batch: DataFrame) -> DataFrame:
-        """What the batch adds, as rows of the table; there may be several per key."""
+        """What the distinct events of a batch add, as rows of the table. Each has its `copies` and `is_new`."""
 
     @abstractmethod
     def totals(self) -> list[Column]:
         """The aggregates that combine rows of the table with the same key into one."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        events = self.events(stream)
+        counted = events.groupBy(*events.columns).agg(F.count("*").alias("copies_so_far"))
+        return counted.unionByName(events, allowMissingColumns=True)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.table.notes.get("batch_id", -1):
             # The stream's own state still has to move past this batch.
             batch.write.format("noop").mode("append").save()
             return
-        self.table.merge(
-            self._combined(self.tally(batch)),
-            lambda stored, added: self._combined(stored.unionByName(added)),
-            {"batch_id": batch_id},
-        )
+        copies = F.count_if(F.isnull("copies_so_far"))
+        by_event = batch.groupBy(*batch.drop("copies_so_far").columns)
+        events = by_event.agg(copies.alias("copies"), (copies == F.max("copies_so_far")).alias("is_new"))
+        self.table.merge(self._combined(self.tally(events)), {"batch_id": batch_id})
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.layout.key).agg(*self.totals())
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first delivers it.
-
-    `dropDuplicates` would send all copies of a row to one task. An aggregation combines them before the
-    shuffle, and a row is new if all its copies so far carry the time of one batch. The state keeps an
-    entry per distinct row, so large feeds need the RocksDB state store.
-    """
-    deliveries = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return deliveries.agg((F.min("batch_time") == F.max("batch_time")).alias("new")).where("new").drop("new")

@@ -1,7 +1,8 @@
 """Keeping the cleaned layer, the master table and the daily prices current as input arrives.
 
-Stored tables are the only state of these jobs, and merging a batch twice gives the same rows. A batch rewrites
-the partitions that it touches, so a job that expects millions of quotes a day should start with `period='day'`.
+Stored tables are the only state of these jobs, and merging a batch twice gives the same rows. A batch writes just
+its own rows. Compaction rewrites whole partitions, so a job that expects millions of quotes a day should start
+with `period='day'`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,11 @@ class CleanedLayer(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, self.table_path, Layout(QUOTE_SCHEMA, QUOTE_KEY, by_period(period)))
+        layout = Layout(QUOTE_SCHEMA, QUOTE_KEY, by_period(period), dedupe_quotes)
+        self.table = VersionedTable(spark, self.table_path, layout)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(clean_quotes(batch), lambda stored, new: dedupe_quotes(stored.unionByName(new)))
+        self.table.merge(clean_quotes(batch))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,22 +1,26 @@
 """Merges, backfills and daily refreshes: reruns, stops and what gets rewritten."""
 
+from datetime import timedelta
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill.operators.cleaning import master_table
 from quotemill.operators.rollups import daily_prices
 from quotemill.plans.master import (
     backfill_year,
+    keep_house,
     merge_and_refresh,
     merge_feed,
     merge_outcomes,
     open_daily_prices,
     open_master,
+    retained_quotes,
     sync_daily_prices,
 )
-from quotemill.settings import PARTITION_ROWS
-from tests.support import NAN, assert_rows, configured, day, message, quote, stopping_at_commit
+from quotemill.settings import MAX_DELTAS, PARTITION_ROWS
+from tests.support import NAN, assert_rows, configured, day, message, quote, rows_of, stopping_at_commit
 
 STORED = [quote("Leek", "2023-05-01"), quote("Leek", "2024-03-01", NAN), quote("Kale", None, location=None)]
 FEED = [
@@ -72,15 +76,72 @@ def outcomes(master):
     return merge_outcomes(master).select("name", "average", "outcome")
 
 
-def test_merge_rewrites_only_touched_partitions_and_can_be_repeated(master, feed, period, tmp_path):
-    before = master().folders
+def stored_rows(folder) -> dict:
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
+
+
+def test_merge_changes_only_touched_partitions_and_can_be_repeated(master, feed, period):
+    before = master().stamps
     for _ in range(2):
-        assert merge_feed(master(), feed).ignored_messages == 1
+        assert merge_feed(master(), feed.union(feed)).ignored_messages == 1
         assert_rows(outcomes(master()), MERGED)
-    assert dict(before.items() & master().folders.items()).keys() == {period.older}
-    on_disk = set(map(str, tmp_path.glob("master/data/*/partition=*")))
-    current = {f"{master().path}/{folder}" for folder in master().folders.values()}
-    assert current < on_disk and set(master().superseded_folders()) == on_disk - current
+    assert dict(before.items() & master().stamps.items()).keys() == {period.older}
+
+
+def test_the_rows_written_follow_the_size_of_the_batch(spark, quotes, table, daily, tmp_path):
+    days = [day("2021-01-01") + timedelta(days=number) for number in range(1_400)]
+    master = open_master(spark, str(tmp_path / "master"), quotes(*(quote(name, on) for name in "ABC" for on in days)))
+    sync_daily_prices(master, daily())
+    before = stored_rows(tmp_path)
+    batch = [message(number, "2025-01-01", "A", on, 7.0) for number, on in enumerate(days[::7])]
+    merge_and_refresh(master, daily(), table("quote_feed", batch))
+    after = stored_rows(tmp_path)
+    assert before.items() < after.items() and sum(after.values()) - sum(before.values()) == 2 * 200
+    assert_rows(master.read().groupBy("average").count(), [(7.0, 200), (10.0, 4_000)])
+
+
+def test_piled_up_deltas_are_folded_only_where_that_pays(spark, quotes, table, tmp_path):
+    seed = [quote(f"Leek {number}", "2023-05-01") for number in range(100)]
+    master = open_master(spark, str(tmp_path), quotes(*seed))
+    with configured(spark, {MAX_DELTAS.key: 2}):
+        for number in range(3):
+            batch = [message(number, "2025-01-01", "Leek 0", on, float(number)) for on in ("2023-05-01", "2024-05-01")]
+            merge_feed(master, table("quote_feed", batch))
+    master.expire(keep=1)
+    assert sorted(stored_rows(tmp_path).values()) == [1, 1, 2, 100]
+    corrected = [quote("Leek 0", on, 2.0) for on in ("2023-05-01", "2024-05-01")]
+    assert_rows(master_table(master.read()), seed[1:] + corrected)
+
+
+def test_housekeeping_keeps_the_newest_versions_as_they_were(spark, quotes, table, tmp_path):
+    path = str(tmp_path / "master")
+    first_run = open_master(spark, path, quotes(*STORED))
+    for batch in (FEED[:1], [], FEED[1:]):
+        merge_feed(first_run, table("quote_feed", batch))
+    expected, files_before = rows_of(retained_quotes(first_run).where("version >= 2")), stored_rows(tmp_path)
+
+    with stopping_at_commit("master"):
+        keep_house(open_master(spark, path))
+    master = open_master(spark, path)
+    for _ in range(2):
+        unused = keep_house(master)
+        assert_rows(retained_quotes(open_master(spark, path)), expected)
+    with pytest.raises(LookupError, match="Version 1 has expired"):
+        master.read(version=1)
+    assert spark.read.parquet(*master.read().inputFiles()).count() == len(MERGED)
+    assert any(folder.endswith(".delta") for folder in unused)
+
+    merge_feed(master, table("quote_feed", [message(9, "2025-01-01", "Okra", "2024-04-01")]))
+    compacted = stored_rows(tmp_path)
+    keep_house(master, keep_versions=1)
+    assert_rows(outcomes(master), MERGED)
+    assert files_before.keys() < stored_rows(tmp_path).keys() and compacted.keys() - stored_rows(tmp_path).keys()
+
+
+def test_a_backfill_discards_the_deltas_of_its_year_only(master, table, quotes):
+    merge_feed(master(), table("quote_feed", [*FEED, message(7, "2024-03-01", "Yam", "2023-05-01")]))
+    backfill_year(master(), quotes(STORED[0]), 2023)
+    assert_rows(outcomes(master()), MERGED)
 
 
 def test_an_older_message_never_replaces_a_newer_one(master, table, period):
@@ -120,7 +181,7 @@ def test_backfill_replaces_one_year_and_no_other_files(master, quotes, period, r
     for _ in range(2):
         backfill_year(master(), raw, 2023)
         assert_rows(master_table(master().read()), STORED[1:] + reloaded)
-    assert dict(before.folders.items() & master().folders.items()).keys() == {period.newer, "undated"}
+    assert dict(before.stamps.items() & master().stamps.items()).keys() == {period.newer, "undated"}
 
 
 def test_refresh_deletes_emptied_groups_and_equals_a_rebuild(master, daily, feed):

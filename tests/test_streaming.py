@@ -8,6 +8,7 @@ import pytest
 
 from quotemill.operators.cleaning import clean_quotes
 from quotemill.queries import streams
+from quotemill.settings import BATCH_BYTES
 from quotemill.sources.sheets import read_sheets, stream_sheets
 from quotemill.sources.tables import read_table, stream_table
 from quotemill.streaming.activity import FeedLateness, SearchTrends, UploadSessions
@@ -16,7 +17,17 @@ from quotemill.streaming.board import PriceBoard
 from quotemill.streaming.tables import CleanedLayer, DailyPrices, MasterUpsert
 from tests.awkward import DAMAGED_LINES
 from tests.brute_force import table_rows
-from tests.support import HEADER, arrow_table, assert_matches_sql, assert_rows, instant, message, stopping_at_commit
+from tests.support import (
+    HEADER,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    instant,
+    message,
+    quote,
+    stopping_at_commit,
+)
 
 
 def deliver(inbox, table: str, rows: list[dict]) -> None:
@@ -57,7 +68,7 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_path
     def run():
         master = [read_table(spark, awkward_dir, "master_quotes")] if needs_master else []
         job = job_type(spark, str(tmp_path / "job"), *master)
-        return job.catch_up(stream_table(spark, str(tmp_path), table, files_per_batch=1))
+        return job.catch_up(stream_table(spark, str(tmp_path), table))
 
     rows = table_rows(awkward_dir, table)
     deliver(tmp_path, table, rows[0::3])
@@ -78,11 +89,37 @@ def test_a_lower_row_in_a_later_file_replaces_the_stored_one(spark, tmp_path):
     for number, price in enumerate([5, 3, 4]):
         lines = [HEADER, f"Leek,Leek,,,,,kg,{price},{price},{price}", *DAMAGED_LINES[number::2]]
         (inbox / f"{number}.csv").write_text("\n".join(lines))
-        stored = CleanedLayer(spark, str(tmp_path / "job")).catch_up(stream_sheets(spark, str(inbox)))
+        stream = stream_sheets(spark, str(inbox), str(tmp_path / "seen"))
+        stored = CleanedLayer(spark, str(tmp_path / "job")).catch_up(stream)
         assert_rows(stored, clean_quotes(read_sheets(spark, str(inbox))))
     assert stored.where("name = 'Leek'").first().average == 3
 
 
+def test_a_backlog_is_paced_and_its_state_is_kept_in_rocksdb(spark, tmp_path):
+    for batch in ([1, 1], [1, 2], [2]):
+        deliver(tmp_path, "quote_feed", [message(number, "2024-03-01") for number in batch])
+    job = FeedLateness(spark, str(tmp_path / "job"))
+    with configured(spark, {BATCH_BYTES.key: 1}):
+        query = job.start(stream_table(spark, str(tmp_path), "quote_feed"))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert_rows(job.result().select("delivery_count", "message_count"), [(5, 2)])
+
+
+def test_a_batch_reads_only_the_alerts_of_its_own_months(spark, quotes, table, tmp_path):
+    job = PriceAlerts(spark, str(tmp_path), quotes(quote(on="2023-12-01")))
+    job.apply(job.prepare(table("quote_feed", [message(1, "2024-03-01", on="2024-01-05", average=99.0)])), 0)
+    # January's alerts are made unreadable for the test.
+    (january,) = tmp_path.glob("table/month=2024-01/*.parquet")
+    content = january.read_bytes()
+    january.write_bytes(b"?")
+    for batch_id in (1, 2):
+        job.apply(job.prepare(table("quote_feed", [message(2, "2024-03-01", average=1.0)])), batch_id)
+    january.write_bytes(content)
+    assert_rows(job.result().select("message_id", "direction"), [(1, "up"), (2, "down")])
+
+
 def test_a_late_message_joins_two_uploads_while_the_stream_keeps_running(spark, tmp_path):
     first, between, last = "2024-03-01 10:00", "2024-03-01 10:30", "2024-03-01 11:00"
     deliver(tmp_path, "quote_feed", [message(1, first), message(2, last)])
