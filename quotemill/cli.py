@@ -4,24 +4,27 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.functions.fields import SheetOptions
 from quotemill.plans import extract, full_run, load, master, quarantine, report, transform
 from quotemill.plans.archive_ledger import ArchiveLedger
 from quotemill.queries.catalog import all_queries
-from quotemill.schema import COMMON_PRODUCE, TABLE_SCHEMAS
+from quotemill.schema import COMMON_PRODUCE
 from quotemill.sources.archives import read_archive_files
 from quotemill.sources.serving import Database
-from quotemill.sources.sheets import read_sheet_lines, stream_sheets
-from quotemill.sources.tables import save_table
-from quotemill.sources.versioned import VersionedTable
+from quotemill.sources.sheets import enter_new_sheets, read_sheet_lines, stream_sheets
+from quotemill.sources.tables import save_table, stream_files
+from quotemill.sources.versioned import VersionedTable, is_versioned
 from quotemill.streaming.activity import FeedLateness, SearchTrends, UploadSessions
 from quotemill.streaming.alerts import PriceAlerts
 from quotemill.streaming.board import PriceBoard
 from quotemill.streaming.tables import CleanedLayer, DailyPrices, MasterUpsert
 
 PASSWORD_VARIABLE = "QUOTEMILL_DB_PASSWORD"
+SHEET_POLL_SECONDS = 60
 
 # Each streaming job, the kind of table it reads (None for CSV sheets) and the options it takes.
 STREAM_JOBS = {
@@ -37,6 +40,10 @@ STREAM_JOBS = {
 
 _ARCHIVES = "folder of ZIP files, or an archive table whose name ends in .parquet"
 _MASTER_DIR = "folder of the versioned master table"
+_ANY_MASTER = "master table, versioned or plain Parquet"
+_SHEETS = "folder searched for CSV files"
+_FEED = "Parquet table of messages"
+_SECTIONS = "gets one table per section of the report"
 
 
 def _download(spark: SparkSession, args: Namespace) -> None:
@@ -54,23 +61,30 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Turn CSV price sheets into the cleaned layer, the master table and three query tables."""
-    transform.transform_folder(spark, args.input_dir, args.output_dir)
+    transform.transform_folder(spark, args.input_dir, args.output_dir, **_sheet_options(args))
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """List the sheet lines with unusual dates or prices, and what the given formats make of them."""
+    recovered = transform.recover_folder(spark, args.input_dir, **_sheet_options(args))
+    save_table(recovered, f"{args.output_dir}/recovered")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Copy the master table and its query tables into the serving database."""
-    load.publish_layers(spark, args.layer_dir, _database(args))
+    publish = load.publish_master if is_versioned(spark, args.source) else load.publish_layers
+    publish(spark, args.source, _database(args))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Write the dashboard's tables, from a Parquet master table or from the serving database."""
-    quotes = spark.read.parquet(args.master) if args.master else load.fetch_master(spark, _database(args))
+    """Write the dashboard's tables, from a master table or from the serving database."""
+    quotes = master.read_master(spark, args.master) if args.master else load.fetch_master(spark, _database(args))
     report.write_report(spark, report.market_report(quotes, args.keywords, args.search), args.output_dir)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Extract, transform, load and report, resuming at the first unfinished stage."""
-    full_run.archives_to_report(_archives(spark, args.archives), args.work_dir, _database(args))
+    full_run.archives_to_report(_archives(spark, args.archives), args.work_dir, _database(args), args.keywords)
 
 
 def _screen(spark: SparkSession, args: Namespace) -> None:
@@ -98,6 +112,18 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         master.merge_feed(table, feed)
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Merge feed messages into the master table, and carry them on to the database and the report."""
+    table, feed = _stored_master(spark, args), spark.read.parquet(args.feed)
+    full_run.corrections_to_report(table, feed, args.output_dir, _database(args), args.keywords, args.search)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Compact the master table, expire its old versions, and print the folders that can now be deleted."""
+    for folder in master.keep_house(master.open_master(spark, args.master_dir), args.keep):
+        print(folder)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Reload one year of the master table."""
     master.backfill_year(_stored_master(spark, args), spark.read.parquet(args.quotes), args.year)
@@ -108,13 +134,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job_type, table, options = STREAM_JOBS[args.job]
     if "master" in options and not args.master:
         raise SystemExit(f"{args.job} needs --master")
-    values = {"master": spark.read.parquet(args.master) if args.master else None, "period": args.period}
+    values = {"master": master.read_master(spark, args.master) if args.master else None, "period": args.period}
     job = job_type(spark, args.job_dir, **{option: values[option] for option in options})
     if table:
-        stream = spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(args.input_dir)
-    else:
-        stream = stream_sheets(spark, args.input_dir)
-    job.start(stream, args.every).awaitTermination()
+        job.start(stream_files(spark, args.input_dir, table), args.every).awaitTermination()
+        return
+    ledger = f"{args.job_dir}/seen_sheets"
+    query = job.start(stream_sheets(spark, args.input_dir, ledger, **_sheet_options(args)), args.every)
+    while not query.awaitTermination(SHEET_POLL_SECONDS):
+        enter_new_sheets(spark, args.input_dir, ledger)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -127,20 +155,34 @@ def _archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stored_master(spark: SparkSession, args: Namespace) -> VersionedTable:
-    return master.open_master(spark, args.master_dir, spark.read.parquet(args.seed) if args.seed else None)
+    return master.open_master(spark, args.master_dir, master.read_master(spark, args.seed) if args.seed else None)
 
 
 def _database(args: Namespace) -> Database:
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     given = {key: value for key, value in login.items() if value}
-    return Database(args.url, given, args.table_prefix, args.connections)
+    return Database(args.url, given, args.table_prefix, args.readers, args.writers)
 
 
 def _add_database_options(parser: ArgumentParser, sources=None) -> None:
     (sources or parser).add_argument("--url", required=sources is None, help="JDBC URL of the serving database")
     parser.add_argument("--user", help=f"database user; the password is read from ${PASSWORD_VARIABLE}")
     parser.add_argument("--table-prefix", default=Database.table_prefix)
-    parser.add_argument("--connections", type=int, default=Database.connections, help="per table")
+    parser.add_argument("--readers", type=int, default=Database.readers, help="connections that read a table")
+    parser.add_argument("--writers", type=int, default=Database.writers, help="connections that write a table")
+
+
+def _sheet_options(args: Namespace) -> dict:
+    given = {option.name: getattr(args, option.name) for option in fields(SheetOptions)}
+    return {name: value for name, value in given.items() if value is not None}
+
+
+def _add_sheet_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--sep", help="character between fields")
+    parser.add_argument("--encoding")
+    parser.add_argument("--date-format", dest="dateFormat", action="append", help="such as dd/MM/yyyy; repeatable")
+    parser.add_argument("--price-prefix", dest="pricePrefix", action="append", help="such as 'Rs '; repeatable")
+    parser.add_argument("--thousands-sep", dest="thousandsSep")
 
 
 def build_parser() -> ArgumentParser:
@@ -163,32 +205,39 @@ def build_parser() -> ArgumentParser:
     options = command(_extract, archives=_ARCHIVES, output_dir="created if absent")
     options.add_argument("--report-dir", help="gets the listing of files and unreadable archives")
 
-    command(_transform, input_dir="folder searched for CSV files", output_dir="root of the layers")
-    _add_database_options(command(_load, layer_dir="root of the layers"))
-
-    options = command(_report, output_dir="gets one table per section")
-    sources = options.add_mutually_exclusive_group(required=True)
-    sources.add_argument("--master", help="Parquet master table")
-    _add_database_options(options, sources)
-    options.add_argument("--keywords", nargs="+", default=COMMON_PRODUCE, help="select the basket")
-    options.add_argument("--search", help="commodity whose history to add")
-
-    _add_database_options(command(_run, archives=_ARCHIVES, work_dir="gets the layers and the report"))
-
-    options = command(_screen, input_dir="folder searched for CSV files", output_dir="gets both tables")
+    _add_sheet_options(command(_transform, input_dir=_SHEETS, output_dir="root of the layers"))
+    _add_sheet_options(command(_recover, input_dir=_SHEETS, output_dir="gets the table"))
+    _add_database_options(command(_load, source=f"root of the layers, or {_MASTER_DIR}"))
+
+    reporting = command(_report, output_dir=_SECTIONS)
+    sources = reporting.add_mutually_exclusive_group(required=True)
+    sources.add_argument("--master", help=_ANY_MASTER)
+    _add_database_options(reporting, sources)
+    run = command(_run, archives=_ARCHIVES, work_dir="gets the layers and the report")
+    update = command(_update, master_dir=_MASTER_DIR, feed=_FEED, output_dir=_SECTIONS)
+    for options in (run, update):
+        _add_database_options(options)
+    for options in (reporting, run, update):
+        options.add_argument("--keywords", nargs="+", default=COMMON_PRODUCE, help="select the basket")
+    for options in (reporting, update):
+        options.add_argument("--search", help="commodity whose history to add")
+
+    options = command(_screen, input_dir=_SHEETS, output_dir="gets both tables")
     options.add_argument("--by-header", action="store_true", help="find columns by name, not position")
     command(_validate, quotes="Parquet table of raw quotes", output_dir="gets both tables")
     command(_ingest, archives=_ARCHIVES, ledger_dir="holds the ledger and the raw table")
 
-    merge = command(_merge, master_dir=_MASTER_DIR, feed="Parquet table of messages")
+    merge = command(_merge, master_dir=_MASTER_DIR, feed=_FEED)
     merge.add_argument("--daily", help="folder of a daily price table to refresh as well")
     backfill = command(_backfill, master_dir=_MASTER_DIR, quotes="Parquet table of raw quotes")
     backfill.add_argument("year", type=int)
-    for options in (merge, backfill):
+    for options in (merge, update, backfill):
         options.add_argument("--seed", help="Parquet table to start from if there is no master table yet")
+    command(_compact, master_dir=_MASTER_DIR).add_argument("--keep", type=int, default=2, help="versions to keep")
 
     options = command(_stream, job=list(STREAM_JOBS), input_dir="watched folder", job_dir="holds the job's state")
-    options.add_argument("--master", help="Parquet master table")
+    _add_sheet_options(options)
+    options.add_argument("--master", help=_ANY_MASTER)
     options.add_argument("--period", choices=["year", "month", "day"], default="month", help="partition size")
     options.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
 

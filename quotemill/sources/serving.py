@@ -2,14 +2,15 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, FloatType, StringType
 
 from quotemill.functions.prices import nan_to_null
 from quotemill.sources import files
@@ -29,17 +30,18 @@ class ServingError(RuntimeError):
 class Database:
     """Connection settings. `properties` are JDBC options such as `user` and `password`.
 
-    At most `connections` tasks read or write one table at a time, `batch_rows` rows per request.
+    A table is read in about `readers` slices and written by at most `writers` tasks, `batch_rows` rows per request.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_prefix: str = "quotes_"
-    connections: int = 8
+    readers: int = 8
+    writers: int = 8
     batch_rows: int = 10_000
 
     def options(self, **extra) -> dict:
-        sizes = {"numPartitions": self.connections, "batchsize": self.batch_rows, "fetchsize": self.batch_rows}
+        sizes = {"batchsize": self.batch_rows, "fetchsize": self.batch_rows}
         return {"url": self.url, **sizes, **self.properties, **extra}
 
     def table_name(self, table: str) -> str:
@@ -72,60 +74,152 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     local = folder.removeprefix("file:")
     # Derby would otherwise drop its log into the current directory.
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{local}/derby.log")
-    return Database(f"jdbc:derby:{local}/serving;create=true")
+    # Several writers to one Derby table only wait for each other.
+    return Database(f"jdbc:derby:{local}/serving;create=true", writers=1)
 
 
-def ensure_table(rows: DataFrame, database: Database, table: str) -> None:
-    """Create an empty table with the columns of `rows`, unless the table exists."""
-    options = database.options(dbtable=database.table_name(table))
-    rows.limit(0).write.format("jdbc").options(**options).mode("ignore").save()
+def ensure_table(rows: DataFrame, database: Database, table: str) -> bool:
+    """Create an empty table with the columns of `rows`, unless the table exists. Returns whether it is new."""
+    name = database.table_name(table)
+    try:
+        _load(rows.sparkSession, database, table, dbtable=name)
+    except ServingError:
+        rows.limit(0).write.format("jdbc").options(**database.options(dbtable=name)).mode("ignore").save()
+        return True
+    return False
 
 
 def replace_contents(rows: DataFrame, database: Database, table: str) -> int:
-    """Empty a table, keeping its definition, fill it with `rows` and return their number.
+    """Empty a table, keeping its definition, fill it with the stored `rows` and return their number.
 
-    NaN is stored as null, since not every database accepts it. Each task commits on its own, so one that
-    is lost just after its commit inserts its rows twice when retried. The row count exposes that, and the
-    table is then filled again.
+    NaN is stored as null, since not every database accepts it. Each task writes a range of dates and commits on
+    its own, so one that is lost just after its commit inserts its rows twice when retried. The row count exposes
+    that, and just the dates whose counts are off are then written again. A table without dates is redone whole.
     """
+    spark, name = rows.sparkSession, database.table_name(table)
     fractional = [column.name for column in rows.schema if isinstance(column.dataType, FloatType | DoubleType)]
     storable = rows.withColumns({column: nan_to_null(column) for column in fractional})
-    options = database.options(dbtable=database.table_name(table), truncate=True)
+    dated = "date" in rows.columns
+
+    def write(part: DataFrame, mode: str) -> None:
+        if dated and database.writers > 1:
+            part = part.repartitionByRange(database.writers, "date", F.xxhash64(*rows.columns))
+        options = database.options(dbtable=name, truncate=True, numPartitions=database.writers)
+        part.write.format("jdbc").options(**options).mode(mode).save()
+
+    def rewrite_wrong_dates() -> None:
+        column = _cutting_expressions(spark, database, table)[0]
+        counts = set(map(tuple, rows.groupBy("date").count().collect()))
+        wrong = {day for day, _ in counts ^ set(_counts_by(spark, database, table, column))}
+        _execute(spark, database, [f"DELETE FROM {name} WHERE {_equals(column, day)}" for day in wrong])
+        write(storable.where(F.col("date").isin(wrong - {None}) | (F.isnull("date") & (None in wrong))), "append")
+
     expected = rows.count()
-    for _ in range(WRITE_ATTEMPTS):
-        storable.write.format("jdbc").options(**options).mode("overwrite").save()
-        stored = count_rows(rows.sparkSession, database, table)
+    for attempt in range(WRITE_ATTEMPTS):
+        if attempt and dated:
+            rewrite_wrong_dates()
+        else:
+            write(storable, "overwrite")
+        stored = count_rows(spark, database, table)
         if stored == expected:
             return stored
         log.warning("Table %s holds %d rows instead of %d", table, stored, expected)
     raise ServingError(f"Table {table} holds {stored} rows instead of {expected} after {WRITE_ATTEMPTS} writes")
 
 
+def index_dates(spark: SparkSession, database: Database, table: str) -> None:
+    """Index a new table's `date`, so that each reader of a range need not scan all of it."""
+    name = database.table_name(table)
+    index = f"{name.rpartition('.')[2]}_dates"
+    _execute(spark, database, [f"CREATE INDEX {index} ON {name} ({_quoted(spark, database, 'date')})"])
+
+
 def count_rows(spark: SparkSession, database: Database, table: str) -> int:
     """The number of rows in a table, counted by the database."""
     query = f"SELECT COUNT(*) AS row_total FROM {database.table_name(table)}"
     return int(_load(spark, database, table, query=query).first()[0])
 
 
-def read_serving_table(
-    spark: SparkSession, database: Database, table: str, bounds: tuple[date, date] | None = None
-) -> DataFrame:
-    """Read a whole table; one with a `date` column is read as one date range per connection.
+def read_serving_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """Read a whole table in slices of about equal size, which the database's own counts mark out.
 
-    `bounds` only place the cuts between the ranges and default to the table's own first and last date.
-    Undated rows and rows outside the bounds are read too.
+    Slices are ranges of dates. A date that outweighs a slice, and a table without dates, is cut by the lengths of
+    its texts, which every database can compare. Together the slices cover all values, null included.
     """
-    name = database.table_name(table)
-    whole = _load(spark, database, table, dbtable=name)
-    column = next((column for column in whole.columns if column.lower() == "date"), None)
-    if column is None:
-        return whole
-    extremes = f'SELECT MIN("{column}") AS first_day, MAX("{column}") AS last_day FROM {name}'
-    first, last = bounds or _load(spark, database, table, query=extremes).first()
-    if first is None:
-        return whole
-    ranges = {"partitionColumn": column, "lowerBound": str(first), "upperBound": str(last)}
-    return _load(spark, database, table, dbtable=name, **ranges)
+
+    def slices(within: str, expressions: Sequence[str], share: float | None) -> Iterator[str]:
+        cut, *finer = expressions
+        counts = _counts_by(spark, database, table, cut, within)
+        share = share or sum(count for _, count in counts) / database.readers
+        above, held = "1 = 1", 0
+        for index, (value, count) in enumerate(counts):
+            held += count
+            following = counts[index + 1][1] if index + 1 < len(counts) else None
+            if following is None or held + following / 2 > share or following > share:
+                up_to = "1 = 1" if following is None else _at_most(cut, value)
+                condition = f"{within} AND {above} AND ({up_to})"
+                yield from slices(condition, finer, share) if held > 1.5 * share and finer else [condition]
+                above, held = _above(cut, value), 0
+
+    expressions = _cutting_expressions(spark, database, table)
+    predicates = list(slices("1 = 1", expressions, None)) if expressions and database.readers > 1 else []
+    properties = {key: str(value) for key, value in database.options().items()}
+    return spark.read.jdbc(database.url, database.table_name(table), predicates=predicates or None, properties=properties)
+
+
+def _cutting_expressions(spark: SparkSession, database: Database, table: str) -> list[str]:
+    """The table's dates, and then the lengths of its texts, in the database's SQL."""
+    schema = _load(spark, database, table, dbtable=database.table_name(table)).schema
+    dates, texts = (
+        [_quoted(spark, database, column.name) for column in schema if isinstance(column.dataType, kind)]
+        for kind in (DateType, StringType)
+    )
+    return dates + [f"{{fn LENGTH({column})}}" for column in texts]
+
+
+def _counts_by(spark: SparkSession, database: Database, table: str, value: str, within: str = "1 = 1") -> list[tuple]:
+    """The number of rows for each date or length, ascending with null first."""
+    values = f"SELECT {value} AS cut FROM {database.table_name(table)} WHERE {within}"
+    counts = _load(spark, database, table, query=f"SELECT cut, COUNT(*) AS row_total FROM ({values}) cuts GROUP BY cut")
+    return sorted(((cut, int(count)) for cut, count in counts.collect()), key=lambda row: (row[0] is not None, row[0]))
+
+
+def _literal(value: date | int) -> str:
+    return f"{{d '{value.isoformat()}'}}" if isinstance(value, date) else str(value)
+
+
+def _equals(expression: str, value: date | None) -> str:
+    return f"{expression} IS NULL" if value is None else f"{expression} = {_literal(value)}"
+
+
+def _at_most(expression: str, value: date | int | None) -> str:
+    return f"{expression} IS NULL" + ("" if value is None else f" OR {expression} <= {_literal(value)}")
+
+
+def _above(expression: str, value: date | int | None) -> str:
+    return f"{expression} IS NOT NULL" if value is None else f"{expression} > {_literal(value)}"
+
+
+def _dialect(spark: SparkSession, database: Database):
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+
+
+def _quoted(spark: SparkSession, database: Database, column: str) -> str:
+    return _dialect(spark, database).quoteIdentifier(column)
+
+
+def _execute(spark: SparkSession, database: Database, statements: Sequence[str]) -> None:
+    """Run statements that Spark's writer has no mode for, over a connection made the way its own are."""
+    jvm = spark._jvm
+    settings = jvm.PythonUtils.toScalaMap({key: str(value) for key, value in database.options(dbtable="none").items()})
+    options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+    connection = _dialect(spark, database).createConnectionFactory(options).apply(-1)
+    try:
+        runner = connection.createStatement()
+        for statement in statements:
+            runner.executeUpdate(statement)
+    finally:
+        connection.close()
 
 
 def _load(spark: SparkSession, database: Database, table: str, **options) -> DataFrame:

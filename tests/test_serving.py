@@ -1,10 +1,13 @@
 """The load job and the whole run, against a database embedded in Spark's own process."""
 
+import math
 from dataclasses import replace
+from datetime import timedelta
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from quotemill.plans import extract, load, report, transform
 from quotemill.plans.full_run import archives_to_report
@@ -26,6 +29,8 @@ from tests.support import (
     zipped,
 )
 
+DAYS = [day("2024-01-01") + timedelta(days=number) for number in range(40)]
+
 
 def test_publishing_again_replaces_the_rows_and_keeps_an_existing_table(spark, quotes, database, tmp_path):
     wider = quotes(quote()).selectExpr("*", "cast(NULL AS int) AS audit_mark")
@@ -59,26 +64,43 @@ def test_an_unreachable_database_fails_clearly(spark, tmp_path):
         load.fetch_master(spark, Database(f"jdbc:derby:{tmp_path}/absent"))
 
 
-def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, quotes, database):
-    save, saves = DataFrameWriter.save, []
+def test_an_infinite_price_that_the_database_refuses_fails_the_job(spark, quotes, database, tmp_path):
+    transform.build_layers(quotes(quote(average=math.inf)), str(tmp_path))
+    with pytest.raises(Exception, match="outside the range"):
+        load.publish_layers(spark, str(tmp_path), database)
+
+
+@pytest.mark.parametrize("columns, redone", [(["name", "date"], 3), (["name"], 41)])
+def test_a_task_that_committed_twice_has_only_its_dates_redone(spark, quotes, database, columns, redone):
+    source = quotes(quote(on=None), *(quote(on=on) for on in DAYS))
+    doubled, rows = source.where("date IS NULL OR date < '2024-01-03'").select(*columns), source.select(*columns)
+    save, written = DataFrameWriter.save, []
 
-    def save_twice_at_first(writer):
+    def save_with_a_retried_task(writer):
         save(writer)
-        if not saves:
-            save(writer.mode("append"))
-        saves.append(writer)
+        if not written:
+            save(doubled.write.format("jdbc").options(**database.options(dbtable="quotes_master")).mode("append"))
+        written.append(writer._df.count())
 
-    with mock.patch.object(DataFrameWriter, "save", save_twice_at_first):
-        replace_contents(quotes(quote()), database, "master")
-    assert len(saves) == 2 and count_rows(spark, database, "master") == 1
+    with mock.patch.object(DataFrameWriter, "save", save_with_a_retried_task):
+        replace_contents(rows, replace(database, writers=4), "master")
+    assert written == [41, redone] and count_rows(spark, database, "master") == 41
+    assert_rows(read_serving_table(spark, database, "master"), rows)
 
 
-@pytest.mark.parametrize("connections, bounds", [(1, None), (5, None), (3, (day("2022-01-01"), day("2022-02-01")))])
-def test_date_ranges_do_not_change_what_is_read(spark, quotes, database, connections, bounds):
-    rows = [quote(on=on) for on in (None, "2020-01-01", "2022-01-01", "2022-01-11", "2022-02-01", "2025-01-01")]
-    replace_contents(quotes(*rows), database, "master")
-    read = read_serving_table(spark, replace(database, connections=connections), "master", bounds)
-    assert read.rdd.getNumPartitions() == connections
+@pytest.mark.parametrize(
+    "dates",
+    [[*DAYS * 3, None, day("9999-12-31"), day("0001-01-01")], [*DAYS, *DAYS[:1] * 40, *[None] * 40], None],
+    ids=["stray years", "heavy dates", "no date column"],
+)
+@pytest.mark.parametrize("readers", [1, 8])
+def test_no_reader_gets_more_than_twice_its_share(spark, quotes, database, dates, readers):
+    rows = quotes(*(quote("x" * (number % 23), on) for number, on in enumerate(dates or DAYS * 3)))
+    rows = rows if dates else rows.drop("date")
+    replace_contents(rows, database, "master")
+    read = read_serving_table(spark, replace(database, readers=readers), "master")
+    sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * sum(sizes) / readers
     assert_rows(read, rows)
 
 
@@ -115,3 +137,10 @@ def test_a_failed_stage_stops_the_run_and_a_restart_resumes_there(table, databas
             trends = archives_to_report(download(1, "Okra"), work_dir, database)
     assert_rows(trends, [(2024, "Okra", 2.0, 3.0, 1.0)])
     assert_rows(archives_to_report(download(2, "Onion"), work_dir, database), [(2024, "Onion", 2.0, 3.0, 1.0)])
+
+    elsewhere = replace(database, table_prefix="other_")
+    with mock.patch.object(transform, "build_layers", side_effect=AssertionError):
+        archives_to_report(download(2, "Onion"), work_dir, elsewhere)
+        assert count_rows(trends.sparkSession, elsewhere, "master") == 1
+        with mock.patch.object(load, "publish_layers", side_effect=AssertionError):
+            assert archives_to_report(download(2, "Onion"), work_dir, elsewhere, ["Kale"]).isEmpty()
