@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import month_index, month_start
-from quotemill.operators.joins import broadcast_if_small, lookup
+from quotemill.operators.joins import broadcast_if_small, lookup, measured_bytes
 from quotemill.operators.selection import (
     commodity_names,
     having,
@@ -65,9 +65,20 @@ def _summary() -> list[Column]:
     return [F.count("name").cast("int").alias("name_count"), commodities.alias("commodities")]
 
 
-def basket_summary(quotes: DataFrame, keywords: Iterable[str] = COMMON_PRODUCE) -> DataFrame:
-    """One row with the number of names that a single list of keywords selects, and those names as a text."""
+def basket_availability(quotes: DataFrame, keywords: Iterable[str] = COMMON_PRODUCE) -> DataFrame:
+    """Each name that a single list of keywords selects, with its number of quotes and its last date."""
+    names = quotes.groupBy("name").agg(F.count("*").alias("quote_count"), F.max("date").alias("last_date"))
+    return matching_keywords(pin(names), keywords)
+
+
+def basket_summary(quotes: DataFrame, keywords: Iterable[str] = COMMON_PRODUCE, max_bytes: int = 4 << 20) -> DataFrame:
+    """One row with the number of names that a single list of keywords selects, and those names as a text.
+
+    The names are measured before one task gathers them. A basket beyond `max_bytes` is refused, never shortened.
+    """
     names = matching_keywords(pin(commodity_names(quotes)), keywords)
+    if (size := measured_bytes(names)) > max_bytes:
+        raise ValueError(f"The basket's names take {size} bytes, too many for one text; use narrower keywords")
     return names.agg(*_summary())
 
 

@@ -10,23 +10,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.budgets import affordable_ingredients, budget_requests
+from quotemill.operators.baskets import basket_summary
+from quotemill.operators.budgets import budget_requests
 from quotemill.operators.joins import lookup
-from quotemill.operators.selection import having
 from quotemill.schema import COMMON_PRODUCE
-from quotemill.workspace import pin
+from quotemill.sources.chat import session_client
 
 log = logging.getLogger(__name__)
 
 MODEL_SETTING = "spark.quotemill.recipeModel"
 
 PROMPT = (
-    "A home cook in Nepal can spend %d rupees. This week that is enough for this market produce: %s. "
-    "Propose one everyday Nepali dish made from some of it. Give its name, the ingredients with rough "
-    "prices, short cooking steps and the total cost."
+    "A home cook in Nepal can spend %d rupees. The market offers this produce: %s. "
+    "Propose one everyday Nepali dish that is made from some of it and stays within the budget. Give its name, "
+    "the ingredients with rough prices, short cooking steps and the total cost."
 )
 FALLBACK_RECIPE = (
-    "Market tarkari. Choose three or four of these, which fit a budget of %d rupees: %s. Fry spices in oil, "
+    "Market tarkari. For %d rupees, buy small amounts of three or four of these: %s. Fry spices in oil, "
     "add the chopped produce, firmest first, simmer with salt and a little water, and serve with rice."
 )
 
@@ -52,9 +52,10 @@ class RecipeModel:
 
 
 def session_model(spark: SparkSession) -> RecipeModel | None:
-    """The model whose function the setting `spark.quotemill.recipeModel` names as 'module:function'."""
+    """The function that `spark.quotemill.recipeModel` names as 'module:function', or the session's chat endpoint."""
     name = spark.conf.get(MODEL_SETTING, None)
-    return RecipeModel(pkgutil.resolve_name(name)) if name else None
+    complete = pkgutil.resolve_name(name) if name else session_client(spark)
+    return complete and RecipeModel(complete)
 
 
 def suggest_recipes(
@@ -62,33 +63,30 @@ def suggest_recipes(
 ) -> DataFrame:
     """One row per request with a valid budget: the `prompt`, the `recipe` and its `source`.
 
-    The prompt offers the basket produce that the budget buys in the week of the request. Each distinct
-    prompt is sent once and the answers are pinned, so reading the result costs no further calls. `source`
-    is 'model', or 'fallback' for a fixed recipe when there is no model or it fails, or 'none' when the
-    budget buys nothing.
+    The prompt offers the whole basket, so it differs only by budget. Each distinct one is sent once and the
+    answers are pinned, so reading the result costs no further calls. `source` is 'model', or 'fallback' for a
+    fixed recipe when there is no model or it fails.
     """
-    stocked = F.col("chosen_count") > 0
-
-    def filled_in(template: str) -> Column:
-        return F.when(stocked, F.format_string(template, "budget", "ingredients"))
-
-    shopping = affordable_ingredients(master, budget_requests(requests), keywords)
-    asked = shopping.withColumn("prompt", filled_in(PROMPT))
+    basket = F.lit(basket_summary(master, keywords).first().commodities or "whatever is in season")
+    budgets, prompt = budget_requests(requests), F.format_string(PROMPT, "budget", basket)
     if model is None:
         log.warning("No recipe model is set, so every request gets the fallback recipe")
-        answered = asked.withColumn("answer", F.lit(None))
+        answered = budgets.withColumn("answer", F.lit(None))
     else:
-        asked = pin(asked)
-        answered = asked.join(lookup(_answers(asked, model)), "prompt", "left")
-    source = F.when(F.col("answer").isNotNull(), "model").when(stocked, "fallback").otherwise("none")
-    recipe = F.coalesce("answer", filled_in(FALLBACK_RECIPE))
-    return answered.select("request_id", "budget", "prompt", recipe.alias("recipe"), source.alias("source"))
+        answered = budgets.join(lookup(_answers(budgets, prompt, model)), "budget")
+    return answered.select(
+        "request_id",
+        "budget",
+        prompt.alias("prompt"),
+        F.coalesce("answer", F.format_string(FALLBACK_RECIPE, "budget", basket)).alias("recipe"),
+        F.when(F.isnull("answer"), "fallback").otherwise("model").alias("source"),
+    )
 
 
-def _answers(asked: DataFrame, model: RecipeModel) -> DataFrame:
+def _answers(budgets: DataFrame, prompt: Column, model: RecipeModel) -> DataFrame:
     @F.pandas_udf("string")
     def answer(prompts: pd.Series) -> pd.Series:
         return prompts.map(model.answer)
 
-    prompts = having(asked, "prompt").select("prompt").distinct().repartition(model.concurrent_calls, "prompt")
-    return prompts.withColumn("answer", answer.asNondeterministic()("prompt"))
+    amounts = budgets.select("budget").distinct().repartition(model.concurrent_calls, "budget")
+    return amounts.withColumn("answer", answer.asNondeterministic()(prompt))

@@ -18,13 +18,12 @@ def _quotes_and_keywords(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def common_produce_basket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that the dashboard's default keywords select, as one text."""
-    return baskets.basket_summary(read_table(spark, data_dir, "master_quotes"))
+    """The names that the dashboard's default keywords select, with how often and how lately each was quoted."""
+    return baskets.basket_availability(read_table(spark, data_dir, "master_quotes"))
 
 
 COMMON_PRODUCE_BASKET_SQL = f"""
-    SELECT count(*)::INTEGER AS name_count, coalesce(string_agg(name, ', ' ORDER BY name), '') AS commodities
-    FROM (SELECT DISTINCT name FROM master_quotes WHERE {IS_PRODUCE})
+    SELECT name, count(*) AS quote_count, max(date) AS last_date FROM master_quotes WHERE {IS_PRODUCE} GROUP BY name
 """
 
 

@@ -18,7 +18,7 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
-PUBLISHING = ("publish_serving_tables", "scan_serving_master")
+PUBLISHING = ("publish_serving_tables", "scan_serving_master", "corrections_to_report")
 
 
 def run_selected(request, spark, data_dir_of: Callable[[str], str]) -> dict[str, Future]:
@@ -38,8 +38,8 @@ def run_selected(request, spark, data_dir_of: Callable[[str], str]) -> dict[str,
 
 @pytest.fixture(scope="module")
 def awkward_dir_of(awkward_dir, tmp_path_factory):
-    master = without_infinities(table_rows(awkward_dir, "master_quotes"))
-    storable_dir = write_tables(tmp_path_factory.mktemp("storable"), master_quotes=master)
+    finite = {table: without_infinities(table_rows(awkward_dir, table)) for table in ("master_quotes", "quote_feed")}
+    storable_dir = write_tables(tmp_path_factory.mktemp("storable"), **finite)
     return lambda name: storable_dir if name in PUBLISHING else awkward_dir
 
 
@@ -76,4 +76,4 @@ def test_on_awkward_tables_by_the_paths_for_huge_ones(awkward_runs, awkward_dir_
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(empty_runs, name):
     rows, _ = empty_runs[name].result()
-    assert rows_of(rows) == ([(0, "")] if name == "common_produce_basket" else [])
+    assert rows_of(rows) == []

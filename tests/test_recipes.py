@@ -1,12 +1,18 @@
 """The language models here are stand-ins made up for the tests; nothing leaves the machine."""
 
+import io
+import json
 import uuid
+from dataclasses import replace
+from unittest import mock
 
 import pytest
 
+from quotemill.operators.baskets import basket_summary
 from quotemill.operators.budgets import budget_requests
-from quotemill.plans.recipes import MODEL_SETTING, RecipeModel, suggest_recipes
+from quotemill.plans.recipes import MODEL_SETTING, RecipeModel, session_model, suggest_recipes
 from quotemill.queries import requests as request_queries
+from quotemill.sources import chat
 from tests.support import assert_rows, configured, quote, request
 
 
@@ -26,37 +32,54 @@ def test_invalid_budgets_are_counted_once_each(requests, caplog):
     assert "2 recipe requests have no valid budget" in caplog.text
 
 
-def test_each_distinct_prompt_is_sent_once(master, requests, tmp_path):
+def test_every_request_is_offered_the_whole_basket_and_each_prompt_is_sent_once(master, requests, tmp_path):
     def complete(prompt: str) -> str:
         (tmp_path / uuid.uuid4().hex).touch()
-        return "Garlic soup" if "Onion, Garlic." in prompt else "Onion soup"
+        return "Garlic soup" if "produce: Garlic, Onion." in prompt else "Something else"
 
     recipes = suggest_recipes(master, requests, RecipeModel(complete))
     for _ in range(2):
-        assert_rows(
-            recipes.select("request_id", "recipe", "source"),
-            [(0, None, "none"), (1, "Onion soup", "model"), (2, "Onion soup", "model"), (3, "Garlic soup", "model")],
-        )
-    assert len(list(tmp_path.iterdir())) == 2
+        assert_rows(recipes.select("request_id", "recipe", "source"), [(n, "Garlic soup", "model") for n in range(4)])
+    assert len(list(tmp_path.iterdir())) == 3
 
 
 def test_a_failing_model_is_retried_and_then_replaced_by_the_fallback(master, requests, tmp_path):
     def complete(prompt: str) -> str:
-        if "Garlic" in prompt and (tmp_path / "tried").exists():
+        if "160" in prompt and (tmp_path / "tried").exists():
             return "Garlic soup"
-        if "Garlic" in prompt:
+        if "160" in prompt:
             (tmp_path / "tried").touch()
         raise TimeoutError
 
-    recipes = suggest_recipes(master, requests, RecipeModel(complete, retry_seconds=0)).orderBy("request_id")
-    assert [row.source for row in recipes.collect()] == ["none", "fallback", "fallback", "model"]
-    assert "100 rupees: Onion." in recipes.collect()[1].recipe
+    recipes = suggest_recipes(master, requests, RecipeModel(complete, retry_seconds=0)).orderBy("request_id").collect()
+    assert [row.source for row in recipes] == ["fallback", "fallback", "fallback", "model"]
+    assert "For 50 rupees" in recipes[0].recipe and "Garlic, Onion." in recipes[0].recipe
+
+
+def test_a_basket_too_large_for_one_text_is_refused(master):
+    with pytest.raises(ValueError, match="narrower keywords"):
+        basket_summary(master, max_bytes=50)
 
 
 def test_the_session_names_the_model(spark, awkward_dir):
     without_model = request_queries.recipe_suggestions(spark, awkward_dir).collect()
-    assert {row.source for row in without_model} == {"fallback", "none"}
+    assert {row.source for row in without_model} == {"fallback"} and all(row.recipe for row in without_model)
     with configured(spark, {MODEL_SETTING: "builtins:str.upper"}):
         recipes = request_queries.recipe_suggestions(spark, awkward_dir)
-    expected = [(row.request_id, row.prompt and row.prompt.upper()) for row in without_model]
-    assert_rows(recipes.select("request_id", "recipe"), expected)
+    assert_rows(recipes.select("request_id", "recipe"), [(row.request_id, row.prompt.upper()) for row in without_model])
+
+
+@pytest.mark.parametrize("failures, expected", [(0, "Dal bhat"), (2, "Dal bhat"), (3, None)])
+def test_the_chat_client_follows_the_settings(spark, failures, expected):
+    # The address, the key and the model's answer are made up for the test.
+    given = {"endpoint": "https://chat.example/v1", "secretKey": "not-a-secret", "temperature": "0", "maxTokens": "99"}
+    with configured(spark, {chat.SETTINGS_PREFIX + key: value for key, value in given.items()}):
+        model = replace(session_model(spark), retry_seconds=0)
+    answer = io.BytesIO(json.dumps({"choices": [{"message": {"content": "Dal bhat"}}]}).encode())
+    with mock.patch.object(chat.request, "urlopen", side_effect=[*[TimeoutError] * failures, answer]) as transport:
+        assert model.answer("Lunch?") == expected
+    (sent,) = transport.call_args.args
+    assert (sent.full_url, sent.get_header("Authorization")) == (given["endpoint"], "Bearer not-a-secret")
+    messages = [{"role": "user", "content": "Lunch?"}]
+    assert json.loads(sent.data) == {"messages": messages, "temperature": 0, "max_tokens": 99}
+    assert "not-a-secret" not in repr(model)
