@@ -8,7 +8,7 @@ from quotemill.models.least_squares import Fit, fit_effects
 from quotemill.operators.selection import priced
 
 
-def location_price_levels(quotes: DataFrame, max_iterations: int = 1_000) -> Fit:
+def location_price_levels(quotes: DataFrame, max_iterations: int | None = None) -> Fit:
     """One `price_level` per location, comparable even if locations sell different things at different times.
 
     This is the country-product-dummy method: the mean log price of an item (a label in one month) at a

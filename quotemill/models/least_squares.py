@@ -4,25 +4,21 @@
 
 There may be billions of groups, so their effects are eliminated rather than solved for. What is left is
 the system (A - U'U + penalty I) x = b over the factor levels, called terms: A holds the weight that two
-terms share in cells, and U has a row of loadings per group. A small system is summed up by the tasks and
-solved directly. A large one stays distributed and is solved by conjugate gradients.
+terms share in cells, and U has a row of loadings per group. Whatever its size, the system stays in tables and is
+solved by conjugate gradients.
 """
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import product
+from collections.abc import Sequence
+from itertools import count, product
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import broadcast_if_small, lookup
+from quotemill.operators.joins import broadcast_within_limit, lookup, measured_bytes
 from quotemill.operators.selection import having
-from quotemill.settings import DIRECT_SOLVE_EFFECTS
 from quotemill.workspace import pin
 
 log = logging.getLogger(__name__)
@@ -30,17 +26,15 @@ log = logging.getLogger(__name__)
 # A fit has converged when the effects' mean imbalance, in units of the value, is below this.
 TOLERANCE = 1e-10
 
-# A smaller eigenvalue of the scaled system is the floating-point residue of a zero: the data leave it open.
-_LEAST_EIGENVALUE = 1e-10
 
-_GROUPS_AT_ONCE = 1_024
+class NotConverged(ArithmeticError):
+    """A fit that could not reach the tolerance. No effects are returned from it."""
 
 
 class Fit(NamedTuple):
-    """Fitted rows, whether the solver converged, and its iterations (0 for a direct solution)."""
+    """The rows of a fit that has converged, and the iterations that it took."""
 
     rows: DataFrame
-    converged: bool
     iterations: int
 
 
@@ -58,23 +52,20 @@ def fit_effects(
     groups: Sequence[str],
     factors: Sequence[str],
     penalty: float = 0.0,
-    max_iterations: int = 1_000,
+    max_iterations: int | None = None,
 ) -> Fit:
     """Fit cells that have a `weight` and a `value`, and give (factor, level, weight, effect) rows.
 
     A null level has no effect. `penalty` times the squared factor effects is added to the squared errors.
     Where the data leave effects open, those with the least weighted sum of squares are chosen, so levels
     that are connected through shared groups average to zero.
+
+    In exact arithmetic the solver needs at most one iteration per term. It raises `NotConverged` after many times
+    that, or after `max_iterations` if given.
     """
     system = _normal_equations(pin(cells), groups, factors, penalty)
-    if system.terms.count() <= DIRECT_SOLVE_EFFECTS.get(cells.sparkSession):
-        fit = _solve_directly(system)
-    else:
-        fit = _solve_iteratively(system, max_iterations)
-    if fit.converged:
-        log.info("The effects of %s converged after %d iterations", ", ".join(factors), fit.iterations)
-    else:
-        log.warning("The effects of %s did not converge in %d iterations", ", ".join(factors), fit.iterations)
+    fit = _conjugate_gradients(system, max_iterations or 100 + 10 * system.terms.count())
+    log.info("The effects of %s converged after %d iterations", ", ".join(factors), fit.iterations)
     parts = F.split("term", "=", 2)
     return fit._replace(rows=fit.rows.select(parts[0].alias("factor"), parts[1].alias("level"), "weight", "effect"))
 
@@ -98,80 +89,45 @@ def _normal_equations(cells: DataFrame, groups: Sequence[str], factors: Sequence
     terms = pin(loadings.groupBy("term").agg(F.sum(weight).alias("weight"), F.sum("target").alias("target")))
     together = [F.struct(one.alias("term"), other.alias("other")) for one, other in product(cell_terms, repeat=2)]
     shared = having(cells.select(weight, F.inline(F.array(*together))), "term", "other")
-    overlaps = shared.groupBy("term", "other").agg(F.sum(weight).alias("overlap"))
+    overlaps = pin(shared.groupBy("term", "other").agg(F.sum(weight).alias("overlap")))
     return _System(terms, overlaps, loadings.select("group", "term", "loading"), penalty)
 
 
-def _solve_directly(system: _System) -> Fit:
-    """Let the tasks sum up the matrix. All that is collected or broadcast is bounded by the number of terms."""
-    spark = system.terms.sparkSession
-    terms = system.terms.toArrow().sort_by("term")
-    size = len(terms)
-    positions = F.broadcast(spark.createDataFrame(terms.select(["term"]).append_column("row", [np.arange(size)])))
-
-    overlaps = system.overlaps.join(positions, "term").join(positions.toDF("other", "column"), "other")
-    by_group = system.loadings.join(positions, "term").groupBy("group")
-    absorbed = by_group.agg(F.collect_list(F.struct("row", "loading")).alias("entries")).drop("group")
-    absorbed = absorbed.mapInArrow(partial(_negated_gram, size), "row long, column long, part double")
-    parts = absorbed.union(overlaps.select("row", "column", "overlap"))
-    entries = parts.groupBy("row", "column").agg(F.sum("part").alias("entry")).toArrow()
-
-    matrix = system.penalty * np.eye(size)
-    matrix[entries["row"].to_numpy(), entries["column"].to_numpy()] += entries["entry"].to_numpy()
-    # Scaled by the weights, the shortest solution is the one with the least weighted sum of squares.
-    scale = np.sqrt(terms["weight"].to_numpy() + system.penalty)
-    scaled, target = matrix / np.outer(scale, scale), terms["target"].to_numpy() / scale
-    eigenvalues, basis = np.linalg.eigh(scaled)
-    determined = eigenvalues > _LEAST_EIGENVALUE
-    solution = basis[:, determined] @ (target @ basis[:, determined] / eigenvalues[determined])
-    converged = np.linalg.norm(scaled @ solution - target) <= TOLERANCE * np.linalg.norm(scale)
-    return Fit(spark.createDataFrame(terms.append_column("effect", [solution / scale])), bool(converged), 0)
-
-
-def _negated_gram(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of -U'U, as its non-zero entries."""
-    gram = np.zeros((size, size))
-    for batch in batches:
-        for start in range(0, len(batch), _GROUPS_AT_ONCE):
-            groups = batch["entries"].slice(start, _GROUPS_AT_ONCE)
-            position, loading = (field.to_numpy() for field in groups.flatten().flatten())
-            dense = np.zeros((len(groups), size))
-            dense[np.repeat(np.arange(len(groups)), groups.value_lengths()), position] = loading
-            gram -= dense.T @ dense
-    row, column = np.nonzero(gram)
-    yield pa.record_batch({"row": row, "column": column, "part": gram[row, column]})
-
-
-def _solve_iteratively(system: _System, max_iterations: int) -> Fit:
-    """Conjugate gradients from zero, preconditioned by the weights, which keeps open effects centred."""
-    system = system._replace(overlaps=pin(system.overlaps))
-    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
+def _conjugate_gradients(system: _System, max_iterations: int) -> Fit:
+    """Iterate from zero, preconditioned by the weights, which keeps open effects centred."""
+    effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
     diagonal = F.col("weight") + system.penalty
-    imbalance = F.sum(residual * residual / diagonal)
+    # The two vectors that each iteration joins keep their keys, so they are measured once.
+    term_bytes = measured_bytes(system.terms)
+    group_bytes = measured_bytes(system.loadings.groupBy("group").count())
 
     state = system.terms.withColumnRenamed("target", "residual")
     state = state.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
-    left, total_weight = state.agg(imbalance, F.sum(diagonal)).first()
-    iterations = 0
-    while not (converged := math.sqrt(left / total_weight) <= TOLERANCE) and iterations < max_iterations:
-        state = pin(_with_product(system, state))
-        step = left / state.agg(F.sum(direction * F.col("product"))).first()[0]
-        state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * F.col("product")})
-        before, left = left, state.agg(imbalance).first()[0]
-        state = state.withColumn("direction", residual / diagonal + left / before * direction).drop("product")
-        iterations += 1
-    return Fit(state, converged, iterations)
-
-
-def _with_product(system: _System, state: DataFrame) -> DataFrame:
+    squares = [F.sum(one * other / diagonal) for one, other in ((residual, residual), (residual, image), (image, image))]
+    for iterations in count():
+        state = pin(_with_image(system, state, term_bytes, group_bytes))
+        sums = state.agg(*squares, F.sum(direction * image), F.sum(diagonal)).first()
+        imbalance, mixed, image_square, curvature, total_weight = sums
+        if not imbalance or math.sqrt(imbalance / total_weight) <= TOLERANCE:
+            return Fit(state, iterations)
+        if iterations == max_iterations or not curvature > 0:
+            raise NotConverged(f"The effects did not converge in {iterations} iterations")
+        step = imbalance / curvature
+        remaining = max(imbalance - 2 * step * mixed + step**2 * image_square, 0)
+        state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
+        state = state.withColumn("direction", residual / diagonal + remaining / imbalance * direction).drop("image")
+
+
+def _with_image(system: _System, state: DataFrame, term_bytes: int, group_bytes: int) -> DataFrame:
     """Add the system's matrix times the `direction` vector."""
     direction, loading = F.col("direction"), F.col("loading")
-    vector = broadcast_if_small(state.select("term", "direction"))
+    vector = broadcast_within_limit(state.select("term", "direction"), term_bytes)
     by_group = system.loadings.join(vector, "term").groupBy("group")
-    projections = lookup(by_group.agg(F.sum(loading * direction).alias("projection")))
+    projections = broadcast_within_limit(by_group.agg(F.sum(loading * direction).alias("projection")), group_bytes)
     absorbed = system.loadings.join(projections, "group").select("term", (-loading * F.col("projection")).alias("part"))
     partners = system.overlaps.join(vector.toDF("other", "direction"), "other")
     shared = partners.select("term", F.col("overlap") * direction)
-    penalised = state.select("term", system.penalty * direction)
-    products = absorbed.union(shared).union(penalised).groupBy("term").agg(F.sum("part").alias("product"))
-    return state.join(products, "term")
+    penalised = state.withColumn("part", system.penalty * direction)
+    carried = [F.max(column).alias(column) for column in state.columns if column != "term"]
+    parts = penalised.unionByName(absorbed.union(shared), allowMissingColumns=True)
+    return parts.groupBy("term").agg(*carried, F.sum("part").alias("image"))

@@ -1,6 +1,5 @@
 """Clustering commodities by the shape of their price year."""
 
-import logging
 import math
 
 from pyspark.sql import Column, DataFrame, Row
@@ -9,8 +8,6 @@ from pyspark.sql import functions as F
 from quotemill.operators.selection import priced
 from quotemill.workspace import pin
 
-log = logging.getLogger(__name__)
-
 MONTHS = 12
 CLUSTERS = 4
 
@@ -32,24 +29,22 @@ def seasonal_profiles(quotes: DataFrame) -> DataFrame:
     return complete.select("name", "peak_month", profile.alias("profile"))
 
 
-def cluster_seasonal_profiles(quotes: DataFrame, max_iterations: int = 500) -> DataFrame:
+def cluster_seasonal_profiles(quotes: DataFrame) -> DataFrame:
     """Each name's `cluster_id`, from 1 to 4, and its `distance` from the cluster's mean profile.
 
     This is k-means, started from the quarters in which the names peak. MLlib's cannot be given a start
     from Python; this one makes the result repeatable and at least as tight as that simple grouping.
+    It runs until the clusters rest, which they must, because every step lowers the sum of squared distances.
     """
     profiles = pin(seasonal_profiles(quotes))
     quarter = F.ceil(F.col("peak_month") / 3).cast("int")
     assigned = profiles.withColumns({"cluster_id": quarter, "distance": F.lit(0.0)})
-    centres: Centres = {}
-    for _ in range(max_iterations):
-        following = _next_centres(_summarise(assigned), centres)
-        if following is None:
-            break
-        centres = following
+    visited: list[Centres] = [{}]
+    while centres := _next_centres(_summarise(assigned), visited[-1]):
+        if centres in visited:
+            raise ArithmeticError("Rounding errors keep the seasonal clusters going round in a circle")
+        visited.append(centres)
         assigned = profiles.withColumn("nearest", _nearest(centres)).select(*profiles.columns, "nearest.*")
-    else:
-        log.warning("The seasonal clusters were still moving after %d iterations", max_iterations)
     return assigned.select("name", "peak_month", "cluster_id", "distance")
 
 

@@ -14,9 +14,10 @@ from quotemill.models.forecast import forecast_monthly_prices
 from quotemill.models.hedonic import location_price_levels, variety_premiums
 from quotemill.models.imputation import impute_prices
 from quotemill.models.labels import classify_labels
+from quotemill.models.least_squares import NotConverged
 from quotemill.models.seasons import cluster_seasonal_profiles
 from quotemill.queries import models
-from quotemill.settings import DIRECT_SOLVE_EFFECTS
+from quotemill.settings import BROADCAST_BYTES
 from quotemill.sources.tables import read_table
 from tests.brute_force import components, table_rows
 from tests.support import NAN, assert_rows, configured, message, quote, rows_of, usable_quotes, write_tables
@@ -120,18 +121,15 @@ def linked_markets_dir(tmp_path_factory):
 @pytest.mark.parametrize(
     "model, expected", [(location_price_levels, expected_levels), (variety_premiums, expected_premiums)]
 )
-@pytest.mark.parametrize("direct_limit", [0, 100])
-def test_both_solvers_converge_to_the_same_effects(spark, linked_markets_dir, model, expected, direct_limit):
-    with configured(spark, {DIRECT_SOLVE_EFFECTS.key: direct_limit}):
+def test_the_solver_converges_on_loosely_linked_markets(spark, linked_markets_dir, model, expected):
+    with configured(spark, {BROADCAST_BYTES.key: -1}):
         fit = model(read_table(spark, linked_markets_dir, "master_quotes"))
-    assert fit.converged and (fit.iterations > 0) == (direct_limit == 0)
     assert_rows(fit.rows, expected(linked_markets_dir))
 
 
-def test_running_out_of_iterations_is_reported(spark, linked_markets_dir, caplog):
-    with configured(spark, {DIRECT_SOLVE_EFFECTS.key: 0}):
-        fit = location_price_levels(read_table(spark, linked_markets_dir, "master_quotes"), max_iterations=1)
-    assert not fit.converged and "did not converge" in caplog.text
+def test_unconverged_effects_are_never_returned(spark, linked_markets_dir):
+    with pytest.raises(NotConverged):
+        location_price_levels(read_table(spark, linked_markets_dir, "master_quotes"), max_iterations=1)
 
 
 def test_forecast_rows(spark, data_dir):
