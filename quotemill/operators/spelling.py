@@ -1,5 +1,7 @@
 """Finding texts a typing error or two apart, by equi-joins on what such errors leave intact."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,43 +19,78 @@ MIN_TYPO_LENGTH = 5
 
 _MAX_PIECES = 16
 
+# A bucket is crowded if it would give more than this many pairs per text in it.
+_PAIRS_PER_TEXT = 4
+
 
 def within_two_edits(terms: DataFrame, words: DataFrame) -> DataFrame:
-    """Join rows whose `term_form` and `word` are at most two edits apart, adding the Levenshtein `distance`.
+    """Join rows whose `term_form` and `word` are at most two edits apart, adding the Levenshtein `distance`."""
+    pairs = candidate_pairs(terms, words).distinct()
+    # Past the threshold, Spark stops counting and gives -1.
+    return pairs.withColumn("distance", F.levenshtein("term_form", "word", MAX_EDITS)).where("distance >= 0")
+
+
+def candidate_pairs(terms: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs of a `term_form` and a `word`, some more than once, among which are all within two edits.
 
     Cut a term into its characters or, if it is long, into sixteen pieces; two edits spoil at most two of them.
-    So a close word agrees with the term outside some pair of pieces, which may each have grown or shrunk. Both
-    sides list these remainders, and only texts that share one are compared. No match is missed at any length.
+    So a close word agrees with the term outside some pair of pieces, which may each have grown or shrunk. Texts
+    with the same remainder form a bucket. Where a long common stem crowds one, the two pieces in which its texts
+    differ are cut in the same way, down to single characters if need be. No match is missed at any length.
     """
     edits = range(-MAX_EDITS, MAX_EDITS + 1)
     growths = [[first, second] for first in edits for second in edits if abs(first) + abs(second) <= MAX_EDITS]
-    term_remainders = lookup(_with_remainders(terms, "term_form", [[0, 0]]))
-    candidates = term_remainders.join(_with_remainders(words, "word", growths), "remainder")
-    pairs = candidates.drop("remainder").distinct()
-    # Past the threshold, Spark stops counting and gives -1.
-    return pairs.withColumn("distance", F.levenshtein("term_form", "word", MAX_EDITS)).where("distance >= 0")
-
-
-def _with_remainders(rows: DataFrame, column: str, growths: list[list[int]]) -> DataFrame:
-    """Hash what is left of the text without two pieces, for each way those pieces may have grown."""
-    text, first, second, term_length = (F.col(name) for name in (column, "first", "second", "term_length"))
+    whole = {"bucket": F.lit(0), "part_length": F.lit(None).cast("int")}
+    term_parts = terms.withColumns(whole | {"part": F.col("term_form")})
+    word_parts = words.withColumns(whole | {"part": F.col("word")})
+    found = []
+    while True:
+        term_parts = pin(_cut_again(term_parts, [[0, 0]]))
+        term_counts = lookup(term_parts.groupBy("bucket").agg(F.count("*").alias("terms")))
+        word_parts = pin(_cut_again(word_parts, growths).join(term_counts, "bucket").distinct())
+        sizes = word_parts.where(F.col("part_length") > MAX_EDITS).groupBy("bucket", "terms").count()
+        crowded = lookup(sizes.where(f"terms * count > {_PAIRS_PER_TEXT} * (terms + count)").select("bucket"))
+        settled = term_parts.join(crowded, "bucket", "anti").select("bucket", *terms.columns)
+        found.append(lookup(settled).join(word_parts.select("bucket", *words.columns), "bucket").drop("bucket"))
+        if crowded.isEmpty():
+            return reduce(lambda above, below: above.union(below), found)
+        term_parts = term_parts.join(crowded, "bucket", "semi")
+        word_parts = word_parts.drop("terms").join(crowded, "bucket", "semi")
+
+
+def _cut_again(rows: DataFrame, growths: list[list[int]]) -> DataFrame:
+    """Narrow `part` to each two of its pieces, for each way they may have grown, and hash the rest into `bucket`.
+
+    `part_length` is the length of the part in the bucket's terms.
+    """
+    text, first, second, term_length = (F.col(name) for name in ("part", "first", "second", "term_length"))
     first_growth, second_growth = F.col("growth")[0], F.col("growth")[1]
     pieces = F.greatest(F.lit(MAX_EDITS), F.least(term_length, F.lit(_MAX_PIECES)))
 
     def cut(piece: Column) -> Column:
         return F.floor(piece * term_length.cast("long") / pieces).cast("int")
 
-    head = F.left(text, cut(first))
-    middle = text.substr(cut(first + 1) + first_growth + 1, cut(second) - cut(first + 1))
-    tail = F.right(text, term_length - cut(second + 1))
+    def between(start: Column, end: Column) -> Column:
+        return text.substr(start + 1, end - start)
+
+    head, tail = F.left(text, cut(first)), F.right(text, term_length - cut(second + 1))
+    middle = between(cut(first + 1) + first_growth, cut(second) + first_growth)
+    first_piece = between(cut(first), cut(first + 1) + first_growth)
+    second_piece = between(cut(second) + first_growth, cut(second + 1) + first_growth + second_growth)
+    narrowed = {
+        "bucket": F.xxhash64("bucket", term_length, first, second, head, middle, tail),
+        "part": F.concat(first_piece, second_piece),
+        "part_length": cut(first + 1) - cut(first) + cut(second + 1) - cut(second),
+    }
     return (
         fanned_out(rows)
         .withColumn("growth", F.explode(F.lit(growths)))
         .withColumn("term_length", F.length(text) - first_growth - second_growth)
-        .where(term_length >= 0)
+        .where(F.coalesce(term_length == F.col("part_length"), term_length >= 0))
         .withColumn("first", F.explode(F.sequence(F.lit(0), pieces - 2)))
         .withColumn("second", F.explode(F.sequence(first + 1, pieces - 1)))
-        .select(*rows.columns, F.xxhash64(term_length, first, second, head, middle, tail).alias("remainder"))
+        .withColumns(narrowed)
+        .select(*rows.columns)
     )
 
 

@@ -1,14 +1,15 @@
 import random
+import string
 from collections import Counter, defaultdict
 from itertools import combinations, product
 from statistics import fmean
 
 import pyarrow as pa
 
-from quotemill.operators.spelling import name_variant_groups, within_two_edits
+from quotemill.operators.spelling import candidate_pairs, name_variant_groups, within_two_edits
 from quotemill.queries import quality, requests
 from tests.brute_force import components, edit_distance, table_rows
-from tests.support import AS_IF_HUGE, assert_rows, configured, quote, usable_quotes
+from tests.support import AS_IF_HUGE, assert_rows, configured, quote, rows_of, usable_quotes
 
 
 def fold(text: str) -> str:
@@ -36,6 +37,20 @@ def test_every_pair_within_two_edits_is_found(spark):
     assert_rows(within_two_edits(terms, words), [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_candidates_on_one_long_stem_grow_with_the_texts_not_with_their_pairs(spark):
+    chance, stem = random.Random(2), "wholesale market tomato of the upland district, grade "
+    endings = sorted({"".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(500)})
+    typed = sorted({misspelt(chance, ending, 2) for ending in endings})
+    terms, words = (
+        spark.createDataFrame(pa.table({column: [stem + ending for ending in texts]}))
+        for column, texts in (("term_form", typed), ("word", endings))
+    )
+    candidates = candidate_pairs(terms, words)
+    assert candidates.count() < 150 * len(typed)
+    close = {(stem + one, stem + other) for one, other in product(typed, endings) if edit_distance(one, other) <= 2}
+    assert close <= set(rows_of(candidates.distinct()))
+
+
 def test_search_suggestions(spark, data_dir):
     names, words = name_counts(data_dir), Counter()
     for name, count in names.items():
