@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import audit, quality, repair, spelling
+from quotemill.functions.fields import MARKET_FORMATS, SheetOptions
+from quotemill.operators import audit, parsing, quality, repair, spelling, units
 from quotemill.plans import quarantine
 from quotemill.queries.fragments import (
     COLUMNS,
@@ -58,6 +59,40 @@ INGEST_CSV_BY_HEADER_SQL = f"""
 """
 
 
+def recover_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet lines with unusual dates or prices, read by the formats that markets commonly use."""
+    return parsing.recovered_values(read_table(spark, data_dir, "csv_lines"), SheetOptions(**MARKET_FORMATS))
+
+
+_TYPED = {column: f"fields[{QUOTE_COLUMNS.index(column) + 1}]" for column in ("date", *PRICE_COLUMNS)}
+
+
+def _rescued(column: str, field: str) -> str:
+    if column == "date":
+        shape, value = r"\d\d?/\d\d?/\d{4}", f"try_strptime({field}, '%m/%d/%Y')::DATE"
+    else:
+        shape = r"(Rs )?([^,]*|[+-]?\d{1,3}(,\d{3})+(\.\d*)?)"
+        value = typed_field(column, f"replace(regexp_replace({field}, '^Rs ', ''), ',', '')")
+    return f"CASE WHEN regexp_full_match({field}, '{shape}') THEN {value} END AS other_{column}"
+
+
+def _unusual_and(outcome: str) -> str:
+    names = (
+        f"CASE WHEN {field} <> '' AND lines.{column} IS NULL AND other_{column} {outcome} THEN '{column}' END"
+        for column, field in _TYPED.items()
+    )
+    return f"concat_ws(',', {', '.join(names)})"
+
+
+_EITHER = ", ".join(f"coalesce({name}, other_{name}) AS {name}" if name in _TYPED else name for name in QUOTE_COLUMNS)
+RECOVER_CSV_VALUES_SQL = f"""
+    SELECT file_id, line_no, {_EITHER},
+           {_unusual_and("IS NOT NULL")} AS recovered, {_unusual_and("IS NULL")} AS unreadable
+    FROM (SELECT *, {", ".join(_rescued(*typed) for typed in _TYPED.items())} FROM {SHEET_QUOTES}) lines
+    WHERE recovered <> '' OR unreadable <> ''
+"""
+
+
 def validate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the raw quotes with missing keys or impossible prices, and return them with the reasons."""
     raw = read_table(spark, data_dir, "raw_quotes")
@@ -146,6 +181,27 @@ YEARLY_PRICES_BY_UNIT_SQL = f"""
 """
 
 
+def standard_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price converted to its commodity's usual unit of sale, by factors drawn from the quotes."""
+    return units.standard_unit_prices(read_table(spark, data_dir, "master_quotes"))
+
+
+STANDARD_UNIT_PRICES_SQL = f"""
+    WITH used AS (SELECT * REPLACE (nullif(lower(trim(unit, ' ')), '') AS unit) FROM {priced("name")}),
+    standards AS (
+        SELECT name, unit AS standard_unit FROM used WHERE unit IS NOT NULL GROUP BY name, unit
+        QUALIFY row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, unit) = 1),
+    monthly AS (SELECT name, name_original, {MONTH} AS month, unit, avg(price) AS price FROM used GROUP BY ALL),
+    factors AS (
+        SELECT name, other.unit, median(usual.price / other.price) AS ratio
+        FROM monthly other JOIN monthly usual USING (name, name_original, month) JOIN standards USING (name)
+        WHERE usual.unit = standard_unit GROUP BY ALL HAVING count(*) >= 3)
+    SELECT name_original, name, location, date, unit, average, standard_unit,
+           if(unit = standard_unit, 1, ratio) AS factor, price * factor AS standard_average
+    FROM used LEFT JOIN standards USING (name) LEFT JOIN factors USING (name, unit)
+"""
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than a week in which a location did not quote a product."""
     return quality.reporting_gaps(read_table(spark, data_dir, "master_quotes"))
