@@ -39,3 +39,12 @@ def spread(high: str = "maximum", low: str = "minimum") -> Column:
 def for_ranking(value: str) -> Column:
     """The value to six decimals, so that the order of a floating-point sum cannot decide a rank."""
     return F.round(value, 6)
+
+
+def magnitude(price: str) -> Column:
+    """The band, a factor of 256 wide, in which a positive price lies.
+
+    Up to two million 32-bit prices of one band add up in a double without rounding, so one of them can be taken out
+    of their total again without a trace. In a total over all bands, a huge price would swallow the others.
+    """
+    return F.floor(F.log2(price) / 8).alias("band")

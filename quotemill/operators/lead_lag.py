@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from quotemill.functions.prices import magnitude
 from quotemill.operators.joins import lookup
 from quotemill.operators.selection import priced
 from quotemill.settings import GROUP_ROWS, shuffle_partitions
@@ -22,6 +23,7 @@ def location_lead_lag(quotes: DataFrame, max_lag_days: int = 7, min_pairs: int =
     A high correlation at a positive lag means that the location leads; it is null if a side is constant.
 
     The others' price is the whole market's minus the location's own share, so locations are never paired.
+    Totals are kept by magnitude, which makes that subtraction exact.
     Tasks work on groups of bounded size: a much quoted name is salted over several by location, each with
     a copy of the name's daily totals, and rarely quoted names share one.
     """
@@ -35,7 +37,7 @@ def location_lead_lag(quotes: DataFrame, max_lag_days: int = 7, min_pairs: int =
     spark = quotes.sparkSession
     offers = priced(quotes, "name", "location").withColumn("day", F.unix_date("date"))
     totals = [F.sum("average").alias("total"), F.count("*").alias("quotes")]
-    market = pin(offers.groupBy("name", "day").agg(*totals))
+    market = pin(offers.groupBy("name", "day", magnitude("average")).agg(*totals))
     groups_needed = F.ceil(F.sum("quotes") / GROUP_ROWS.get(spark))
     salts = lookup(market.groupBy("name").agg(groups_needed.alias("salts")))
     groups = max(market.agg(groups_needed).first()[0] or 0, _GROUPS_PER_TASK * shuffle_partitions(spark))
@@ -43,28 +45,32 @@ def location_lead_lag(quotes: DataFrame, max_lag_days: int = 7, min_pairs: int =
     def grouped(rows: DataFrame, salt: Column) -> GroupedData:
         salted = rows.join(salts, "name").withColumn("salt", salt)
         group = F.pmod(F.xxhash64("name", "salt"), F.lit(groups))
-        return salted.select(*rows.columns, group.alias("group")).groupBy("group")
+        # Both sides stem from one table; without new aliases Spark could not tell their columns apart.
+        return salted.select(*(F.col(name).alias(name) for name in rows.columns), group.alias("group")).groupBy("group")
 
-    own = grouped(offers.groupBy("name", "location", "day").agg(*totals), F.pmod(F.xxhash64("location"), "salts"))
+    by_seller = offers.groupBy("name", "location", "day", magnitude("average"))
+    own = grouped(by_seller.agg(*totals), F.pmod(F.xxhash64("location"), "salts"))
     copies = grouped(market, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return own.cogroup(copies).applyInPandas(correlate, _SCHEMA)
 
 
 def _lag_correlations(own: pd.DataFrame, market: pd.DataFrame, max_lag: int) -> pd.DataFrame:
     # Two salts of one name may have met in this group.
-    market = market.drop_duplicates(["name", "day"])
+    market = market.drop_duplicates(["name", "day", "band"])
+    bands = np.unique(market["band"])
+    own, own_sums = _sums_by_band(own, ["name", "location", "day"], bands)
+    market, market_sums = _sums_by_band(market, ["name", "day"], bands)
     names = pd.Index(market["name"].unique())
     seller, sellers = pd.MultiIndex.from_frame(own[["name", "location"]]).factorize()
     own_days, market_days = _day_keys(seller, own), _day_keys(names.get_indexer(market["name"]), market)
     own_market_days = _day_keys(names.get_indexer(own["name"]), own)
-    # A day without quotes is found at position -1: an extra row of zeros.
-    own_sums, market_sums = (np.vstack([side[["total", "quotes"]].to_numpy(float), [0, 0]]) for side in (own, market))
-    price = (own["total"] / own["quotes"]).to_numpy()
+    price = own_sums[:-1, :-1].sum(axis=1) / own_sums[:-1, -1]
 
     by_lag = []
     for lag in range(-max_lag, max_lag + 1):
         everyone = market_sums[market_days.get_indexer(own_market_days + lag)]
-        total, quotes = (everyone - own_sums[own_days.get_indexer(own_days + lag)]).T
+        others = everyone - own_sums[own_days.get_indexer(own_days + lag)]
+        total, quotes = others[:, :-1].sum(axis=1), others[:, -1]
         paired = quotes > 0
         counts = np.bincount(seller[paired], minlength=len(sellers))
         correlation = _pearson_by(seller[paired], counts, price[paired], total[paired] / quotes[paired])
@@ -73,6 +79,17 @@ def _lag_correlations(own: pd.DataFrame, market: pd.DataFrame, max_lag: int) ->
     return pd.concat(by_lag)
 
 
+def _sums_by_band(rows: pd.DataFrame, key: list[str], bands: np.ndarray) -> tuple[pd.DataFrame, np.ndarray]:
+    """The distinct keys, and for each a row of its totals by band followed by its number of quotes."""
+    distinct = rows[key].drop_duplicates()
+    position = rows.groupby(key, sort=False).ngroup().to_numpy()
+    # A day without quotes is found at position -1: an extra row of zeros.
+    sums = np.zeros((len(distinct) + 1, len(bands) + 1))
+    sums[position, np.searchsorted(bands, rows["band"])] = rows["total"]
+    sums[:-1, -1] = np.bincount(position, rows["quotes"])
+    return distinct, sums
+
+
 def _day_keys(owners: np.ndarray, rows: pd.DataFrame) -> pd.Index:
     """One number per owner and day, to which a lag can simply be added."""
     return pd.Index((owners << 32) + rows["day"].to_numpy())

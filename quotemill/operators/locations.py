@@ -4,9 +4,10 @@
 paired with another.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.prices import magnitude
 from quotemill.functions.text import folded
 from quotemill.operators.joins import lookup
 from quotemill.operators.ordered import medians
@@ -40,12 +41,18 @@ def location_price_gaps(quotes: DataFrame) -> DataFrame:
 def location_premiums(quotes: DataFrame) -> DataFrame:
     """Per name and location, the geometric mean of its prices over the same label's elsewhere that day."""
     offers = priced(quotes, "name", "location")
-    markets = offers.groupBy("name_original", "date").agg(
-        F.sum("average").alias("total"), F.count("*").alias("quotes"), F.min("average").alias("lowest")
+    bands = offers.groupBy("name_original", "date", magnitude("average")).agg(
+        F.sum("average").alias("total"), F.count("*").alias("quotes")
+    )
+    markets = bands.groupBy("name_original", "date").agg(
+        F.sort_array(F.collect_list(F.struct("band", "total"))).alias("bands"), F.sum("quotes").alias("quotes")
     )
     compared = offers.join(lookup(markets.where(F.col("quotes") > 1)), ["name_original", "date"])
-    # Taking an absurdly high price out of the total could leave nothing of the others.
-    peer_price = F.greatest((F.col("total") - F.col("average")) / (F.col("quotes") - 1), "lowest")
+
+    def add_peers(so_far: Column, band: Column) -> Column:
+        return so_far + (band["total"] - F.when(band["band"] == magnitude("average"), F.col("average")).otherwise(0))
+
+    peer_price = F.aggregate("bands", F.lit(0.0), add_peers) / (F.col("quotes") - 1)
     return compared.groupBy("name", "location").agg(
         F.count("*").alias("compared_quotes"), F.exp(F.avg(F.log(F.col("average") / peer_price))).alias("premium")
     )
