@@ -70,6 +70,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     overlapping windows lie; and `substitutions`, the fewest that any of those windows needs. Tokens are runs of
     letters and digits, so case, punctuation and spacing do not matter. Null and empty texts overlap nothing, null
     ids are reported like others, and repeated rows once. If either table is empty, so is the result.
+    Long texts are searched in full, and other columns are ignored.
     """
     items = _seeds(benchmark.select("item_id", "text").distinct(), rule)
     length = F.least(F.size("tokens"), F.lit(rule.window))

@@ -58,6 +58,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), separa
 
     The whole page is read, however long or malformed. The text is empty for null or empty html and for a page of
     boilerplate only. Null ids and URLs pass through, and repeated rows are each extracted.
+    Other columns are ignored, and no pages give no rows.
     """
 
     @F.arrow_udf("string")

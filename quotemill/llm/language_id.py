@@ -84,9 +84,12 @@ def predict_language(text: Column | str, model: DataFrame) -> Column:
 
 
 def keep_identified(
-    docs: DataFrame, model: DataFrame, min_score: float = 0.5, languages: Collection[str] | None = None
+    docs: DataFrame, model: DataFrame, min_score: float = 0.65, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose `text` is in a known language, or one of `languages`, with at least `min_score`."""
+    """The rows, unchanged, whose `text` is in a known language, or one of `languages`, with at least `min_score`.
+
+    Repeated rows share their fate, and all other columns pass through, null or not.
+    """
     prediction = predict_language("text", model)
     language = prediction["lang_pred"]
     wanted = language != UNDETERMINED if languages is None else language.isin(*languages)

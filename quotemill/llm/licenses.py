@@ -58,6 +58,7 @@ def scan_licenses(
     `confirmed` if that share reaches `min_similarity`, no decisive word differs and no negation leads up to it;
     the others are near misses for a person to read. Case, punctuation and line breaks do not matter, and of equal
     fits the first template wins. Null and empty texts have no findings, and repeated rows are each scanned.
+    Null ids pass through, other columns are ignored, and no documents give no rows.
     """
     cue_pattern = "|".join(map(re.escape, cues))
     for template in templates:

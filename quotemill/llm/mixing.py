@@ -75,7 +75,7 @@ def mix_sources(
 
     Null is a source like any other, and a source without a positive weight is left out. A weighted source without
     documents hands its share to the others. A null or empty text is its separator alone, a long text spans blocks,
-    and repeated rows are each scheduled. No documents give no rows.
+    and repeated rows are each scheduled. Other columns are ignored. No documents give no rows.
     """
     if block_size < 1 or any(not 0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights are finite and not negative, and a block holds at least one character")

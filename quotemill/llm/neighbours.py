@@ -105,7 +105,9 @@ def calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, tri
     return Calibration(leaf_visits, float(recall_by_visits[leaf_visits]))
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, leaf_visits: int, shard_values: int = 8_000_000) -> DataFrame:
+def search(
+    index: VectorIndex, queries: DataFrame, k: int, leaf_visits: int, shard_values: int = 8_000_000
+) -> DataFrame:
     """The `k` best rows in each query's first `leaf_visits` leaves, as (query_id, rank, vec_id, score).
 
     A query goes on to further leaves until it has seen `k` rows other than its own.
@@ -144,7 +146,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: f
 
     `score` is the inner product in double precision, and ties go to the smaller id. A query never finds its own id,
     and gets all other rows if there are fewer than `k`. Rows that are not `usable_vectors` take no part on either
-    side, and repeated ids count once. If either side is empty, so is the result.
+    side, and repeated ids count once. If either side is empty, so is the result. Other columns are ignored.
     """
     index = build_index(vectors)
     return search(index, queries, k, calibrate(index, queries, k, recall).leaf_visits)
@@ -194,7 +196,8 @@ def _scan_shard(arrivals: Iterator[pa.RecordBatch], dimensions: int, k: int) ->
         if not visiting:
             residents = pa.concat_batches(list(pieces))
             ids, vectors = residents["vec_id"].to_numpy(), _matrix(residents["embedding"], dimensions)
-            members = {leaf: (ids[rows], vectors[rows]) for leaf, rows in positions_by_key(residents["leaf"].to_numpy())}
+            by_leaf = positions_by_key(residents["leaf"].to_numpy())
+            members = {leaf: (ids[rows], vectors[rows]) for leaf, rows in by_leaf}
             continue
         for queries in pieces:
             best = TopScores(queries["vec_id"].to_numpy(), _matrix(queries["embedding"], dimensions), k)

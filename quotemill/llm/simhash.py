@@ -44,7 +44,7 @@ def simhash_components(
     `component_id` is the smallest id that links of at most `max_distance` differing bits reach, and `is_first`
     marks the document that has it. Null and empty texts share a fingerprint and so a component. Repeated rows get
     the same answer, and of different texts under one id the smallest hash is first. A null id counts as the
-    largest. No documents give no rows.
+    largest. Long texts count in full, other columns are ignored, and no documents give no rows.
     """
     fingerprint = simhash(F.col("text").cast("string"), shingle_words).alias("fingerprint")
     printed = pin(docs.select("doc_id", text_hash(), fingerprint))
@@ -55,7 +55,8 @@ def simhash_components(
     linked = pin(distinct.join(labels, "fingerprint"))
     leaders = linked.groupBy("label").agg(F.min("first").alias("leader"))
     led = salted_join(linked, leaders, "label", F.col("fingerprint")).select("fingerprint", "leader")
-    firsts = distinct.join(led, "fingerprint", "left").select("fingerprint", F.coalesce("leader", "first").alias("first"))
+    first = F.coalesce("leader", "first").alias("first")
+    firsts = distinct.join(led, "fingerprint", "left").select("fingerprint", first)
     return salted_join(printed, firsts, "fingerprint", F.col("doc_id")).select(
         "doc_id",
         "text_hash",

@@ -28,7 +28,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_blo
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest fitting rule
     wins; then the one with the longer host; then `BLOCK` over `ALLOW`. Without one, `rule` is null and the verdict
     is `default`, as it is for a null URL. A rule's null path is empty, and a rule without host or verdict is
-    ignored. Repeated pages and those without an id are judged like any other. No pages give no rows.
+    ignored. Very long URLs, repeated pages and those without an id are judged like any other.
+    Other columns are ignored, and no pages give no rows.
     """
     host, path = F.col("host"), F.col("path")
     listed = rules.select(_key(ascii_lower(host), F.coalesce(path, F.lit(""))), "verdict", "host").where(host != "")

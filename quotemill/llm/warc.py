@@ -59,7 +59,7 @@ def write_warc(
     The payload is the html in UTF-8, and empty for null. Of pages with one payload of at least `min_revisit_bytes`,
     the one with the largest id is the response and the others revisit it. Repeated rows are each written, alike.
     A null id counts as the smallest. A null or empty URL is written as `about:blank`, and spaces and control
-    characters in a URL are percent-encoded. No pages give no files.
+    characters in a URL are percent-encoded. Other columns are ignored. No pages give no files.
     """
     uri = files.make_folder(pages.sparkSession, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"

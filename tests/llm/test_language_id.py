@@ -72,8 +72,8 @@ def test_the_model_holds_the_frequencies_of_all_words_and_ngrams(model):
 
 
 def test_predictions_equal_a_plain_backoff(spark, model):
-    texts = ["the DOG", "singing", "Wohnung", "gâteau", "日本語", None, "", " 12 + 3 \u0301", "und\tthe le.", "the DOG"]
-    texts.append("the " * 50_000 + "der Hund " * 400_000)
+    texts = ["the DOG", "singing", "Wohnung", "gâteau", "日本語", None, "", " 12 + 3 \u0301", "und\tthe le."]
+    texts += ["the DOG", "the " * 50_000 + "der Hund " * 400_000]
     found = predictions(documents(spark, enumerate(texts)), model)
     assert [lang for lang, _ in found[:4]] == ["en", "en", "de", "fr"]
     assert found[-1][0] == "de"

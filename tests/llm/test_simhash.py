@@ -46,7 +46,8 @@ def plain_components(rows):
     ids = np.array([np.inf if doc_id is None else doc_id for doc_id, _ in rows])
     points = np.array([plain_fingerprint(text) for _, text in rows], np.uint64)
     smallest = [ids[members].min() for members in reachable(distances(points) <= 4)]
-    return [(row[0], point, None if least == np.inf else int(least)) for row, point, least in zip(rows, points, smallest)]
+    labels = [None if least == np.inf else int(least) for least in smallest]
+    return [(doc_id, point, label) for (doc_id, _), point, label in zip(rows, points, labels)]
 
 
 @pytest.fixture(scope="module")

@@ -31,8 +31,8 @@ def digest(payload: bytes) -> str:
 
 
 def archive_of(*chunks: bytes) -> bytes:
-    sha1 = hashlib.sha1(b"".join(chunks)).digest()
-    record = {"record_id": "urn:x", "refers_to": None, "url": None, "payload_bytes": sum(map(len, chunks)), "sha1": sha1}
+    sha1, size = hashlib.sha1(b"".join(chunks)).digest(), sum(map(len, chunks))
+    record = {"record_id": "urn:x", "refers_to": None, "url": None, "payload_bytes": size, "sha1": sha1}
     stream = io.BytesIO()
     write_record(stream, record_head(record, "2024-01-01T00:00:00Z"), chunks, 1)
     return stream.getvalue()
