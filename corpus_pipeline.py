@@ -2,8 +2,13 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. Its result is written as
 Parquet and read again as the next stage's documents, so a lost executor costs part of one stage at most.
+
+Every stage reads whole texts and turns an empty table into an empty one. All but the last return their rows
+unchanged, with any extra columns, whatever those are called.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,27 +18,47 @@ from quotemill.llm.language_id import keep_identified, train_language_model
 from quotemill.llm.mixing import mixed_documents, tempered_weights
 from quotemill.llm.queries import read_corpus_table, store_tokens
 from quotemill.llm.simhash import drop_near_duplicates
+from quotemill.operators.joins import join_nulls_equal
 from quotemill.sources.tables import save_table
 from quotemill.workspace import job_folder
 
+log = logging.getLogger(__name__)
+
+# Names the folder for the token files. Without it they go to a new folder under `spark.checkpoint.dir`.
+TOKEN_FOLDER_SETTING = "spark.quotemill.tokenFolder"
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those in which no one language prevails."""
+    """Learn the languages from the labelled documents, and drop those in which no one language prevails.
+
+    Null texts and those without a letter go. A null `lang` only keeps a document out of the training, and if
+    no document has one, no language is known and all go. Repeated rows share their fate.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once, a null id counts as the largest, and null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square roots of their sizes, for as long as none has to repeat a document."""
+    """Interleave the sources by the square roots of their sizes, for as long as none has to repeat a document.
+
+    The rows come in the order of the stream. Null is a source like any other, a null or empty text counts as one
+    character, and repeated rows share their fate.
+    """
     return mixed_documents(docs, tempered_weights(docs))
 
 
@@ -42,10 +67,13 @@ def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     The files hold the documents by id. `position` is a document's place in the order in which the stage before
     stored it, so a trainer that fetches the spans by ascending position reads the mixture as it was scheduled.
+    A null or empty text is its end id alone. Rows with one id, or with none, are each stored and share a position.
     """
-    folder = job_folder(spark, "tokens")
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or job_folder(spark, "tokens")
+    log.info("Writing token files to %s", folder)
     positions = stored_positions(docs.select("doc_id")).groupBy("doc_id").agg(F.min("position").alias("position"))
-    return save_table(store_tokens(docs, folder).join(positions, "doc_id", "left"), f"{folder}/index.parquet")
+    index = join_nulls_equal(store_tokens(docs, folder), positions, ["doc_id"], "inner")
+    return save_table(index, f"{folder}/index.parquet")
 
 
 STAGES = [
