@@ -121,13 +121,14 @@ class VersionedTable:
         pending = {name: rows for name, rows in _delta_rows(state).items() if name in wanted}
         rows = self._bases(state, wanted - pending.keys())
         if pending:
-            bases, deltas = self._bases(state, pending), self._deltas(state, pending)
-            key_hash = F.xxhash64(*self.layout.key)
-            hashes = deltas.select(key_hash.alias("key_hash"))
-            hashes = broadcast_within_limit(hashes, _BYTES_PER_HASH * sum(pending.values()))
-            contested, untouched = (bases.join(hashes, key_hash == F.col("key_hash"), how) for how in ("semi", "anti"))
-            resolved = self.layout.resolve(contested.withColumn(WRITE_NO, F.lit(0)).unionByName(deltas))
-            rows = rows.union(untouched).union(resolved.select(*columns))
+            contested = self._deltas(state, pending)
+            if pending.keys() & state["bases"].keys():
+                bases, key_hash = self._bases(state, pending), F.xxhash64(*self.layout.key)
+                hashes = contested.select(key_hash.alias("key_hash"))
+                hashes = broadcast_within_limit(hashes, _BYTES_PER_HASH * sum(pending.values()))
+                matched, others = (bases.join(hashes, key_hash == F.col("key_hash"), how) for how in ("semi", "anti"))
+                rows, contested = rows.union(others), contested.unionByName(matched.withColumn(WRITE_NO, F.lit(0)))
+            rows = rows.union(self.layout.resolve(contested).select(*columns))
         return rows.where(f"NOT ({self.layout.deleted})")
 
     def create(self, rows: DataFrame) -> None:
