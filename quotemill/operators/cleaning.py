@@ -1,10 +1,10 @@
 """From raw quotes and feed messages to one quote per product label, day and location.
 
-Survivors are chosen by aggregation, so copies of one key collapse inside each task before the shuffle,
+Copies of one key collapse inside each task before the shuffle,
 however many there are, and the choice never depends on the order of the input.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.schema import ARRIVAL_ORDER, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES
@@ -26,9 +26,9 @@ def dedupe_quotes(quotes: DataFrame) -> DataFrame:
     The survivor is the lowest by name, type, color, unit, maximum, minimum and average, with NaN after
     all numbers and null last, so a complete row beats one with holes.
     """
-    nulls_last = [part for column in QUOTE_VALUES for part in (F.isnull(column).alias(f"no_{column}"), column)]
-    kept = quotes.groupBy(*QUOTE_KEY).agg(F.min(F.struct(*nulls_last)).alias("kept"))
-    return master_table(kept.select(*QUOTE_KEY, "kept.*"))
+    # Spark keeps only the first row of each key inside every task before it shuffles for this window.
+    place = F.row_number().over(Window.partitionBy(*QUOTE_KEY).orderBy(*map(F.asc_nulls_last, QUOTE_VALUES)))
+    return master_table(quotes.withColumn("place", place).where(F.col("place") == 1))
 
 
 def clean_quotes(raw: DataFrame) -> DataFrame:
