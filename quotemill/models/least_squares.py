@@ -103,7 +103,7 @@ def _conjugate_gradients(system: _System, max_iterations: int) -> Fit:
 
     state = system.terms.withColumnRenamed("target", "residual")
     state = state.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
-    squares = [F.sum(one * other / diagonal) for one, other in ((residual, residual), (residual, image), (image, image))]
+    squares = [F.sum(square / diagonal) for square in (residual * residual, residual * image, image * image)]
     for iterations in count():
         state = pin(_with_image(system, state, term_bytes, group_bytes))
         sums = state.agg(*squares, F.sum(direction * image), F.sum(diagonal)).first()

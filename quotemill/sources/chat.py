@@ -43,5 +43,6 @@ def session_client(spark: SparkSession) -> ChatClient | None:
 
     if not setting("endpoint"):
         return None
-    temperature, max_tokens = setting("temperature", ChatClient.temperature), setting("maxTokens", ChatClient.max_tokens)
-    return ChatClient(setting("endpoint"), setting("model"), setting("secretKey"), float(temperature), int(max_tokens))
+    temperature = float(setting("temperature", ChatClient.temperature))
+    max_tokens = int(setting("maxTokens", ChatClient.max_tokens))
+    return ChatClient(setting("endpoint"), setting("model"), setting("secretKey"), temperature, max_tokens)

@@ -162,9 +162,10 @@ def read_serving_table(spark: SparkSession, database: Database, table: str) -> D
                 above, held = _above(cut, value), 0
 
     expressions = _cutting_expressions(spark, database, table)
-    predicates = list(slices("1 = 1", expressions, None)) if expressions and database.readers > 1 else []
+    predicates = list(slices("1 = 1", expressions, None)) if expressions and database.readers > 1 else None
     properties = {key: str(value) for key, value in database.options().items()}
-    return spark.read.jdbc(database.url, database.table_name(table), predicates=predicates or None, properties=properties)
+    name = database.table_name(table)
+    return spark.read.jdbc(database.url, name, predicates=predicates or None, properties=properties)
 
 
 def _cutting_expressions(spark: SparkSession, database: Database, table: str) -> list[str]:

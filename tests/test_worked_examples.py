@@ -155,7 +155,8 @@ def test_outliers(run):
 def test_unit_conversion_takes_the_median_of_at_least_three_ratios(run):
     by_weight = [quote(on=month(number), average=60.0, unit=" KG") for number in range(4)]
     by_piece = [quote("Leek", month(number), price, "South", unit="piece") for number, price in enumerate([10, 12, 60])]
-    converted = run(quality.standard_unit_prices, [*by_weight, *by_piece, quote("Leek", month(0), 5, "East", unit="bag")])
+    by_bag = quote("Leek", month(0), 5, "East", unit="bag")
+    converted = run(quality.standard_unit_prices, [*by_weight, *by_piece, by_bag])
     assert_rows(
         converted.select("standard_unit", "factor", "standard_average"),
         [*[("kg", 1.0, 60.0)] * 4, ("kg", 5.0, 50.0), ("kg", 5.0, 60.0), ("kg", 5.0, 300.0), ("kg", None, None)],
