@@ -17,7 +17,7 @@ from quotemill.llm.licenses import scan_licenses
 from quotemill.llm.mixing import mix_sources, tempered_weights
 from quotemill.llm.neighbours import nearest_neighbours
 from quotemill.llm.simhash import simhash_components
-from quotemill.llm.token_store import read_token_store, token_digests, write_token_store
+from quotemill.llm.token_store import read_token_store, write_token_store
 from quotemill.llm.url_filter import ALLOW, BLOCK, judge_urls
 from quotemill.llm.warc import page_id_of, read_warc, write_warc
 from quotemill.workspace import job_folder
@@ -44,7 +44,7 @@ def store_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None)
     """Write the documents' token ids, and describe each document as read back. The folder defaults to TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_store(docs, folder, tokenizer_file, END_OF_DOCUMENT, by_words=True)
-    return token_digests(read_token_store(docs.sparkSession, folder))
+    return read_token_store(docs.sparkSession, folder, with_ids=False)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

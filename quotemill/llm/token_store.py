@@ -23,6 +23,7 @@ from quotemill.workspace import pin
 
 _ENCODED_AT_ONCE_BYTES = 8 << 20
 _LISTING = "name string, part long, serial long, n_documents long, n_tokens long, n_bytes long"
+_DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long"
 # Spans find their files through stretches of this many tokens.
 _STRETCH_BITS = 22
 
@@ -71,22 +72,31 @@ def write_token_store(
     return task_files.commit(listing.drop("part", "serial"), folder)
 
 
-def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document as (doc_id, start, ids), where `start` counts the ids of all documents before it."""
-    uri = files.make_folder(spark, folder)
+def read_token_store(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """Decode every stored document: (doc_id, start, n_tokens, ids_crc32), and its `ids` unless they are declined.
+
+    `start` counts the ids of all documents before it. The checksum is of the ids as little-endian 32-bit integers.
+    """
+    uri = files.full_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             with task_files.open_file(f"{uri}/{listed['name']}") as stream:
                 file, start = TokenFileReader(stream), listed["start"]
                 for rows, ids in file.documents():
-                    edges = np.concatenate([[0], np.cumsum(file.lengths[rows])])
-                    id_lists = pa.ListArray.from_arrays(edges.astype(np.int32), ids.view(np.int32))
-                    yield pa.record_batch({"doc_id": file.doc_ids[rows], "start": start + edges[:-1], "ids": id_lists})
+                    yield described(file.doc_ids[rows], start, file.lengths[rows], ids.astype("<u4", copy=False))
                     start += len(ids)
 
+    def described(doc_ids: pa.Array, start: int, lengths: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        edges = np.concatenate([[0], np.cumsum(lengths)])
+        checksums = [zlib.crc32(ids[first:end]) for first, end in pairwise(edges.tolist())]
+        columns = {"doc_id": doc_ids, "start": start + edges[:-1], "n_tokens": lengths, "ids_crc32": checksums}
+        if with_ids:
+            columns["ids"] = pa.ListArray.from_arrays(edges.astype(np.int32), ids.view("<i4"))
+        return pa.record_batch(columns)
+
     manifest = task_files.read_manifest(spark, folder).select("name", "start")
-    return fanned_out(manifest).mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return fanned_out(manifest).mapInArrow(read, _DOCUMENT + (", ids array<int>" if with_ids else ""))
 
 
 def read_token_spans(spans: DataFrame, folder: str) -> DataFrame:
@@ -95,7 +105,7 @@ def read_token_spans(spans: DataFrame, folder: str) -> DataFrame:
     A span may cross documents and files. What lies outside the store is left out, and so are spans without ids.
     """
     spark = spans.sparkSession
-    uri = files.make_folder(spark, folder)
+    uri = files.full_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (name, first), pieces in sorted_groups(batches, "name", "first"):
@@ -120,17 +130,3 @@ def read_token_spans(spans: DataFrame, folder: str) -> DataFrame:
     fetched = in_order.mapInArrow(read, "start long, stop long, first long, ids array<int>")
     in_file_order = F.array_sort(F.collect_list(F.struct("first", "ids")))
     return fetched.groupBy("start", "stop").agg(F.flatten(in_file_order["ids"]).alias("ids"))
-
-
-def token_digests(stored: DataFrame) -> DataFrame:
-    """Replace the `ids` of stored documents by their number and their CRC-32 as little-endian 32-bit integers."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            edges, ids = batch["ids"].offsets.to_numpy(), batch["ids"].values.to_numpy().astype("<i4", copy=False)
-            checksums = [zlib.crc32(ids[start:stop]) for start, stop in pairwise(edges.tolist())]
-            counted = batch.drop_columns("ids").append_column("n_tokens", pa.array(np.diff(edges), pa.int64()))
-            yield counted.append_column("ids_crc32", pa.array(checksums, pa.int64()))
-
-    columns = stored.select("doc_id", "start", "ids")
-    return columns.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")

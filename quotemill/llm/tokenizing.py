@@ -1,6 +1,6 @@
 """Turning batches of texts into token ids with a tokenizer of the `tokenizers` library."""
 
-from collections.abc import Sequence
+import os
 from functools import cached_property
 from itertools import chain
 
@@ -46,10 +46,13 @@ class TextEncoder:
         else:
             encoded = self._library_ids(texts.fill_null(""))
             ends = encoded.offsets.to_numpy()[1:]
+        pa.default_memory_pool().release_unused()
         return np.insert(encoded.values.to_numpy(), ends, end_id), np.diff(ends, prepend=0) + 1
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core. The library's own threads would spin, and each keep memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

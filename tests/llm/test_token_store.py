@@ -18,13 +18,13 @@ from quotemill.llm.token_file import TokenFileReader, TokenFileWriter
 from quotemill.llm.token_store import read_token_spans, read_token_store, write_token_store
 from quotemill.llm.tokenizing import TextEncoder
 from tests.llm.support import documents, frame, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, folder_from
 
-PIECES = [*" \t\n\x0b\x1c\x85\u00a0\u2003\u0301\x00aAΣİ1.'日😀", "'s", "'LL", "the", "<|endoftext|>"]
+PIECES = [*" \t\n\x0b\x1c\x85\u00a0\u2003\u0301\x00aAÉßµªΣİ1.,?'日😀", "'s", "'LL", "the", "<|endoftext|>"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return os.path.join(folder_from("TOKENIZER_DIR"), name)
 
 
 def plain_ids(tokenizer, texts):
@@ -89,7 +89,8 @@ def test_round_trip_and_random_access_with_odd_rows(spark, tmp_path):
 
     ids = plain_ids(Tokenizer.from_file(file), [text for _, text in rows])
     starts = accumulate(map(len, ids), initial=0)
-    assert_rows(read_token_store(spark, str(tmp_path)), zip((doc_id for doc_id, _ in rows), starts, ids))
+    stored = read_token_store(spark, str(tmp_path)).select("doc_id", "start", "ids")
+    assert_rows(stored, zip((doc_id for doc_id, _ in rows), starts, ids))
 
     stream = list(chain.from_iterable(ids))
     spans = [(-3, 4), (990, 3_010), (5, 10**15), (len(stream) - 1, len(stream))]
@@ -98,7 +99,7 @@ def test_round_trip_and_random_access_with_odd_rows(spark, tmp_path):
 
 
 def test_no_documents(spark, tmp_path):
-    assert queries.store_tokens(documents(spark, []), str(tmp_path)).count() == 0
+    assert queries.store_tokens(documents(spark, []), str(tmp_path), folder_from("TOKENIZER_DIR")).count() == 0
 
 
 def test_sample_corpus(spark, sample_dir, tokenizer):
