@@ -1,20 +1,28 @@
 """Turning batches of texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import os
+import re
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quotemill.llm.arrays import ranges, split_words, text_slices
+from quotemill.llm.arrays import split_words, text_slices
 
-# The library's output takes about a hundred times the memory of its input.
-_CALL_BYTES = 4 << 10
+_ID_LIST = pa.list_(pa.uint32())
+# Python's lists of ids take many times the memory of their text, so only this much is held as lists.
+_LISTED_BYTES = 4 << 10
 _SPACING_PROBE = "It's  a\ttest,\n\nof 12 \r\n spaced-out words. "
 
+# Most words are Latin letters, perhaps followed by punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{_MARKS}]*)")
+
 
 class TextEncoder:
     """Encodes whole texts, without special tokens, padding or truncation.
@@ -29,7 +37,7 @@ class TextEncoder:
         self._by_words = by_words
         self._cache_words = cache_words
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids = pa.array([], _ID_LIST)
         self._uses = np.empty(0, np.int64)
         if by_words:
             encode = Tokenizer.from_str(definition).encode
@@ -44,7 +52,7 @@ class TextEncoder:
             encoded = self._word_ids(words).take(occurrences)
             ends = encoded.offsets.to_numpy()[np.cumsum(word_counts)]
         else:
-            encoded = self._library_ids(texts.fill_null(""))
+            encoded = _id_lists(self._text_ids, texts.fill_null(""))
             ends = encoded.offsets.to_numpy()[1:]
         pa.default_memory_pool().release_unused()
         return np.insert(encoded.values.to_numpy(), ends, end_id), np.diff(ends, prepend=0) + 1
@@ -58,12 +66,37 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _library_ids(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self._ids[:0]]
-        for rows in text_slices(texts, _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.concat_arrays(parts)
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _spelling(self) -> dict[int, str] | None:
+        """What the steps ahead of the tokenizer's model make of each character of a plain word.
+
+        None unless they treat the characters one by one, and split such a word just before its punctuation.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normalizer is None or splitter is None or any(_PLAIN_WORD.fullmatch(token.content) for token in added):
+            return None
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spelling = {ord(character): "".join(pieces(character)) for character in _LETTERS + _MARKS}
+        probes = ["".join(chain.from_iterable(product(kind, repeat=2))) for kind in (_LETTERS, _MARKS)]
+        return spelling if pieces("".join(probes)) == [probe.translate(spelling) for probe in probes] else None
+
+    def _new_word_ids(self, words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the tokenizer's model, which is a quarter of the work of encoding them."""
+        spelling, tokenize = self._spelling, self._tokenizer.model.tokenize
+
+        def ids_of(word: str) -> list[int]:
+            if plain := spelling and _PLAIN_WORD.fullmatch(word):
+                return [token.id for part in plain.groups() if part for token in tokenize(part.translate(spelling))]
+            return self._text_ids(word)
+
+        return _id_lists(ids_of, words)
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from the cache where possible."""
@@ -76,8 +109,13 @@ class TextEncoder:
         entries[asked_as[hits]] = hits
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._library_ids(words.take(new))])
+        self._ids = pa.concat_arrays([self._ids, self._new_word_ids(words.take(new))])
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
         self._uses[entries] += 1
         return self._ids.take(entries)
+
+
+def _id_lists(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.ListArray:
+    slices = (texts[rows].to_numpy(zero_copy_only=False) for rows in text_slices(texts, _LISTED_BYTES))
+    return pa.concat_arrays([pa.array(list(map(encode, some)), _ID_LIST) for some in chain([[]], slices)])
