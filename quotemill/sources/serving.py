@@ -31,6 +31,7 @@ class Database:
     """Connection settings. `properties` are JDBC options such as `user` and `password`.
 
     A table is read in about `readers` slices and written by at most `writers` tasks, `batch_rows` rows per request.
+    With `indexed`, a newly created master table gets an index on its dates.
     """
 
     url: str = field(repr=False)
@@ -39,6 +40,7 @@ class Database:
     readers: int = 8
     writers: int = 8
     batch_rows: int = 10_000
+    indexed: bool = True
 
     def options(self, **extra) -> dict:
         sizes = {"batchsize": self.batch_rows, "fetchsize": self.batch_rows}
@@ -74,8 +76,8 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     local = folder.removeprefix("file:")
     # Derby would otherwise drop its log into the current directory.
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{local}/derby.log")
-    # Several writers to one Derby table only wait for each other.
-    return Database(f"jdbc:derby:{local}/serving;create=true", writers=1)
+    # Several writers to one Derby table only wait for each other, and its scans beat its index.
+    return Database(f"jdbc:derby:{local}/serving;create=true", writers=1, indexed=False)
 
 
 def ensure_table(rows: DataFrame, database: Database, table: str) -> bool:

@@ -44,6 +44,14 @@ def test_publishing_again_replaces_the_rows_and_keeps_an_existing_table(spark, q
     assert published["master"].columns == wider.columns
 
 
+def test_a_new_master_table_gets_one_index(spark, quotes, database, tmp_path):
+    transform.build_layers(quotes(quote()), str(tmp_path))
+    for _ in range(2):
+        load.publish_layers(spark, str(tmp_path), replace(database, indexed=True))
+    indexes = "SELECT isindex FROM sys.sysconglomerates WHERE CAST(conglomeratename AS VARCHAR(99)) LIKE 'QUOTES%'"
+    assert_rows(spark.read.format("jdbc").options(**database.options(query=indexes)).load(), [(True,)])
+
+
 def test_nothing_is_written_if_a_layer_is_missing(spark, quotes, database, tmp_path):
     transform.build_derived_layer(quotes(quote()), str(tmp_path), "master_table")
     with pytest.raises(FileNotFoundError, match="prices_by_date"):
