@@ -11,12 +11,21 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources.tables import save_table
+from quotemill.sources import files
+from quotemill.sources.folders import Folder
 
 MANIFEST = "manifest.parquet"
 _BUFFER_BYTES = 1 << 20
 
 
+def prepare(spark: SparkSession, folder: str) -> str:
+    """The URI under which tasks write into a folder. One that already has a manifest is refused, not replaced."""
+    if files.exists(spark, f"{folder}/{MANIFEST}"):
+        raise FileExistsError(f"{folder} already holds the files of another run")
+    files.make_folder(spark, folder)
+    return Folder(spark, folder).uri
+
+
 def new_name(suffix: str) -> str:
     """A file name that no other attempt of any task uses."""
     return f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
@@ -36,7 +45,8 @@ def open_file(uri: str) -> pa.NativeFile:
 
 def commit(listing: DataFrame, folder: str) -> DataFrame:
     """Run the tasks that write and list the files, and make their rows the folder's manifest."""
-    return save_table(listing, f"{folder}/{MANIFEST}")
+    listing.write.parquet(f"{folder}/{MANIFEST}")
+    return read_manifest(listing.sparkSession, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

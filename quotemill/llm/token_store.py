@@ -18,7 +18,7 @@ from quotemill.llm.token_file import SHARD_TOKENS, TokenFileReader, TokenFileWri
 from quotemill.llm.tokenizing import TextEncoder
 from quotemill.operators.joins import fanned_out
 from quotemill.settings import shuffle_partitions
-from quotemill.sources import files
+from quotemill.sources.folders import Folder
 from quotemill.workspace import pin
 
 _ENCODED_AT_ONCE_BYTES = 8 << 20
@@ -42,10 +42,10 @@ def write_token_store(
     Returns the manifest: each file's name, sizes and `start`, the number of ids in the files before it.
     A null or empty text is stored as the end id alone. A long text runs over as many shards as it needs.
     Null ids come first, and rows with one id are all stored, in the order of their texts' hashes.
-    No documents give no files. See `TextEncoder` for `by_words`.
+    Other columns are ignored, and no documents give no files. See `TextEncoder` for `by_words`.
     """
     spark = docs.sparkSession
-    uri = files.make_folder(spark, folder)
+    uri = task_files.prepare(spark, folder)
     encoder = share(spark, TextEncoder(Path(tokenizer_file).read_text("utf-8"), by_words))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +77,7 @@ def read_token_store(spark: SparkSession, folder: str, with_ids: bool = True) ->
 
     `start` counts the ids of all documents before it. The checksum is of the ids as little-endian 32-bit integers.
     """
-    uri = files.full_uri(spark, folder)
+    uri = Folder(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -105,7 +105,7 @@ def read_token_spans(spans: DataFrame, folder: str) -> DataFrame:
     A span may cross documents and files. What lies outside the store is left out, and so are spans without ids.
     """
     spark = spans.sparkSession
-    uri = files.full_uri(spark, folder)
+    uri = Folder(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (name, first), pieces in sorted_groups(batches, "name", "first"):

@@ -18,7 +18,6 @@ from quotemill.llm import task_files
 from quotemill.llm.arrays import SLICE_BYTES, text_slices
 from quotemill.llm.warc_format import CorruptArchive, read_chunks, record_head, write_record
 from quotemill.operators.joins import fanned_out, lookup
-from quotemill.sources import files
 
 CHUNK_BYTES = 64 << 10
 CHUNK_TABLE = pa.schema(
@@ -61,7 +60,7 @@ def write_warc(
     A null id counts as the smallest. A null or empty URL is written as `about:blank`, and spaces and control
     characters in a URL are percent-encoded. Other columns are ignored. No pages give no files.
     """
-    uri = files.make_folder(pages.sparkSession, folder)
+    uri = task_files.prepare(pages.sparkSession, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

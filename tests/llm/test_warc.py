@@ -62,9 +62,11 @@ def test_small_payloads_stay_responses_also_without_a_broadcast(spark, tmp_path)
         assert_rows(chunks.where("record_type = 'revisit'").select(page_id_of("record_id")), [(1,), (None,)])
 
 
-def test_no_pages_give_no_files(spark, tmp_path):
+def test_no_pages_give_no_files_and_a_folder_is_never_replaced(spark, tmp_path):
     assert read_warc(write_warc(frame(spark, PAGES, []), str(tmp_path))).count() == 0
     assert not list(tmp_path.glob("*.warc.gz"))
+    with pytest.raises(FileExistsError):
+        write_warc(frame(spark, PAGES, ROWS), str(tmp_path))
 
 
 def test_reading_never_holds_a_whole_record():
