@@ -9,7 +9,6 @@ solved by conjugate gradients.
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from itertools import count, product
 from typing import NamedTuple
@@ -23,7 +22,7 @@ from quotemill.workspace import pin
 
 log = logging.getLogger(__name__)
 
-# A fit has converged when the effects' mean imbalance, in units of the value, is below this.
+# A fit has converged when no effect's imbalance, in units of the value, exceeds this.
 TOLERANCE = 1e-10
 
 
@@ -106,9 +105,9 @@ def _conjugate_gradients(system: _System, max_iterations: int) -> Fit:
     squares = [F.sum(square / diagonal) for square in (residual * residual, residual * image, image * image)]
     for iterations in count():
         state = pin(_with_image(system, state, term_bytes, group_bytes))
-        sums = state.agg(*squares, F.sum(direction * image), F.sum(diagonal)).first()
-        imbalance, mixed, image_square, curvature, total_weight = sums
-        if not imbalance or math.sqrt(imbalance / total_weight) <= TOLERANCE:
+        sums = state.agg(*squares, F.sum(direction * image), F.max(F.abs(residual) / diagonal)).first()
+        imbalance, mixed, image_square, curvature, worst = sums
+        if (worst or 0) <= TOLERANCE:
             return Fit(state, iterations)
         if iterations == max_iterations or not curvature > 0:
             raise NotConverged(f"The effects did not converge in {iterations} iterations")
