@@ -137,10 +137,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     values = {"master": master.read_master(spark, args.master) if args.master else None, "period": args.period}
     job = job_type(spark, args.job_dir, **{option: values[option] for option in options})
     if table:
-        job.start(stream_files(spark, args.input_dir, table), args.every).awaitTermination()
+        job.start(stream_files(spark, args.input_dir, table), args.every, args.keep).awaitTermination()
         return
     ledger = f"{args.job_dir}/seen_sheets"
-    query = job.start(stream_sheets(spark, args.input_dir, ledger, **_sheet_options(args)), args.every)
+    query = job.start(stream_sheets(spark, args.input_dir, ledger, **_sheet_options(args)), args.every, args.keep)
     while not query.awaitTermination(SHEET_POLL_SECONDS):
         enter_new_sheets(spark, args.input_dir, ledger)
 
@@ -240,6 +240,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--master", help=_ANY_MASTER)
     options.add_argument("--period", choices=["year", "month", "day"], default="month", help="partition size")
     options.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
+    options.add_argument("--keep", type=int, help="versions to keep; by default all")
 
     command(_query, name=sorted(all_queries()), data_dir="folder of tables", output_dir="gets the result")
     return parser

@@ -7,7 +7,7 @@ partitions' bases, and compaction folds them in. A table takes one writer at a t
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -202,7 +202,7 @@ class VersionedTable:
         contents = {"bases": {}, "deltas": [], "stamps": {}, "notes": {}}
         return {"version": 0, "oldest": 0, "partition_by": self.layout.partition_by} | contents
 
-    def _states(self):
+    def _states(self) -> Iterator[dict]:
         """The journal entries of the readable versions, newest first."""
         state = self._state
         yield state

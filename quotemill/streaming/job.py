@@ -42,11 +42,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of its latest batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with a batch `every` so often, such as '5 minutes', or just for the input at hand."""
+    def start(self, stream: DataFrame, every: str | None = None, keep_versions: int | None = None) -> StreamingQuery:
+        """Start with a batch `every` so often, such as '5 minutes', or just for the input at hand.
+
+        With `keep_versions`, the job's tables keep only so many versions and free what this run wrote for the others.
+        """
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            for table in vars(self).values():
+                if keep_versions is not None and isinstance(table, VersionedTable):
+                    table.expire(keep_versions)
+
         for key, default in STATE_DEFAULTS.items():
             self.spark.conf.set(key, self.spark.conf.get(key, default))
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 

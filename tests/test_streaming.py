@@ -8,7 +8,7 @@ import pytest
 
 from quotemill.operators.cleaning import clean_quotes
 from quotemill.queries import streams
-from quotemill.settings import BATCH_BYTES
+from quotemill.settings import BATCH_BYTES, MAX_DELTAS
 from quotemill.sources.sheets import read_sheets, stream_sheets
 from quotemill.sources.tables import read_table, stream_table
 from quotemill.streaming.activity import FeedLateness, SearchTrends, UploadSessions
@@ -95,13 +95,14 @@ def test_a_lower_row_in_a_later_file_replaces_the_stored_one(spark, tmp_path):
     assert stored.where("name = 'Leek'").first().average == 3
 
 
-def test_a_backlog_is_paced_and_its_state_is_kept_in_rocksdb(spark, tmp_path):
+def test_a_long_run_is_paced_keeps_its_state_in_rocksdb_and_frees_old_versions(spark, tmp_path):
     for batch in ([1, 1], [1, 2], [2]):
         deliver(tmp_path, "quote_feed", [message(number, "2024-03-01") for number in batch])
     job = FeedLateness(spark, str(tmp_path / "job"))
-    with configured(spark, {BATCH_BYTES.key: 1}):
-        query = job.start(stream_table(spark, str(tmp_path), "quote_feed"))
-    query.awaitTermination()
+    with configured(spark, {BATCH_BYTES.key: 1, MAX_DELTAS.key: 2}):
+        query = job.start(stream_table(spark, str(tmp_path), "quote_feed"), keep_versions=1)
+        query.awaitTermination()
+    assert len(list(tmp_path.glob("job/table/data/*.delta"))) == 1
     assert query.lastProgress.batchId == 2
     assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
     assert_rows(job.result().select("delivery_count", "message_count"), [(5, 2)])
