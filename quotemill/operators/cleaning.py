@@ -1,7 +1,7 @@
 """From raw quotes and feed messages to one quote per product label, day and location.
 
-Copies of one key collapse inside each task before the shuffle,
-however many there are, and the choice never depends on the order of the input.
+Copies of one key collapse inside each task before the shuffle, however many there are, and the choice of the
+survivor never depends on the order of the input.
 """
 
 from pyspark.sql import Column, DataFrame, Window

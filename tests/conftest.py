@@ -15,6 +15,9 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC, so that any dependence on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
+        # Tiny queries are over before the optimising compiler would pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
