@@ -129,6 +129,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     held = []
     if held:
         yield from summed(held)
+    held.clear()
+    # An idle worker would otherwise sit on the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def _features_of(words: DataFrame, longest_ngram: int) -> DataFrame:
@@ -175,6 +178,7 @@ class _Scorer:
             means = np.round(totals / np.maximum(word_counts, 1), 9)
             best[rows] = np.where(word_counts > 0, means.argmax(axis=0), len(self.languages))
             score[rows] = (word_counts > 0) / np.exp(means - means.max(axis=0)).sum(axis=0)
+        pa.default_memory_pool().release_unused()
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
