@@ -72,7 +72,8 @@ def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or job_folder(spark, "tokens")
     log.info("Writing token files to %s", folder)
     positions = stored_positions(docs.select("doc_id")).groupBy("doc_id").agg(F.min("position").alias("position"))
-    index = join_nulls_equal(store_tokens(docs, folder), positions, ["doc_id"], "inner")
+    # Spark takes the decoded index for as small as the list of its files, and would broadcast it.
+    index = join_nulls_equal(store_tokens(docs, folder).hint("merge"), positions, ["doc_id"], "inner")
     return save_table(index, f"{folder}/index.parquet")
 
 
