@@ -133,7 +133,7 @@ def search(
         for _, arrivals in sorted_groups(batches, "shard"):
             yield from _scan_shard(arrivals, dimensions, k)
 
-    queries = fanned_out(_one_per_id(queries), "vec_id")
+    queries = fanned_out(_one_per_id(queries))
     routed = queries.withColumns({"shard": F.lit(0).cast("long"), "leaves": F.lit([]).cast("array<int>")}).schema
     visitors = queries.mapInArrow(route, routed)
     residents = index.rows.withColumn("shard", shard_of("leaf", F.xxhash64("vec_id")))
