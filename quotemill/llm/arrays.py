@@ -1,5 +1,7 @@
 """NumPy and Arrow idioms for the work inside tasks."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -12,6 +14,13 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep all that it ever used."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges [start, start + length), one range after the other."""
     steps = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

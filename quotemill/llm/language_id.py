@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import ranges, run_edges, split_words, text_slices
+from quotemill.llm.arrays import ranges, release_memory, run_edges, split_words, text_slices
 from quotemill.llm.frames import share
 from quotemill.operators.joins import fanned_out
 from quotemill.sources.tables import save_table
@@ -24,7 +24,7 @@ from quotemill.workspace import job_folder, pin
 UNDETERMINED = "und"
 WHOLE_WORD = 0
 LONGEST_KNOWN_WORD = 64
-_HELD_COUNTS = 1_000_000
+_HELD_COUNTS = 500_000
 _WORDS_BACKED_OFF_AT_ONCE_BYTES = 1 << 18
 
 
@@ -112,11 +112,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count words per language inside the task, so that a frequent word leaves it as a few rows."""
 
     def summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+        release_memory()
         totals = pa.concat_tables(counts).group_by(["lang", "word"], use_threads=False).aggregate([("count", "sum")])
         return totals.rename_columns({"count_sum": "count"}).select(["lang", "word", "count"]).to_batches(1 << 16)
 
     held = []
     for batch in batches:
+        release_memory()
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for rows in text_slices(texts):
@@ -130,8 +132,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held:
         yield from summed(held)
     held.clear()
-    # An idle worker would otherwise sit on the memory of its largest batch.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _features_of(words: DataFrame, longest_ngram: int) -> DataFrame:
@@ -178,7 +179,7 @@ class _Scorer:
             means = np.round(totals / np.maximum(word_counts, 1), 9)
             best[rows] = np.where(word_counts > 0, means.argmax(axis=0), len(self.languages))
             score[rows] = (word_counts > 0) / np.exp(means - means.max(axis=0)).sum(axis=0)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 

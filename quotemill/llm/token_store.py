@@ -21,7 +21,6 @@ from quotemill.settings import shuffle_partitions
 from quotemill.sources.folders import Folder
 from quotemill.workspace import pin
 
-_ENCODED_AT_ONCE_BYTES = 8 << 20
 _LISTING = "name string, part long, serial long, n_documents long, n_tokens long, n_bytes long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long"
 # Spans find their files through stretches of this many tokens.
@@ -49,7 +48,7 @@ def write_token_store(
     encoder = share(spark, TextEncoder(Path(tokenizer_file).read_text("utf-8"), by_words))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"], _ENCODED_AT_ONCE_BYTES))
+        slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
         for serial, first in enumerate(slices):
             name = task_files.new_name(".tokens")
             with task_files.create(f"{uri}/{name}") as stream:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quotemill.llm.arrays import split_words, text_slices
+from quotemill.llm.arrays import release_memory, split_words, text_slices
 
 _ID_LIST = pa.list_(pa.uint32())
 # Python's lists of ids take many times the memory of their text, so only this much is held as lists.
@@ -54,7 +54,7 @@ class TextEncoder:
         else:
             encoded = _id_lists(self._text_ids, texts.fill_null(""))
             ends = encoded.offsets.to_numpy()[1:]
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return np.insert(encoded.values.to_numpy(), ends, end_id), np.diff(ends, prepend=0) + 1
 
     @cached_property
