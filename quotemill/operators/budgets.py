@@ -4,11 +4,12 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date
 from quotemill.operators.joins import lookup
+from quotemill.operators.ordered import split_long_groups, with_running_total
 from quotemill.operators.selection import having, matching_keywords, priced
 from quotemill.schema import COMMON_PRODUCE
 from quotemill.workspace import pin
@@ -60,15 +61,14 @@ def affordable_ingredients(
     wallets = pin(budgets.select("day", "budget").distinct())
     costs = weekly_costs(quotes, *wallets.agg(F.min("day"), F.max("day")).first(), keywords)
     largest = wallets.groupBy("day").agg(F.max("budget").alias("largest_budget"))
+    cheapest_first = ["cost", "name"]
+    offers = split_long_groups(pin(costs.join(lookup(largest), "day")), ["day"], cheapest_first)
 
     # Summed as doubles, which are exact far beyond any budget and cannot overflow on an absurd price.
-    spent = F.sum(F.col("cost").cast("double")).over(Window.partitionBy("day").orderBy("cost", "name"))
+    offers = with_running_total(offers, ["day"], cheapest_first, F.col("cost").cast("double"), "spent")
     within_reach = F.when(F.col("spent") <= F.col("largest_budget"), F.struct("spent", "name"))
-    shelves = (
-        costs.join(largest, "day")
-        .withColumn("spent", spent)
-        .groupBy("day")
-        .agg(F.count("*").alias("available"), F.sort_array(F.collect_list(within_reach)).alias("shelf"))
+    shelves = offers.groupBy("day").agg(
+        F.count("*").alias("available"), F.sort_array(F.collect_list(within_reach)).alias("shelf")
     )
 
     def affordable(item: Column) -> Column:

@@ -39,7 +39,13 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     return shifted.select(*rows.columns, (F.col(_SERIAL) + F.col(_CARRIED)).cast("int").alias(name))
 
 
-def split_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def numbered_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the pinned rows of each group from 1 in the given order."""
+    counted = with_running_total(split_long_groups(rows, keys, order), keys, order, F.lit(1), name)
+    return counted.select(*rows.columns, F.col(name).cast("int"))
+
+
+def split_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add a slice number to the pinned rows of over-long groups. If there are none, no column is added."""
     limit = GROUP_ROWS.get(rows.sparkSession)
     long_groups = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
@@ -54,7 +60,7 @@ def split_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column | str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column | str, name: str
 ) -> DataFrame:
     """Add the sum of `amount` over the row and all earlier rows of its group."""
 
