@@ -5,9 +5,11 @@ out. The code that writes or parses a file holds one chunk at a time, so a recor
 memory, and each row that is read carries the SHA-1 of the payload up to its end.
 """
 
+import hashlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,10 @@ from quotemill.llm import task_files
 from quotemill.llm.arrays import SLICE_BYTES, text_slices
 from quotemill.llm.warc_format import CorruptArchive, read_chunks, record_head, write_record
 from quotemill.operators.joins import fanned_out, lookup
+from quotemill.workspace import pin
 
 CHUNK_BYTES = 64 << 10
+FILE_BYTES = 256 << 20
 CHUNK_TABLE = pa.schema(
     {
         "file": pa.string(),
@@ -35,6 +39,17 @@ CHUNK_TABLE = pa.schema(
         "data": pa.binary(),
     }
 )
+_HEAD = pa.schema(
+    {
+        "record_id": pa.string(),
+        "refers_to": pa.string(),
+        "url": pa.string(),
+        "payload_bytes": pa.int64(),
+        "sha1": pa.binary(),
+        "n_chunks": pa.int64(),
+        "data": pa.binary(),
+    }
+)
 _PAGE_URN = "urn:quotemill:page:"
 _ROW_BYTES = 512
 
@@ -50,7 +65,7 @@ def write_warc(
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
     chunk_bytes: int = CHUNK_BYTES,
-    file_bytes: int = 256 << 20,
+    file_bytes: int = FILE_BYTES,
     gzip_level: int = 3,
 ) -> DataFrame:
     """Write a record per row of (page_id, url, html) to `.warc.gz` files, and list them: (file, n_records, n_bytes).
@@ -60,24 +75,38 @@ def write_warc(
     A null id counts as the smallest. A null or empty URL is written as `about:blank`, and spaces and control
     characters in a URL are percent-encoded. Other columns are ignored. No pages give no files.
     """
-    uri = task_files.prepare(pages.sparkSession, folder)
-    date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    chunks = _chunked(_records(pages, min_revisit_bytes), chunk_bytes)
+    return _write_files(chunks, folder, "text/html; charset=utf-8", captured_at, file_bytes, gzip_level)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (row for batch in batches for rows in text_slices(batch["data"]) for row in batch[rows].to_pylist())
-        for first in chunks:
-            file, n_records = f"{uri}/{task_files.new_name('.warc.gz')}", 0
-            with task_files.create(file) as stream:
-                for n_records, record in enumerate(chain([first], chunks), 1):
-                    own = chain([record], islice(chunks, record["n_chunks"] - 1))
-                    write_record(stream, record_head(record, date), (chunk["data"] for chunk in own), gzip_level)
-                    if stream.tell() >= file_bytes:
-                        break
-                listed = {"file": file, "n_records": n_records, "n_bytes": stream.tell()}
-            yield pa.RecordBatch.from_pylist([listed])
 
-    chunks = _chunked(_records(pages, min_revisit_bytes), chunk_bytes)
-    return task_files.commit(chunks.mapInArrow(write, "file string, n_records long, n_bytes long"), folder)
+def write_chunk_table(
+    chunks: DataFrame,
+    folder: str,
+    content_type: str = "application/octet-stream",
+    captured_at: datetime | None = None,
+    file_bytes: int = FILE_BYTES,
+    gzip_level: int = 3,
+) -> DataFrame:
+    """Write a response per record of the rows (record_id, chunk_no, url, data), and list the files as `write_warc`.
+
+    This is the way in for payloads too large for one value. A payload is its record's `data` by ascending
+    `chunk_no`; it is digested and then written a chunk at a time, and never put together. The URL is that of the
+    first chunk. Null data is empty, and a row without an identifier or a number is skipped. Of rows that share both,
+    the largest counts. Other columns are ignored. No rows give no files.
+    """
+
+    def by_record(rows: DataFrame) -> DataFrame:
+        return fanned_out(rows, "record_id").sortWithinPartitions("record_id", "chunk_no")
+
+    data = F.coalesce(F.col("data").cast("binary"), F.lit(b"")).alias("data")
+    content = F.struct(data, F.col("url").cast("string").alias("url")).alias("content")
+    keyed = chunks.select(F.col("record_id").cast("string"), F.col("chunk_no").cast("long"), content).dropna()
+    distinct = keyed.groupBy("record_id", "chunk_no").agg(F.max("content").alias("content"))
+    ordered = pin(by_record(distinct.select("record_id", "chunk_no", "content.*")))
+    # A head has no chunk number, so it sorts ahead of its record's chunks.
+    heads = ordered.mapInArrow(_heads, from_arrow_schema(_HEAD))
+    records = by_record(heads.unionByName(ordered, allowMissingColumns=True))
+    return _write_files(records, folder, content_type, captured_at, file_bytes, gzip_level)
 
 
 def read_warc(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -108,6 +137,51 @@ def read_warc(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     return fanned_out(archives.select("file").dropna()).mapInArrow(read, from_arrow_schema(CHUNK_TABLE))
 
 
+def _write_files(
+    chunks: DataFrame, folder: str, content_type: str, captured_at: datetime | None, file_bytes: int, gzip_level: int
+) -> DataFrame:
+    """Write records whose `n_chunks` rows follow each other, the first with what the headers state."""
+    uri = task_files.prepare(chunks.sparkSession, folder)
+    date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _rows(batches)
+        for first in rows:
+            file, n_records = f"{uri}/{task_files.new_name('.warc.gz')}", 0
+            with task_files.create(file) as stream:
+                for n_records, record in enumerate(chain([first], rows), 1):
+                    own = chain([record], islice(rows, record["n_chunks"] - 1))
+                    head = record_head(record, date, content_type)
+                    write_record(stream, head, (chunk["data"] for chunk in own), gzip_level)
+                    if stream.tell() >= file_bytes:
+                        break
+                listed = {"file": file, "n_records": n_records, "n_bytes": stream.tell()}
+            yield pa.RecordBatch.from_pylist([listed])
+
+    return task_files.commit(chunks.mapInArrow(write, "file string, n_records long, n_bytes long"), folder)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for rows in text_slices(batch["data"]) for row in batch[rows].to_pylist())
+
+
+def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each record, an empty first chunk that states the length and the digest of those to follow."""
+
+    def head(chunks: Iterator[dict]) -> dict:
+        first = next(chunks)
+        digest, size, n_chunks = hashlib.sha1(), 0, 1
+        for chunk in chain([first], chunks):
+            digest.update(chunk["data"])
+            size += len(chunk["data"])
+            n_chunks += 1
+        return first | {"payload_bytes": size, "sha1": digest.digest(), "n_chunks": n_chunks, "data": b""}
+
+    heads = (head(chunks) for _, chunks in groupby(_rows(batches), itemgetter("record_id")))
+    while some := list(islice(heads, SLICE_BYTES // _ROW_BYTES)):
+        yield pa.RecordBatch.from_pylist(some, _HEAD)
+
+
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its identifier, its digest and, if it is a revisit, the identifier of its response."""
 

@@ -22,16 +22,16 @@ class CorruptArchive(ValueError):
     """A file that is cut off, malformed or at odds with its own digests."""
 
 
-def record_head(record: dict, date: str) -> bytes:
+def record_head(record: dict, date: str, content_type: str) -> bytes:
     """The WARC and HTTP headers of a response, or of a revisit, whose HTTP headers still give the payload's length."""
     revisit = record["refers_to"] is not None
-    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": record["payload_bytes"]}
+    http = {"Content-Type": content_type, "Content-Length": record["payload_bytes"]}
     http = _head("HTTP/1.1 200 OK", http)
     fields = {
         "WARC-Type": REVISIT if revisit else RESPONSE,
-        "WARC-Record-ID": f"<{record['record_id']}>",
+        "WARC-Record-ID": f"<{_escaped(record['record_id'])}>",
         "WARC-Date": date,
-        "WARC-Target-URI": _NOT_IN_URI.sub(lambda found: quote(found[0]), record["url"] or "about:blank"),
+        "WARC-Target-URI": _escaped(record["url"] or "about:blank"),
         "WARC-Payload-Digest": f"sha1:{_base32(record['sha1'])}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(http) + (0 if revisit else record["payload_bytes"]),
@@ -125,6 +125,10 @@ def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
+def _escaped(uri: str) -> str:
+    return _NOT_IN_URI.sub(lambda found: quote(found[0]), uri)
+
+
 def _bare(uri: str | None) -> str | None:
     return uri[1:-1] if uri and uri.startswith("<") and uri.endswith(">") else uri
 

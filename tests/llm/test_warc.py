@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from quotemill.llm import queries
-from quotemill.llm.warc import page_id_of, read_warc, write_warc
+from quotemill.llm.warc import page_id_of, read_warc, write_chunk_table, write_warc
 from quotemill.llm.warc_format import CorruptArchive, read_chunks, record_head, write_record
 from tests.llm.support import frame, prose
 from tests.support import AS_IF_HUGE, assert_rows, configured
@@ -34,7 +34,7 @@ def archive_of(*chunks: bytes) -> bytes:
     sha1, size = hashlib.sha1(b"".join(chunks)).digest(), sum(map(len, chunks))
     record = {"record_id": "urn:x", "refers_to": None, "url": None, "payload_bytes": size, "sha1": sha1}
     stream = io.BytesIO()
-    write_record(stream, record_head(record, "2024-01-01T00:00:00Z"), chunks, 1)
+    write_record(stream, record_head(record, "2024-01-01T00:00:00Z", "text/html"), chunks, 1)
     return stream.getvalue()
 
 
@@ -69,6 +69,31 @@ def test_no_pages_give_no_files_and_a_folder_is_never_replaced(spark, tmp_path):
         write_warc(frame(spark, PAGES, ROWS), str(tmp_path))
 
 
+def test_a_chunk_table_is_written_whatever_its_order_and_odd_rows(spark, tmp_path):
+    rows = [
+        ("urn:a", 10, None, b"three"),
+        *[("urn:a", 2, None, b"two ")] * 2,
+        ("urn:a", 2, None, b"smaller"),
+        ("urn:a", 0, "http://a.example/", b"one "),
+        ("urn:a", None, None, b"unnumbered"),
+        (None, 0, None, b"unnamed"),
+        ("urn:b\r\n", 0, None, None),
+    ]
+    chunks = frame(spark, "record_id string, chunk_no long, url string, data binary", rows)
+    read = read_warc(write_chunk_table(chunks, str(tmp_path / "some")))
+    expected = [("urn:a", "http://a.example/", b"one two three"), ("urn:b%0D%0A", "about:blank", b"")]
+    assert_rows(read.select("record_id", "url", "data", "payload_digest"), [(*row, digest(row[2])) for row in expected])
+    assert write_chunk_table(chunks.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_a_payload_that_is_spread_over_tasks_becomes_one_record(spark, tmp_path):
+    columns = "'urn:large' AS record_id", "id AS chunk_no", "NULL AS url", "repeat(string(id), 10000) AS data"
+    archives = write_chunk_table(spark.range(400, numPartitions=4).selectExpr(*columns), str(tmp_path))
+    payload = b"".join(b"%d" % number * 10_000 for number in range(400))
+    last = read_warc(archives).where("is_last").select("payload_bytes", "payload_digest", "running_digest")
+    assert_rows(last, [(len(payload), digest(payload), digest(payload))])
+
+
 def test_reading_never_holds_a_whole_record():
     archive = io.BytesIO(archive_of(*[b"x" * (1 << 20)] * 64))
     tracemalloc.start()
