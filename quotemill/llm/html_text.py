@@ -8,6 +8,7 @@ to be a menu, an advert or a comment is boilerplate. Where it declares its artic
 the article's edges count as good neighbours, so that a poem or a table in it survives without stop words.
 """
 
+import re
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate, compress
@@ -31,6 +32,7 @@ STOP_WORDS = frozenset(
     al como con de del el en es esta este ha la las le lo los más no o para pero por que se si sin su sus un una y ya
     """.split()
 )
+_WORD = re.compile(r"\w+")
 
 
 class Label(Enum):
@@ -74,7 +76,7 @@ def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     article = _declared_article(blocks, rules)
     blocks = article or blocks
     labels = [_first_label(block, rules, in_article=bool(article)) for block in blocks]
-    kept = _second_pass(blocks, labels, edge=Label.GOOD if article else Label.BAD)
+    kept = _second_pass(blocks, _anchored(blocks, labels), edge=Label.GOOD if article else Label.BAD)
     return [block.text for block, keep in zip(blocks, kept) if keep]
 
 
@@ -105,13 +107,22 @@ def _first_label(block: Block, rules: BlockRules, in_article: bool) -> Label:
         return Label.BAD
     if len(block.text) < rules.short_length:
         return Label.BAD if block.link_density > 0 and not in_article else Label.SHORT
-    words = block.text.lower().split(" ")
-    stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
+    words = _WORD.findall(block.text.lower())
+    stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return Label.GOOD
     return Label.NEAR_GOOD if in_article or stop_density >= rules.low_stop_density else Label.BAD
 
 
+def _anchored(blocks: list[Block], labels: list[Label]) -> list[Label]:
+    """A brief article has no good block to inherit from, so its longest nearly good one counts as good."""
+    nearly = [place for place, label in enumerate(labels) if label == Label.NEAR_GOOD]
+    if Label.GOOD in labels or not nearly:
+        return labels
+    anchor = max(nearly, key=lambda place: len(blocks[place].text))
+    return [*labels[:anchor], Label.GOOD, *labels[anchor + 1 :]]
+
+
 def _second_pass(blocks: list[Block], labels: list[Label], edge: Label) -> list[bool]:
     """A nearly good block needs one good neighbour. After that a short block needs two, and a heading the next."""
 

@@ -33,6 +33,8 @@ def paragraphs(*texts):
         ([STORY, f"<p><a href=/>{SEQUEL}</a></p>"], [STORY]),
         ([LINKS, "<h1>Flood</h1>", STORY, "<h2>More</h2>", LINKS], ["Flood", STORY]),
         ([LINKS, "Nothing here"], []),
+        ([LINKS, "<h1>Closed</h1>", MIDDLING, LINKS, "Log in"], ["Closed", MIDDLING]),
+        ([LINKS, STORY.replace(" ", ", "), LINKS, "-" * 300], [STORY.replace(" ", ", ")]),
     ],
 )
 def test_block_rules_alone_decide_on_unmarked_pages(blocks, kept):
@@ -89,3 +91,14 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page.page_id, page.url, text, len(text)))
     assert_rows(queries.page_texts(spark, sample_dir), expected)
+
+
+def test_block_rules_alone_recover_the_articles_of_the_sample_pages(sample_dir):
+    right = found = wanted = 0
+    for page in pd.read_parquet(f"{sample_dir}/pages.parquet")["html"]:
+        unmarked = re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
+        article, kept = set(main_blocks(page)), set(main_blocks(unmarked))
+        right += sum(map(len, article & kept))
+        found += sum(map(len, kept))
+        wanted += sum(map(len, article))
+    assert right / wanted > 0.9 and right / found > 0.95
