@@ -10,6 +10,17 @@ class Template(NamedTuple):
     wording: str
 
 
+# The six Creative Commons licenses, and each version with its edition and its word for "no derivatives".
+_CREATIVE_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-{no_derivatives}",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-{no_derivatives}",
+}
+_CREATIVE_COMMONS_VERSIONS = (("3.0", "Unported", "NoDerivs"), ("4.0", "International", "NoDerivatives"))
+
 # How notices name each license. Every name is combined with every phrase that grants one.
 _GRANTS = ("Licensed under", "Released under", "Distributed under", "Available under")
 _NAMES = {
@@ -21,15 +32,18 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
+    **{
+        f"CC-{code}-{version}": [
+            f"CC {code} {version}",
+            f"a Creative Commons {terms.format(no_derivatives=no_derivatives)} {version} {edition} License",
+        ]
+        for code, terms in _CREATIVE_COMMONS_TERMS.items()
+        for version, edition, no_derivatives in _CREATIVE_COMMONS_VERSIONS
+    },
 }
 
 # The granting paragraphs of the licenses' own published texts and headers.
@@ -82,6 +96,6 @@ CUES = ("licen", "rights", "permission", "redistribut", "public domain", "cc by"
 
 # Adding, dropping or changing one of these words, or a number, makes it another license.
 DECISIVE_WORDS = frozenset(
-    "no not never except only unless non commercial noncommercial sharealike noderivatives nc nd sa cc"
+    "no not never except only unless non commercial noncommercial sharealike noderivatives noderivs nc nd sa cc"
     " mit isc bsd apache mozilla gnu lesser library affero".split()
 )

@@ -52,6 +52,15 @@ def test_decisive_differences_leave_a_near_miss(scan):
     assert [[finding["confirmed"] for finding in findings] for findings in found] == [[False]] * 3
 
 
+def test_creative_commons_notices_are_told_apart_by_terms_and_version(scan):
+    found = scan(
+        "Text is available under CC BY-SA 3.0; further terms may apply.",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "Licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License",
+    )
+    assert list(map(confirmed, found)) == [["CC-BY-SA-3.0"], ["CC-BY-NC-SA-4.0"], ["CC-BY-ND-3.0"]]
+
+
 def test_all_notices_of_a_long_text_are_found(scan):
     notice = "Copyright 2020. All rights reserved. Released under the MIT License."
     far, crowded = scan(f"{prose(3, 200_000)}\n{notice}", f"{notice}\n" * 150)
