@@ -21,7 +21,7 @@ from quotemill.llm.arrays import positions_by_key, ranges, run_edges, sorted_gro
 from quotemill.llm.frames import bounded_sample, share
 from quotemill.llm.kmeans_tree import KMeansTree
 from quotemill.llm.top_scores import TopScores
-from quotemill.operators.joins import fanned_out
+from quotemill.operators.joins import fanned_out, lookup
 from quotemill.workspace import pin
 
 _HITS = "query_id long, vec_id long, score double"
@@ -72,10 +72,21 @@ def build_index(
         return pa.array(shared.value.leaf_of(_matrix(embeddings, dimensions)))
 
     rows = pin(rows.withColumn("leaf", leaf_of("embedding")))
-    sizes = np.zeros(tree.nodes, np.int64)
-    for leaf, size in rows.groupBy("leaf").count().collect():
-        sizes[leaf] = size
-    return VectorIndex(rows, shared, sizes, dimensions)
+    return VectorIndex(rows, shared, _node_sizes(rows, tree), dimensions)
+
+
+def contenders(index: VectorIndex, k: int) -> DataFrame:
+    """The indexed rows that can be among the `k` best of some query, so searching only them changes no result.
+
+    Equal vectors score alike and ties go to the smaller id. Of a group of copies, however large, only the first `k`
+    can therefore be found, and one more if the query is among those.
+    """
+    rows = index.rows.withColumn("content", F.xxhash64("embedding"))
+    crowded = lookup(rows.groupBy("content").count().where(F.col("count") > k + 1).select("content"))
+    # Spark cuts a group down to this limit inside every task before it shuffles for the window.
+    place = F.row_number().over(Window.partitionBy("leaf", "embedding").orderBy("vec_id"))
+    firsts = rows.join(crowded, "content", "left_semi").withColumn("place", place).where(F.col("place") <= k + 1)
+    return rows.join(crowded, "content", "left_anti").unionByName(pin(firsts.drop("place"))).drop("content")
 
 
 def calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, trials: int = 256) -> Calibration:
@@ -114,9 +125,10 @@ def search(
     A task holds one shard of about `shard_values` components, and streams the queries past it.
     """
     spark = queries.sparkSession
-    tree, dimensions, total = index.tree, index.dimensions, int(index.sizes.sum())
-    shard_rows = max(min(shard_values // dimensions, total // (4 * spark.sparkContext.defaultParallelism)), 1)
-    shards = share(spark, _Shards(tree.value, index.sizes, shard_rows))
+    tree, dimensions, rows = index.tree, index.dimensions, contenders(index, k)
+    sizes = _node_sizes(rows, tree.value)
+    even_share = int(sizes.sum()) // (4 * spark.sparkContext.defaultParallelism)
+    shards = share(spark, _Shards(tree.value, sizes, max(min(shard_values // dimensions, even_share), 1)))
 
     @F.arrow_udf("long")
     def shard_of(leaves: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -136,7 +148,7 @@ def search(
     queries = fanned_out(_one_per_id(queries))
     routed = queries.withColumns({"shard": F.lit(0).cast("long"), "leaves": F.lit([]).cast("array<int>")}).schema
     visitors = queries.mapInArrow(route, routed)
-    residents = index.rows.withColumn("shard", shard_of("leaf", F.xxhash64("vec_id")))
+    residents = rows.withColumn("shard", shard_of("leaf", F.xxhash64("vec_id")))
     both = residents.unionByName(visitors, allowMissingColumns=True).withColumn("visiting", F.isnull("leaf"))
     return _ranked(fanned_out(both, "shard").sortWithinPartitions("shard", "visiting").mapInArrow(scan, _HITS), k)
 
@@ -178,6 +190,14 @@ class _Shards:
         return queries.take(row).append_column("shard", pa.array(shard)).append_column("leaves", lists)
 
 
+def _node_sizes(rows: DataFrame, tree: KMeansTree) -> np.ndarray:
+    """The number of rows filed under each node. The tree's sample bounds the number of nodes."""
+    sizes = np.zeros(tree.nodes, np.int64)
+    for leaf, size in rows.groupBy("leaf").count().collect():
+        sizes[leaf] = size
+    return sizes
+
+
 def _filled_bins(tree: KMeansTree, sizes: np.ndarray, query: np.ndarray) -> Iterator[int]:
     return filter(sizes.__getitem__, tree.best_bins(query))
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from quotemill.llm import queries
-from quotemill.llm.neighbours import build_index, calibrate, nearest_neighbours, search
+from quotemill.llm.neighbours import build_index, calibrate, contenders, nearest_neighbours, search
 from tests.llm.support import frame
 from tests.support import assert_rows, rows_of
 
@@ -42,6 +42,13 @@ def test_visiting_every_leaf_equals_brute_force_including_ties(clustered):
     assert sorted(rows_of(search(index, asked, 10, leaf_visits=10_000))) == expected
 
 
+def test_a_large_group_of_copies_is_not_compared_with_itself(clustered):
+    index, _, _ = clustered
+    searched = {vec_id for (vec_id,) in rows_of(contenders(index, 10).select("vec_id"))}
+    assert index.rows.count() == 4_500
+    assert searched == {vec_id for vec_id in range(4_500) if vec_id % 3 or vec_id <= 30}
+
+
 def test_calibration_reaches_its_recall_with_few_leaves(clustered):
     index, asked, expected = clustered
     calibration = calibrate(index, asked, 10, recall=0.95, trials=100)
