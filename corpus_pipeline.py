@@ -68,13 +68,15 @@ def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     The files hold the documents by id. `position` is a document's place in the order in which the stage before
     stored it, so a trainer that fetches the spans by ascending position reads the mixture as it was scheduled.
     A null or empty text is its end id alone. Rows with one id, or with none, are each stored and share a position.
+    Nothing that is already in the folder is replaced.
     """
     folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or job_folder(spark, "tokens")
     log.info("Writing token files to %s", folder)
     positions = stored_positions(docs.select("doc_id")).groupBy("doc_id").agg(F.min("position").alias("position"))
     # Spark takes the decoded index for as small as the list of its files, and would broadcast it.
     index = join_nulls_equal(store_tokens(docs, folder).hint("merge"), positions, ["doc_id"], "inner")
-    return save_table(index, f"{folder}/index.parquet")
+    index.write.parquet(f"{folder}/index.parquet")
+    return spark.read.parquet(f"{folder}/index.parquet")
 
 
 STAGES = [
