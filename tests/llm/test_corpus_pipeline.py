@@ -3,6 +3,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from quotemill.sources.tables import save_table
@@ -47,6 +48,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert [row[0] for row in rows_of(index.orderBy("start"))] == sorted(mixed)
 
 
+def test_an_index_that_is_already_in_the_token_folder_is_left_alone(spark, tmp_path):
+    (tmp_path / "index.parquet").write_text("not ours")
+    with configured(spark, {corpus_pipeline.TOKEN_FOLDER_SETTING: str(tmp_path)}), pytest.raises(AnalysisException):
+        corpus_pipeline.write_token_ids(spark, documents(spark, [(1, "text")]), str(tmp_path))
+    assert (tmp_path / "index.parquet").read_text() == "not ours"
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
