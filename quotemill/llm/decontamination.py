@@ -5,6 +5,7 @@ substituted token spoils only some of the seeds around it. Test and training see
 verified on the tokens that surround it. Everything runs as Spark expressions, in one pass over the corpus.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -18,7 +19,11 @@ from quotemill.llm.frames import join_documents, text_hash
 from quotemill.operators.joins import broadcast_if_small
 from quotemill.workspace import pin
 
-_TOKEN = r"[\p{L}\p{M}\p{N}]+"
+log = logging.getLogger(__name__)
+
+# The Han characters. They are written without spaces, so each is a token of its own.
+_HAN = r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{20000}-\x{323AF}"
+_TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_HAN}]]+|[{_HAN}]"
 
 
 @dataclass(frozen=True)
@@ -68,10 +73,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
     Columns: doc_id, text_hash, item_id; `first_token` and `last_token`, from 0, between which the document's
     overlapping windows lie; and `substitutions`, the fewest that any of those windows needs. Tokens are runs of
-    letters and digits, so case, punctuation and spacing do not matter. Null and empty texts overlap nothing, null
-    ids are reported like others, and repeated rows once. If either table is empty, so is the result.
-    Long texts are searched in full, and other columns are ignored.
+    letters and digits, or single Han characters, so case, punctuation and spacing do not matter. Null and empty
+    texts overlap nothing, null ids are reported like others, and repeated rows once. If either table is empty, so is
+    the result. Long texts are searched in full, and other columns are ignored.
     """
+    if too_short := benchmark.where(F.size(_tokens()).between(1, rule.span - 1)).count():
+        log.warning("%d test items have fewer than %d tokens; only shorter masks can find them", too_short, rule.span)
     items = _seeds(benchmark.select("item_id", "text").distinct(), rule)
     length = F.least(F.size("tokens"), F.lit(rule.window))
     tests = pin(items.select("item_id", "seed", length.alias("length"), _context(rule).alias("expected")).distinct())
@@ -93,14 +100,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows, unchanged, that overlap no test item. Those with a null or empty text stay."""
-    contaminated = benchmark_overlaps(docs, benchmark, rule).select("doc_id", "text_hash").distinct()
-    return join_documents(docs, contaminated, "left_anti")
+    # Under one id, a template that thousands of items share is verified once per hit and not once per item.
+    anonymous = benchmark.select(F.lit(0).alias("item_id"), "text")
+    return join_documents(docs, benchmark_overlaps(docs, anonymous, rule).select("doc_id", "text_hash"), "left_anti")
 
 
 def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     """One row for each mask at each `place` of each text, with the `seed` and the text's `tokens`."""
     # Exploding a list of one keeps the optimiser from repeating the tokenisation wherever the tokens are used.
-    tokens = F.explode(F.array(F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)))
+    tokens = F.explode(F.array(_tokens()))
     last = F.size("tokens") - rule.span
     seeds = [F.xxhash64(F.lit(mask), *map(_token, ones)) for mask, ones in enumerate(rule.ones)]
     return (
@@ -111,6 +119,10 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
+def _tokens() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
+
+
 def _token(offset: int) -> Column:
     """The token so far from `place`; null outside the text."""
     return F.get("tokens", F.col("place") + offset)

@@ -60,6 +60,30 @@ def test_odd_rows_with_a_benchmark_too_large_to_broadcast(spark):
         assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_passage_is_found_in_text_without_spaces(spark):
+    # Random characters stand in for Chinese text.
+    draw = random.Random(0)
+    item, before, after = ("".join(map(chr, draw.sample(range(0x4E00, 0x9FA6), 20))) for _ in range(3))
+    docs = documents(spark, [(1, f"{before}{item[:10]}的{item[11:]}{after}"), (2, before + after)])
+    found = benchmark_overlaps(docs, frame(spark, ITEMS, [(7, item)]))
+    assert_rows(found.drop("text_hash"), [(1, 7, 20, 39, 1)])
+
+
+def test_items_shorter_than_the_masks_are_counted_and_found_by_shorter_ones(spark, caplog):
+    docs, benchmark = documents(spark, [(1, prose(1))]), frame(spark, ITEMS, [(7, prose(1, 4)), (8, None)])
+    assert benchmark_overlaps(docs, benchmark).count() == 0
+    assert "1 test items have fewer than 8 tokens" in caplog.text
+    assert benchmark_overlaps(docs, benchmark, OverlapRule(masks=("1101",))).count() == 1
+
+
+def test_a_template_that_many_items_share(spark):
+    template = prose(0, 20)
+    benchmark = frame(spark, ITEMS, [(item_id, f"{template} {prose(item_id, 15)}") for item_id in range(1, 201)])
+    docs = documents(spark, [(1, f"{prose(500)} {template}"), (2, prose(7, 15)), (3, prose(501))])
+    assert_rows(benchmark_overlaps(docs, benchmark).groupBy("doc_id").count(), [(1, 200), (2, 1)])
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(3,)])
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1))]), frame(spark, ITEMS, [(1, prose(1))])
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
