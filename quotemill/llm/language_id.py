@@ -52,9 +52,9 @@ def train_language_model(
     languages = spectrum.select("lang").distinct().count()
     if languages > max_languages:
         raise ValueError(f"The labels name {languages} languages, more than max_languages={max_languages}")
-    share = max_features // max(languages * (longest_ngram + 1), 1)
+    allowance = max_features // max(languages * (longest_ngram + 1), 1)
     kind = Window.partitionBy("lang", "size")
-    fits = F.sum("features").over(kind.orderBy(F.desc("count"))) <= share
+    fits = F.sum("features").over(kind.orderBy(F.desc("count"))) <= allowance
     cutoffs = (
         spectrum.withColumn("fits", fits)
         .groupBy("lang", "size")
