@@ -61,7 +61,12 @@ def pfair_period(quotas: list[int]) -> list[list[int]]:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, repeat: bool = True, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    block_size: int = BLOCK_SIZE,
+    repeat: bool = True,
+    seed: int = 0,
+    shortfall: float = 0.0,
 ) -> DataFrame:
     """Schedule the rows (doc_id, source, text) into one stream. One row per piece of a document in a block.
 
@@ -71,7 +76,9 @@ def mix_sources(
     epoch may be short.
 
     With `repeat`, the stream lasts until every document has appeared, and sources that run out begin again.
-    Without, it ends where the first source runs out, and so samples the others.
+    Without, it ends once the sources that have run out hold more than the share `shortfall` of the weight, and so
+    samples the others. At 0 every share is exact, but one stray source of a few documents ends the stream at once.
+    Above 0 the later slots of such a source stay empty, and all other sources keep their schedule.
 
     Null is a source like any other, and a source without a positive weight is left out. A weighted source without
     documents hands its share to the others. A null or empty text is its separator alone, a long text spans blocks,
@@ -79,18 +86,23 @@ def mix_sources(
     """
     if block_size < 1 or any(not 0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights are finite and not negative, and a block holds at least one character")
-    spark = docs.sparkSession
-    named = [source for source, weight in weights.items() if weight and source is not None]
-    sized = pin(_sized(docs).where(F.col("source").isin(named) | (F.isnull("source") & bool(weights.get(None)))))
+    if not 0 <= shortfall < 1:
+        raise ValueError("The shortfall is a share of at least 0 and less than 1")
+    names = pa.array([source for source, weight in weights.items() if weight], pa.string())
+    if len(names) > MAX_PERIOD:
+        raise ValueError(f"A schedule has room for {MAX_PERIOD} sources; merge the small ones")
+    spark, same_source = docs.sparkSession, F.col("source").eqNullSafe(F.col("name"))
+    weighted = F.broadcast(spark.createDataFrame(pa.table({"name": names})))
+    sized = pin(_sized(docs).join(weighted, same_source, "left_semi"))
     totals = dict(sized.groupBy("source").agg(F.sum("size")).collect())
-    plans, turns = _plan_stream(totals, weights, block_size, repeat)
+    plans, turns = _plan_stream(totals, weights, block_size, repeat, shortfall)
     period = len(turns)
     plans, turns = (F.broadcast(spark.createDataFrame(table)) for table in (plans, turns))
 
     start, size, blocks, quota, used = map(F.col, ("start", "size", "blocks", "quota", "used"))
     own_block, block = F.col("own_block"), F.col("block")
     order = ["source", F.xxhash64(F.lit(seed), "doc_id", "text_hash"), "doc_id", "text_hash"]
-    placed = with_offset(sized, order, size, "start").join(plans, F.col("source").eqNullSafe(F.col("name")))
+    placed = with_offset(sized, order, size, "start").join(plans, same_source)
     pieces = (
         placed.withColumn("start", start - F.col("origin"))
         .withColumn("own_block", F.explode(F.sequence(_div(start, block_size), _div(start + size - 1, block_size))))
@@ -118,10 +130,15 @@ def mix_sources(
 
 
 def mixed_documents(
-    docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, repeat: bool = False, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    block_size: int = BLOCK_SIZE,
+    repeat: bool = False,
+    seed: int = 0,
+    shortfall: float = 0.0,
 ) -> DataFrame:
     """The rows, whole and unchanged, that begin within the stream of `mix_sources`, sorted into its order."""
-    beginnings = mix_sources(docs, weights, block_size, repeat, seed).where(F.col("doc_offset") == 0)
+    beginnings = mix_sources(docs, weights, block_size, repeat, seed, shortfall).where(F.col("doc_offset") == 0)
     place = F.col("slot") * block_size + F.col("block_offset")
     # Repeated rows cannot be told apart, so they go together, at the first place that any of them has in an epoch.
     places = beginnings.groupBy("doc_id", "text_hash", "epoch").agg(F.min(place).alias("place")).drop("epoch")
@@ -144,7 +161,9 @@ def _whole_quotas(weights: list[float | Fraction]) -> list[int]:
     return quotas
 
 
-def _plan_stream(totals: dict, weights: Weights, block_size: int, repeat: bool) -> tuple[pa.Table, pa.Table]:
+def _plan_stream(
+    totals: dict, weights: Weights, block_size: int, repeat: bool, shortfall: float
+) -> tuple[pa.Table, pa.Table]:
     """One row per source, with the number of its blocks that the stream uses, and one row per slot of a period."""
     names = sorted(totals, key=lambda name: (name is not None, name))
     sizes = np.array([totals[name] for name in names], np.int64)
@@ -156,9 +175,17 @@ def _plan_stream(totals: dict, weights: Weights, block_size: int, repeat: bool)
     def slot_of(block: np.ndarray) -> np.ndarray:
         return block // quotas * period + slots[first_turns + block % quotas]
 
-    length = max(slot_of(blocks - 1) + 1, default=0) if repeat else min(slot_of(blocks), default=0)
-    periods, rest = divmod(length, max(period, 1))
-    used = periods * quotas + np.bincount(ranks[slots < rest], minlength=len(names))
+    def turns_before(slot: int) -> np.ndarray:
+        periods, rest = divmod(slot, max(period, 1))
+        return periods * quotas + np.bincount(ranks[slots < rest], minlength=len(names))
+
+    if repeat:
+        used = turns_before(max(slot_of(blocks - 1) + 1, default=0))
+    else:
+        runs_out = slot_of(blocks)
+        order = np.argsort(runs_out)
+        too_short = np.cumsum(quotas[order]) > shortfall * period
+        used = np.minimum(turns_before(min(runs_out[order][too_short], default=0)), blocks)
     sources = {"name": pa.array(names, pa.string()), "rank": np.arange(len(names)), "origin": np.cumsum(sizes) - sizes}
     turns = {"rank": ranks, "turn": np.arange(period) - first_turns[ranks], "slot_in_period": slots}
     return pa.table(sources | {"blocks": blocks, "quota": quotas, "used": used}), pa.table(turns)

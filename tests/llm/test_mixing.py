@@ -88,3 +88,23 @@ def test_the_sample_corpus_is_mixed_to_its_targets(spark, sample_dir):
     weights, pieces = tempered_weights(docs), queries.source_mixture(spark, sample_dir).toArrow().to_pylist()
     assert_fair(stream_of(pieces), {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()})
     assert len({piece["doc_id"] for piece in pieces}) == docs.count()
+
+
+@pytest.mark.parametrize("shortfall, lengths", [(0, range(99, 200)), (0.01, range(499, 511)), (0.2, range(1010, 1013))])
+def test_light_sources_may_run_out_while_the_others_keep_their_schedule(spark, shortfall, lengths):
+    weights, sizes = {"web": 89, "books": 10, None: 1}, {"web": 900, "books": 50, None: 1}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    docs = documents(spark, [(doc_id, "one block", "en", source) for doc_id, source in enumerate(sources)])
+    stream = mix_sources(docs, weights, block_size=10, repeat=False, shortfall=shortfall).toArrow().to_pylist()
+    taken = {piece["slot"]: piece["source"] for piece in stream}
+    assert len(taken) == len({piece["doc_id"] for piece in stream}) == len(stream)
+    assert max(taken) + 1 in lengths
+    had = dict.fromkeys(weights, 0)
+    for slot, source in sorted(taken.items()):
+        had[source] += 1
+        assert all(had[name] == sizes[name] or abs(100 * had[name] - weights[name] * (slot + 1)) < 100 for name in had)
+
+
+def test_tens_of_thousands_of_sources(spark):
+    docs = documents(spark, [(doc_id, "text", "en", f"site{doc_id}") for doc_id in range(30_000)])
+    assert mix_sources(docs, tempered_weights(docs)).select("slot").distinct().count() == 30_000
