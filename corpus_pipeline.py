@@ -7,6 +7,7 @@ Every stage reads whole texts and turns an empty table into an empty one. All bu
 unchanged, with any extra columns, whatever those are called.
 """
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,10 @@ log = logging.getLogger(__name__)
 
 # Names the folder for the token files. Without it they go to a new folder under `spark.checkpoint.dir`.
 TOKEN_FOLDER_SETTING = "spark.quotemill.tokenFolder"
+# The target weights as a JSON object, such as {"web": 0.7, "books": 0.3}.
+SOURCE_WEIGHTS_SETTING = "spark.quotemill.sourceWeights"
+# Sources with this share of the weight in all may run out before the mixture ends.
+MIXTURE_SHORTFALL = 0.02
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,12 +59,15 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square roots of their sizes, for as long as none has to repeat a document.
+    """Interleave the sources at their target weights, for as long as that needs no document twice.
 
+    The weights are those of the session, which leave out every source that they do not name, or else the square
+    roots of the sources' sizes. Stray sources within `MIXTURE_SHORTFALL` are used up without ending the mixture.
     The rows come in the order of the stream. Null is a source like any other, a null or empty text counts as one
     character, and repeated rows share their fate.
     """
-    return mixed_documents(docs, tempered_weights(docs))
+    chosen = spark.conf.get(SOURCE_WEIGHTS_SETTING, None)
+    return mixed_documents(docs, json.loads(chosen) if chosen else tempered_weights(docs), shortfall=MIXTURE_SHORTFALL)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
