@@ -48,6 +48,19 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert [row[0] for row in rows_of(index.orderBy("start"))] == sorted(mixed)
 
 
+def test_one_document_without_a_source_does_not_cut_the_mixture_short(spark, tmp_path):
+    rows = [(doc_id, "x" * 8_000, "en", f"site{doc_id % 10}") for doc_id in range(1_000)]
+    mixed = corpus_pipeline.mix_to_target_weights(spark, documents(spark, [*rows, (-1, "stray")]), str(tmp_path))
+    assert sorted(row[0] for row in rows_of(mixed.select("doc_id"))) == list(range(-1, 1_000))
+
+
+def test_the_session_sets_the_target_weights(spark, tmp_path):
+    rows = [(doc_id, "x" * 8_191, "en", ("web", "books", "spam")[doc_id % 3]) for doc_id in range(90)]
+    with configured(spark, {corpus_pipeline.SOURCE_WEIGHTS_SETTING: '{"web": 0.75, "books": 0.25}'}):
+        mixed = corpus_pipeline.mix_to_target_weights(spark, documents(spark, rows), str(tmp_path))
+    assert Counter(row[0] for row in rows_of(mixed.select("source"))) == {"web": 30, "books": 10}
+
+
 def test_an_index_that_is_already_in_the_token_folder_is_left_alone(spark, tmp_path):
     (tmp_path / "index.parquet").write_text("not ours")
     with configured(spark, {corpus_pipeline.TOKEN_FOLDER_SETTING: str(tmp_path)}), pytest.raises(AnalysisException):
