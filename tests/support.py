@@ -3,10 +3,11 @@
 import io
 import math
 import os
+import re
 import warnings
 import zipfile
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from unittest import mock
 
@@ -34,6 +35,9 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Room to broadcast a Bloom filter of a few hundred keys, but not their hashes.
+TIGHT_BROADCASTS = {settings.BROADCAST_BYTES.key: 2_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def folder_from(variable: str) -> str:
     """The folder that an environment variable names. Without it, the test is skipped."""
@@ -143,6 +147,14 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle(rows: DataFrame) -> float:
+    """The most rows that pass through one shuffle when these are fetched."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan.getvalue())), default=0)
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()

@@ -2,9 +2,11 @@
 
 from datetime import timedelta
 from typing import NamedTuple
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quotemill.operators.cleaning import master_table
 from quotemill.operators.rollups import daily_prices
@@ -19,8 +21,20 @@ from quotemill.plans.master import (
     retained_quotes,
     sync_daily_prices,
 )
-from quotemill.settings import MAX_DELTAS, PARTITION_ROWS
-from tests.support import NAN, assert_rows, configured, day, message, quote, rows_of, stopping_at_commit
+from quotemill.settings import MAX_DELTAS, PARTITION_ROWS, SMALL_FILE_BYTES
+from tests.support import (
+    AS_IF_HUGE,
+    NAN,
+    TIGHT_BROADCASTS,
+    assert_rows,
+    configured,
+    day,
+    largest_shuffle,
+    message,
+    quote,
+    rows_of,
+    stopping_at_commit,
+)
 
 STORED = [quote("Leek", "2023-05-01"), quote("Leek", "2024-03-01", NAN), quote("Kale", None, location=None)]
 FEED = [
@@ -38,6 +52,11 @@ MERGED = [
     ("Okra", 10.0, "inserted"),
 ]
 
+# A table of 4,000 quotes, and corrections to its first 200.
+MANY = [quote(f"Leek {number}", on) for number in range(2_000) for on in ("2023-05-01", "2024-05-01")]
+CORRECTED = [row | {"average": 7.0} for row in MANY[:200]]
+CORRECTIONS = [message(number, "2025-01-01") | row for number, row in enumerate(CORRECTED)]
+
 
 class Period(NamedTuple):
     """A limit on partition rows, and the partitions that the two dated stored quotes then lie in."""
@@ -80,6 +99,10 @@ def stored_rows(folder) -> dict:
     return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
 
 
+def watching_writes():
+    return mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet)
+
+
 def test_merge_changes_only_touched_partitions_and_can_be_repeated(master, feed, period):
     before = master().stamps
     for _ in range(2):
@@ -138,6 +161,32 @@ def test_housekeeping_keeps_the_newest_versions_as_they_were(spark, quotes, tabl
     assert files_before.keys() < stored_rows(tmp_path).keys() and compacted.keys() - stored_rows(tmp_path).keys()
 
 
+def test_compaction_shuffles_only_changed_rows_and_those_of_small_files(spark, quotes, table, tmp_path):
+    master = open_master(spark, str(tmp_path), quotes(*MANY))
+    merge_feed(master, table("quote_feed", CORRECTIONS))
+    settings = spark.conf.getAll
+    with configured(spark, TIGHT_BROADCASTS | {SMALL_FILE_BYTES.key: 0}), watching_writes() as write:
+        master.compact()
+        assert 200 <= largest_shuffle(write.call_args.args[0]._df) < 500
+    assert_rows(master_table(master.read()), CORRECTED + MANY[200:])
+    assert spark.conf.getAll == settings
+
+    merge_feed(master, table("quote_feed", CORRECTIONS[:2]))
+    keep_house(master)
+    assert_rows(master_table(master.read()), CORRECTED + MANY[200:])
+    assert len(master.read().inputFiles()) == 2
+
+
+def test_rows_that_pass_an_overfull_key_filter_stay_as_they_are(spark, quotes, table, tmp_path):
+    untouched = [*MANY[200:220], *MANY[200:220], quote(None)]
+    master = open_master(spark, str(tmp_path), quotes(*MANY[:200], *untouched))
+    merge_feed(master, table("quote_feed", CORRECTIONS))
+    with configured(spark, AS_IF_HUGE):
+        assert_rows(master_table(master.read()), CORRECTED + untouched)
+        keep_house(master)
+    assert_rows(master_table(master.read()), CORRECTED + untouched)
+
+
 def test_a_backfill_discards_the_deltas_of_its_year_only(master, table, quotes):
     merge_feed(master(), table("quote_feed", [*FEED, message(7, "2024-03-01", "Yam", "2023-05-01")]))
     backfill_year(master(), quotes(STORED[0]), 2023)
