@@ -1,16 +1,14 @@
 """Signs of trouble in the master table that no single row shows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import calendar_year, month_start
 from quotemill.functions.prices import is_finite
 from quotemill.functions.text import unit_of_sale
-from quotemill.operators.joins import lookup
+from quotemill.operators.joins import in_bounded_tasks, lookup
 from quotemill.operators.ordered import medians
 from quotemill.operators.selection import having, priced
 from quotemill.operators.series import along_series, price_points
@@ -44,14 +42,25 @@ def reporting_gaps(quotes: DataFrame, longer_than_days: int = 7) -> DataFrame:
 
 
 def unchanged_runs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each longest stretch of consecutive rows of a series in which `columns` keep their values."""
-    changes = [~F.col(column).eqNullSafe(F.lag(column).over(along_series())) for column in columns]
-    starts = rows.withColumn("starts_run", reduce(or_, changes))
-    runs = starts.withColumn("run", F.count_if("starts_run").over(along_series()))
-    spans = runs.groupBy(*SERIES_KEY, "run", *columns).agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("quote_count")
-    )
-    return spans.select(*SERIES_KEY, "first_date", "last_date", "quote_count", *columns)
+    """Each longest stretch of consecutive rows of a series in which `columns` keep their values.
+
+    A run is read off its first and its last row, so a task sorts its series once and holds nothing per run.
+    """
+    # Ordering by the plain column lets both passes share one sort.
+    series, values = Window.partitionBy(*SERIES_KEY).orderBy("date"), F.struct(*columns)
+    marks = {
+        "place": F.row_number().over(series),
+        "starts_run": ~values.eqNullSafe(F.lag(values).over(series)),
+        "ends_run": ~values.eqNullSafe(F.lead(values).over(series)),
+    }
+    edges = in_bounded_tasks(rows, *SERIES_KEY).withColumns(marks).where(F.col("starts_run") | F.col("ends_run"))
+
+    def at_start(column: str) -> Column:
+        return F.when(F.col("starts_run"), F.col(column)).otherwise(F.lag(column).over(series))
+
+    spans = edges.withColumns({"first_date": at_start("date"), "first_place": at_start("place")}).where("ends_run")
+    quote_count = (F.col("place") - F.col("first_place") + 1).cast("long").alias("quote_count")
+    return spans.select(*SERIES_KEY, "first_date", F.col("date").alias("last_date"), quote_count, *columns)
 
 
 def stale_price_runs(quotes: DataFrame, min_quotes: int = 5) -> DataFrame:
