@@ -22,6 +22,7 @@ from quotemill.plans.master import (
     sync_daily_prices,
 )
 from quotemill.settings import MAX_DELTAS, PARTITION_ROWS, SMALL_FILE_BYTES
+from quotemill.workspace import pin
 from tests.support import (
     AS_IF_HUGE,
     NAN,
@@ -249,6 +250,18 @@ def test_refresh_deletes_emptied_groups_and_equals_a_rebuild(master, daily, feed
     assert_rows(daily().read(), daily_prices(master().read()))
 
 
+def test_a_refresh_by_a_large_batch_shuffles_no_untouched_quotes(spark, quotes, table, daily, tmp_path):
+    master = open_master(spark, str(tmp_path / "master"), quotes(*MANY))
+    sync_daily_prices(master, daily())
+    watching_pins = mock.patch("quotemill.plans.master.pin", side_effect=pin)
+    with configured(spark, TIGHT_BROADCASTS), watching_pins as pinned, watching_writes() as write:
+        touched = merge_and_refresh(master, daily(), table("quote_feed", CORRECTIONS))
+        assert 200 <= largest_shuffle(pinned.call_args.args[0]) < 500
+        assert 200 <= largest_shuffle(write.call_args.args[0]._df) < 500
+    assert_rows(touched, [(row["date"], row["name"], 1, 7.0, 10.0, 10.0) for row in CORRECTED])
+    assert_rows(daily().read(), daily_prices(master.read()))
+
+
 def test_daily_prices_catch_up_after_a_stop_and_after_a_backfill(master, daily, feed, quotes):
     sync_daily_prices(master(), daily())
     with stopping_at_commit("daily"):
