@@ -21,7 +21,7 @@ from quotemill.plans.master import (
     retained_quotes,
     sync_daily_prices,
 )
-from quotemill.settings import MAX_DELTAS, PARTITION_ROWS, SMALL_FILE_BYTES
+from quotemill.settings import FILE_ROWS, MAX_DELTAS, PARTITION_ROWS, SMALL_FILE_BYTES
 from quotemill.workspace import pin
 from tests.support import (
     AS_IF_HUGE,
@@ -124,6 +124,24 @@ def test_the_rows_written_follow_the_size_of_the_batch(spark, quotes, table, dai
     assert_rows(master.read().groupBy("average").count(), [(7.0, 200), (10.0, 4_000)])
 
 
+@pytest.mark.parametrize(("file_rows", "shuffled"), [(2_000, 0), (2_001, 4_000)])
+def test_a_seed_is_shuffled_only_to_avoid_small_files(spark, quotes, tmp_path, file_rows, shuffled):
+    with configured(spark, {FILE_ROWS.key: file_rows}), watching_writes() as write:
+        master = open_master(spark, str(tmp_path), quotes(*MANY).coalesce(1))
+    assert largest_shuffle(write.call_args.args[0]._df) == shuffled
+    assert_rows(master_table(master.read()), MANY)
+
+
+def test_the_outcomes_of_a_large_merge_shuffle_no_untouched_quotes(spark, quotes, table, tmp_path):
+    master = open_master(spark, str(tmp_path), quotes(*MANY[50:]))
+    with configured(spark, TIGHT_BROADCASTS):
+        merge_feed(master, table("quote_feed", CORRECTIONS))
+        merged = merge_outcomes(master)
+        assert 200 <= largest_shuffle(merged) < 500
+    expected = [("inserted", 7.0, 50), ("updated", 7.0, 150), ("kept", 10.0, 3_800)]
+    assert_rows(merged.groupBy("outcome", "average").count(), expected)
+
+
 def test_piled_up_deltas_are_folded_only_where_that_pays(spark, quotes, table, tmp_path):
     seed = [quote(f"Leek {number}", "2023-05-01") for number in range(100)]
     master = open_master(spark, str(tmp_path), quotes(*seed))
