@@ -22,6 +22,8 @@ from quotemill.plans.master import (
     sync_daily_prices,
 )
 from quotemill.settings import FILE_ROWS, MAX_DELTAS, PARTITION_ROWS, SMALL_FILE_BYTES
+from quotemill.sources.tables import stream_table
+from quotemill.streaming.tables import MasterUpsert
 from quotemill.workspace import pin
 from tests.support import (
     AS_IF_HUGE,
@@ -35,6 +37,7 @@ from tests.support import (
     quote,
     rows_of,
     stopping_at_commit,
+    write_tables,
 )
 
 STORED = [quote("Leek", "2023-05-01"), quote("Leek", "2024-03-01", NAN), quote("Kale", None, location=None)]
@@ -142,6 +145,14 @@ def test_the_outcomes_of_a_large_merge_shuffle_no_untouched_quotes(spark, quotes
     assert_rows(merged.groupBy("outcome", "average").count(), expected)
 
 
+def test_a_streamed_backlog_shuffles_no_untouched_quotes(spark, quotes, tmp_path):
+    stream = stream_table(spark, write_tables(tmp_path, quote_feed=CORRECTIONS), "quote_feed")
+    with configured(spark, TIGHT_BROADCASTS):
+        merged = MasterUpsert(spark, str(tmp_path / "job"), quotes(*MANY)).catch_up(stream)
+        assert 200 <= largest_shuffle(merged) < 500
+    assert_rows(master_table(merged), CORRECTED + MANY[200:])
+
+
 def test_piled_up_deltas_are_folded_only_where_that_pays(spark, quotes, table, tmp_path):
     seed = [quote(f"Leek {number}", "2023-05-01") for number in range(100)]
     master = open_master(spark, str(tmp_path), quotes(*seed))
