@@ -10,8 +10,9 @@ from quotemill.functions.dates import calendar_year, month_start
 from quotemill.functions.prices import finite_or_null
 from quotemill.functions.text import names_that_hold
 from quotemill.operators.cleaning import clean_quotes, labelled
-from quotemill.operators.joins import join_nulls_equal, lookup, stack
+from quotemill.operators.joins import join_nulls_equal, sift, stack
 from quotemill.schema import PRICE_COLUMNS, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, TEXT_COLUMNS
+from quotemill.workspace import pin
 
 
 def _versions(raw: DataFrame) -> DataFrame:
@@ -22,7 +23,8 @@ def _versions(raw: DataFrame) -> DataFrame:
 def duplicate_key_conflicts(raw: DataFrame) -> DataFrame:
     """The keys whose rows disagree, so that keeping one loses information, and the columns concerned.
 
-    Most keys come once. Counting their hashes rules those out cheaply, and a collision costs only a closer look.
+    Most keys come once. Counting their hashes rules those out before any whole row is shuffled, and one that slips
+    through costs only a closer look.
     """
 
     def varies(column: str) -> Column:
@@ -30,8 +32,8 @@ def duplicate_key_conflicts(raw: DataFrame) -> DataFrame:
         return partly_null | (F.min(column) != F.max(column))
 
     hashed = labelled(raw).withColumn("key_hash", F.xxhash64(*QUOTE_KEY))
-    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
-    suspects = hashed.join(lookup(repeated), "key_hash", "left_semi")
+    repeated = pin(hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
+    suspects, _ = sift(hashed, repeated, ["key_hash"], repeated.count())
     keys = _versions(suspects).groupBy(*QUOTE_KEY).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("version_count"),
