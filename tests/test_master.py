@@ -207,6 +207,16 @@ def test_compaction_shuffles_only_changed_rows_and_those_of_small_files(spark, q
     assert len(master.read().inputFiles()) == 2
 
 
+def test_a_write_never_withdraws_the_open_files_that_another_may_rely_on(spark, quotes, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with configured(spark, {setting: 3}):
+        open_master(spark, str(tmp_path / "chosen"), quotes(*STORED))
+        assert spark.conf.get(setting) == "3"
+        spark.conf.unset(setting)
+        open_master(spark, str(tmp_path / "default"), quotes(*STORED))
+        assert spark.conf.get(setting) == "40"
+
+
 def test_rows_that_pass_an_overfull_key_filter_stay_as_they_are(spark, quotes, table, tmp_path):
     untouched = [*MANY[200:220], *MANY[200:220], quote(None)]
     master = open_master(spark, str(tmp_path), quotes(*MANY[:200], *untouched))
