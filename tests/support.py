@@ -155,6 +155,14 @@ def largest_shuffle(rows: DataFrame) -> float:
     return max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan.getvalue())), default=0)
 
 
+def shuffled_rows(rows: DataFrame) -> float:
+    """The rows that all shuffles write when these are fetched; one that is read twice counts once."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+).*\n.*- Exchange", plan.getvalue())))
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()

@@ -36,6 +36,7 @@ from tests.support import (
     message,
     quote,
     rows_of,
+    shuffled_rows,
     stopping_at_commit,
     write_tables,
 )
@@ -153,6 +154,17 @@ def test_a_streamed_backlog_shuffles_no_untouched_quotes(spark, quotes, tmp_path
     assert_rows(master_table(merged), CORRECTED + MANY[200:])
 
 
+def test_a_streamed_backlog_shuffles_each_changed_quote_once_whichever_columns_are_read(spark, quotes, tmp_path):
+    stream = stream_table(spark, write_tables(tmp_path, quote_feed=CORRECTIONS), "quote_feed")
+    with configured(spark, TIGHT_BROADCASTS):
+        merged = MasterUpsert(spark, str(tmp_path / "job"), quotes(*MANY)).catch_up(stream)
+        # The hashes for the key filter, the corrections and the quotes that they replace are 200 rows each.
+        assert 600 <= shuffled_rows(merged) < 700
+        assert 600 <= shuffled_rows(merged.select("name", "average")) < 700
+    stamped = [row | {"id": sent["message_id"], "at": sent["received_at"]} for row, sent in zip(CORRECTED, CORRECTIONS)]
+    assert_rows(merged, stamped + [row | {"id": None, "at": None} for row in MANY[200:]])
+
+
 def test_piled_up_deltas_are_folded_only_where_that_pays(spark, quotes, table, tmp_path):
     seed = [quote(f"Leek {number}", "2023-05-01") for number in range(100)]
     master = open_master(spark, str(tmp_path), quotes(*seed))
