Shuffle the download only once in reload_diff

Symptom: reload_diff shuffled 547 MB to compare 61 MB of Parquet.
Evidence: The download was shuffled for cleaning (123 MB) and again for the join (150 MB), because Spark cannot reuse a partitioning for null-safe join keys.
Fix: Missing parts of a key get reversible stand-ins before cleaning, and join_nulls_equal compares keys that cannot be null plainly, so the join runs on the cleaned rows where they lie, as flat columns.
Effect: at 1 GB of input CPU 805 -> 640 s, shuffle 6.38 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3696 -> 2962 s, shuffle 38.22 -> 25.26 GB, spill 4.25 -> 4.95 GB, read 3.64 -> 3.64 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 765 -> 599 s, shuffle 6.63 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -11,9 +11,12 @@ from quotemill.functions.prices import finite_or_null
 from quotemill.functions.text import names_that_hold
 from quotemill.operators.cleaning import clean_quotes, labelled
 from quotemill.operators.joins import join_nulls_equal, sift, stack
-from quotemill.schema import PRICE_COLUMNS, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, TEXT_COLUMNS
+from quotemill.schema import PRICE_COLUMNS, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, SERIES_KEY, TEXT_COLUMNS
 from quotemill.workspace import pin
 
+# Dates are 32-bit day numbers, so none has this one.
+_NO_DAY = 2**31
+
 
 def _versions(raw: DataFrame) -> DataFrame:
     """Each distinct row with its number of `copies`."""
@@ -86,17 +89,49 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def reload_diff(raw: DataFrame, master: DataFrame) -> DataFrame:
-    """The keys that replacing the master table by the cleaned download would add, remove or change."""
-    stored = master.select(*QUOTE_KEY, F.struct(*QUOTE_VALUES).alias("old"))
-    downloaded = clean_quotes(raw).select(*QUOTE_KEY, F.struct(*QUOTE_VALUES).alias("new"))
-    old, new = F.col("old"), F.col("new")
-    differences = names_that_hold({column: ~old[column].eqNullSafe(new[column]) for column in QUOTE_VALUES})
-    change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    differing = join_nulls_equal(stored, downloaded, QUOTE_KEY, "full").where(~old.eqNullSafe(new))
-    return differing.select(
+    """The keys that replacing the master table by the cleaned download would add, remove or change.
+
+    Keys are freed of nulls on the way, so that the download's one shuffle serves both cleaning and the join.
+    """
+
+    def side(quotes: DataFrame, name: str) -> DataFrame:
+        values = [F.col(column).alias(f"{name}_{column}") for column in QUOTE_VALUES]
+        return quotes.select(F.lit(True).alias(name), *QUOTE_KEY, *values)
+
+    stored = side(_without_null_keys(master), "old")
+    downloaded = side(clean_quotes(_without_null_keys(labelled(raw))), "new")
+    differences = names_that_hold(
+        {column: ~F.col(f"old_{column}").eqNullSafe(F.col(f"new_{column}")) for column in QUOTE_VALUES}
+    )
+    in_both = F.isnotnull("old") & F.isnotnull("new")
+    differing = join_nulls_equal(stored, downloaded, QUOTE_KEY, "full").where(~in_both | (differences != ""))
+    return _with_null_keys(differing).select(
         *QUOTE_KEY,
-        change_type.alias("change_type"),
-        F.when(change_type == "changed", differences).alias("changed_columns"),
-        old["average"].alias("old_average"),
-        new["average"].alias("new_average"),
+        F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed").alias("change_type"),
+        F.when(in_both, differences).alias("changed_columns"),
+        "old_average",
+        "new_average",
     )
+
+
+def _without_null_keys(quotes: DataFrame) -> DataFrame:
+    """Give the missing parts of a key values that no other key has.
+
+    Dates become day numbers. A missing text becomes empty, and a blank one gains a space to stay apart from it.
+    """
+
+    def filled(text: Column) -> Column:
+        return F.coalesce(F.when(F.trim(text) == "", F.concat(text, F.lit(" "))), text, F.lit(""))
+
+    texts = {column: filled(F.col(column)) for column in SERIES_KEY}
+    return quotes.withColumns(texts | {"date": F.coalesce(F.unix_date("date"), F.lit(_NO_DAY))})
+
+
+def _with_null_keys(rows: DataFrame) -> DataFrame:
+    """Undo `_without_null_keys`."""
+
+    def restored(text: Column) -> Column:
+        return F.when(F.trim(text) != "", text).when(text != "", F.substr(text, F.lit(2)))
+
+    texts = {column: restored(F.col(column)) for column in SERIES_KEY}
+    return rows.withColumns(texts | {"date": F.date_from_unix_date(F.nullif("date", F.lit(_NO_DAY)).cast("int"))})

@@ -76,10 +76,18 @@ def in_bounded_tasks(stored: DataFrame, *keys: str) -> DataFrame:
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on columns of the same name, with null matching null. Each key appears once in the result."""
+    """Join on columns of the same name, with null matching null. Each key appears once in the result.
+
+    For a null-safe comparison, Spark shuffles and sorts even a side that is already arranged by the keys. So a key
+    that cannot be null on one side is compared plainly.
+    """
     others = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
-    joined = left.join(right.withColumnsRenamed(others), same_key, how)
+
+    def same(key: str) -> Column:
+        one, other = F.col(key), F.col(others[key])
+        return one.eqNullSafe(other) if left.schema[key].nullable and right.schema[key].nullable else one == other
+
+    joined = left.join(right.withColumnsRenamed(others), [same(key) for key in keys], how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in others.items()})
     return joined.drop(*others.values())
