Keep the price history out of the shuffles of stream_price_alerts

Symptom: stream_price_alerts shuffled 331 MB for 40 MB of Parquet.
Evidence: Every stored price was shuffled three times: to find its successor (116 MB), to file it by month (67 MB) and to meet the batch (80 MB).
Fix: Rows are cut down before they are shuffled. Prices are copied as they lie and only each month's closing price gets a span; a batch joins only the prices of its own series and months, and redeliveries are dropped among the alerts instead of among all messages. Existing job folders still resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 627 -> 557 s, shuffle 3.42 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.73 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 386 -> 260 MB; at 6 GB of input CPU 2626 -> 1916 s, shuffle 20.72 -> 9.07 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 4.40 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 302 -> 604 MB; with hot keys, at 1 GB of input CPU 788 -> 613 s, shuffle 3.42 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.73 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 386 -> 260 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FloatType, LongType, StringType
 
-from quotemill.operators.joins import broadcast_if_small, lookup
+from quotemill.operators.joins import broadcast_if_small, lookup, sift
 from quotemill.operators.selection import having, priced
 from quotemill.operators.series import along_series, price_points
 from quotemill.schema import SERIES_KEY, quote_fields, record
@@ -16,8 +16,15 @@ from quotemill.workspace import pin
 _MESSAGE = record(record(message_id=LongType()), quote_fields(*SERIES_KEY, "date", "average"))
 _STORED_PRICE = record(reference_date=DateType(), reference_average=FloatType())
 _ALERT = record(_MESSAGE, _STORED_PRICE, direction=StringType())
+_SERIES_MONTH = [*SERIES_KEY, "month"]
+# A folder per year keeps the files large enough to be written without a shuffle.
+_PRICES = Layout(
+    record(quote_fields(*SERIES_KEY), _STORED_PRICE, month=StringType()),
+    [*SERIES_KEY, "reference_date"],
+    by_period("year", "reference_date"),
+)
 _SPANS = Layout(
-    record(quote_fields(*SERIES_KEY), _STORED_PRICE, next_date=DateType(), month=StringType()),
+    record(quote_fields(*SERIES_KEY), _STORED_PRICE, month_end=DateType(), next_date=DateType(), month=StringType()),
     [*SERIES_KEY, "reference_date", "month"],
     "month",
 )
@@ -29,17 +36,21 @@ _OPEN = "open"
 class PriceAlerts(StreamJob):
     """Appends one alert per message whose price is far from its series' last earlier price in `master`.
 
-    The master table is read once, into the spans during which each of its prices was the last one. They
-    are stored by month, so a batch reads only the months that its messages are dated in. So are the
-    alerts, a plain Parquet table that only ever gains files, which lets other streams follow it.
+    That price is either from the message's own month or the closing price of an earlier one. The first run
+    copies the master table's prices, and files each closing price under the later months that it spans. A
+    batch then needs only the months that its messages are dated in. The alerts are stored by month too, as
+    a plain Parquet table that only ever gains files, which lets other streams follow it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, master: DataFrame, up: float = 1.5, down: float = 0.5):
         super().__init__(spark, folder)
         self._up, self._down = up, down
+        self._prices = VersionedTable(spark, f"{folder}/prices", _PRICES)
         self._spans = VersionedTable(spark, f"{folder}/price_spans", _SPANS)
         if self._spans.version == 0:
-            self._spans.replace(_price_spans(master))
+            if not self._prices.exists:
+                self._prices.create(_reference_prices(master))
+            self._spans.replace(_price_spans(self._prices.read()))
         files.make_folder(spark, self.table_path)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -48,13 +59,13 @@ class PriceAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         price, stored = F.col("average").cast("double"), F.col("reference_average").cast("double")
         direction = F.when(price >= self._up * stored, "up").when(price <= self._down * stored, "down")
-        compared = batch.distinct().join(lookup(self._last_prices(batch)), [*SERIES_KEY, "date"])
+        compared = batch.join(lookup(self._last_prices(batch)), [*SERIES_KEY, "date"])
         alerts = having(compared.withColumn("direction", direction), "direction").select(*_ALERT.names)
         alerts = pin(alerts.withColumn("month", F.expr(by_period("month"))))
         folders = [f"{self.table_path}/month={row.month}" for row in alerts.select("month").distinct().collect()]
         earlier = self.spark.read.schema(_ALERT).parquet(*(one for one in folders if files.exists(self.spark, one)))
         # Skipping stored ids covers both a redelivered message and a batch that is replayed after a stop.
-        new = alerts.join(earlier, "message_id", "left_anti")
+        new = alerts.distinct().join(earlier, "message_id", "left_anti")
         new.hint("rebalance", "month").write.partitionBy("month").mode("append").parquet(self.table_path)
 
     def result(self) -> DataFrame:
@@ -62,23 +73,43 @@ class PriceAlerts(StreamJob):
 
     def _last_prices(self, batch: DataFrame) -> DataFrame:
         """The stored price that applies to each distinct series and date of the batch."""
-        days = batch.select(*SERIES_KEY, "date").distinct()
-        probes = pin(days.withColumn("month", F.explode(F.array(F.expr(by_period("month")), F.lit(_OPEN)))))
-        spans = self._spans.read([row.month for row in probes.select("month").distinct().collect()])
-        inside = (F.col("reference_date") < F.col("date")) & (F.col("date") <= F.coalesce("next_date", "date"))
-        found = spans.join(broadcast_if_small(probes), [*SERIES_KEY, "month"]).where(inside)
-        return found.select(*SERIES_KEY, "date", *_STORED_PRICE.names)
-
-
-def _price_spans(master: DataFrame) -> DataFrame:
-    """Each usable price with its series' next date, once for every month in which it was the last price."""
-    spans = price_points(master).select(
-        *SERIES_KEY,
-        F.col("date").alias("reference_date"),
-        F.col("average").alias("reference_average"),
-        F.lead("date").over(along_series()).alias("next_date"),
+        month = F.explode(F.array(F.expr(by_period("month")), F.lit(_OPEN))).alias("month")
+        probes = pin(batch.select(*SERIES_KEY, "date").distinct().select("*", month))
+        candidates = self._filed_under(pin(batch.select(*SERIES_KEY, month).distinct()))
+        # A span takes over only after its own month, in which the month's prices apply.
+        start = F.coalesce("month_end", "reference_date")
+        inside = (start < F.col("date")) & (F.col("date") <= F.coalesce("next_date", "date"))
+        found = candidates.join(broadcast_if_small(probes), _SERIES_MONTH).where(inside)
+        return _latest_price(found, *_SERIES_MONTH, "date").drop("month")
+
+    def _filed_under(self, wanted: DataFrame) -> DataFrame:
+        """The spans and prices of the pinned series and months, and a few more by chance. None is shuffled."""
+        months = dict(wanted.groupBy("month").count().collect())
+        prices = self._prices.read({month[:4] for month in months}).where(F.col("month").isin(list(months)))
+        stored = self._spans.read(months).unionByName(prices, allowMissingColumns=True)
+        likely, _ = sift(stored, wanted, _SERIES_MONTH, sum(months.values()))
+        return likely
+
+
+def _reference_prices(master: DataFrame) -> DataFrame:
+    """Each usable price with its month."""
+    points = price_points(master).withColumn("month", F.expr(by_period("month")))
+    return points.withColumnsRenamed({"date": "reference_date", "average": "reference_average"})
+
+
+def _latest_price(prices: DataFrame, *keys: str) -> DataFrame:
+    return prices.groupBy(*keys).agg(
+        F.max("reference_date").alias("reference_date"),
+        F.max_by("reference_average", "reference_date").alias("reference_average"),
     )
-    first_month = F.trunc(F.date_add("reference_date", 1), "month")
+
+
+def _price_spans(prices: DataFrame) -> DataFrame:
+    """Each month's closing price with the date of its series' next one, once for every later month up to that date."""
+    closing = _latest_price(prices, *_SERIES_MONTH).withColumnRenamed("reference_date", "date")
+    spans = closing.withColumn("next_date", F.lead("date").over(along_series()))
+    spans = spans.withColumn("month_end", F.last_day("date")).withColumnRenamed("date", "reference_date")
+    first_month = F.date_add("month_end", 1)
     months = F.sequence(first_month, "next_date", F.make_ym_interval(months=F.lit(1)))
     month = F.when(F.isnull("next_date"), _OPEN).otherwise(F.expr(by_period("month")))
     return spans.withColumn("date", F.explode_outer(months)).withColumn("month", month)

@@ -1,6 +1,7 @@
 """Each streaming job, fed shuffled input in several runs and killed on the way, ends with the batch result."""
 
 from contextlib import contextmanager
+from datetime import timedelta
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 
 from quotemill.operators.cleaning import clean_quotes
 from quotemill.queries import streams
-from quotemill.settings import BATCH_BYTES, MAX_DELTAS
+from quotemill.settings import BATCH_BYTES, FILE_ROWS, MAX_DELTAS
 from quotemill.sources.sheets import read_sheets, stream_sheets
 from quotemill.sources.tables import read_table, stream_table
 from quotemill.streaming.activity import FeedLateness, SearchTrends, UploadSessions
@@ -18,15 +19,21 @@ from quotemill.streaming.tables import CleanedLayer, DailyPrices, MasterUpsert
 from tests.awkward import DAMAGED_LINES
 from tests.brute_force import table_rows
 from tests.support import (
+    AS_IF_HUGE,
     HEADER,
+    NAN,
+    TIGHT_BROADCASTS,
     arrow_table,
     assert_matches_sql,
     assert_rows,
     configured,
+    day,
     instant,
+    largest_shuffle,
     message,
     quote,
     stopping_at_commit,
+    write_tables,
 )
 
 
@@ -121,6 +128,43 @@ def test_a_batch_reads_only_the_alerts_of_its_own_months(spark, quotes, table, t
     assert_rows(job.result().select("message_id", "direction"), [(1, "up"), (2, "down")])
 
 
+def test_alerts_span_only_closing_prices_and_shuffle_only_those_of_the_batchs_series(spark, quotes, table, tmp_path):
+    days = [day("2024-03-01") + timedelta(offset) for offset in range(61)]
+    job = PriceAlerts(spark, str(tmp_path), quotes(*(quote(f"Leek {n}", on) for n in range(50) for on in days)))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("price_spans/**/*.parquet")) == 2 * 50
+    messages = [message(number, "2024-05-01", "Leek 7", days[number], 99.0) for number in range(20)]
+    batch = job.prepare(table("quote_feed", messages))
+    with configured(spark, TIGHT_BROADCASTS):
+        assert largest_shuffle(job._last_prices(batch)) < 50
+        job.apply(batch, 0)
+    assert_rows(job.result().select("message_id", "reference_date"), list(enumerate(days[:19], 1)))
+
+
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE | {FILE_ROWS.key: 1}], ids=["small", "huge"])
+def test_alerts_find_the_last_usable_price_across_months_and_gaps_once_per_message(spark, tmp_path, limits):
+    priced_days = ["2022-11-30", "2022-12-30", "2022-12-31", "2023-01-01", "2023-01-20", "2024-02-10", "2024-02-20"]
+    stored = [quote("", on, price, "") for price, on in enumerate(priced_days, 1)]
+    unusable = [quote("", f"2023-01-2{n}", price, "") for n, price in enumerate([None, NAN, 0.0, -1.0], 1)]
+    keyless = [quote("", None, 99.0, ""), quote("", "2023-06-01", 99.0, None), quote(None, "2023-06-01", 99.0, "")]
+    daily = [quote("", day("2022-11-29") + timedelta(offset), 99.0, "") for offset in range(800)]
+    sent = [message(number, "2025-03-01") | row for number, row in enumerate([*daily, *unusable, *keyless, quote()])]
+    data_dir = write_tables(tmp_path, master_quotes=[*stored, stored[-1], *unusable, *keyless], quote_feed=sent * 2)
+    with configured(spark, limits):
+        alerts = streams.stream_price_alerts(spark, data_dir)
+    assert alerts.count() == 798
+    assert_matches_sql(alerts, streams.STREAM_PRICE_ALERTS_SQL, data_dir)
+
+
+def test_alerts_resume_after_a_stop_while_the_prices_were_being_filed(spark, quotes, table, tmp_path):
+    master = quotes(quote(on="2024-01-05"), quote(on="2024-01-20"))
+    with stopping_at_commit("price_spans"):
+        PriceAlerts(spark, str(tmp_path), master)
+    job = PriceAlerts(spark, str(tmp_path), master)
+    messages = [message(number, "2024-03-01", on=f"2024-0{number}-10", average=99.0) for number in (1, 2)]
+    job.apply(job.prepare(table("quote_feed", messages)), 0)
+    assert_rows(job.result().select("message_id", "reference_date"), [(1, day("2024-01-05")), (2, day("2024-01-20"))])
+
+
 def test_a_late_message_joins_two_uploads_while_the_stream_keeps_running(spark, tmp_path):
     first, between, last = "2024-03-01 10:00", "2024-03-01 10:30", "2024-03-01 11:00"
     deliver(tmp_path, "quote_feed", [message(1, first), message(2, last)])
